@@ -77,4 +77,4 @@ def round_to_month(d: str | Column) -> Column:
 def parse_date_multi(c: str | Column, formats: list[str]) -> Column:
     """Date from text trying each format in turn; null when none fits."""
     x = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(x, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(x, fmt) for fmt in formats])
