@@ -193,6 +193,11 @@ FROM u GROUP BY 1, 2, 3
 """
 
 
+REPORT_STATS_HISTORY_SQL = REPORT_RUNTIME_STATS_SQL.replace(
+    "date_ended IS NOT NULL",
+    "date_ended >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND date_ended < TIMESTAMPTZ '2026-04-01 00:00:00+00'")
+
+
 def append_daily_partitions(stats: DataFrame, path: str) -> None:
     """Write statistics into a history table partitioned by day. Only the days present in
     ``stats`` are replaced, so rerunning a day never adds copies."""

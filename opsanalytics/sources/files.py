@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 REPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_csv_list(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
@@ -21,6 +22,7 @@ def write_csv_report(df: DataFrame, path: str, sep: str = ";") -> None:
     timestamps as ``yyyy-MM-dd HH:mm:ss`` (UTC)."""
     (df.write.mode("overwrite").option("header", True).option("sep", sep).option("quoteAll", True)
      .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", REPORT_TIMESTAMP_FORMAT).csv(path))
 
 
@@ -28,16 +30,18 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType | str, se
     """Read back a report written by :func:`write_csv_report`."""
     return (spark.read.schema(schema).option("header", True).option("sep", sep).option("quote", '"')
             .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampFormat", REPORT_TIMESTAMP_FORMAT).csv(path))
 
 
 def write_json_records(df: DataFrame, path: str, log_type_column: str = "log_type") -> None:
     """JSON lines, one folder per log type (``<path>/log_type=<name>/``)."""
-    df.write.mode("overwrite").partitionBy(log_type_column).json(path)
+    (df.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+     .partitionBy(log_type_column).json(path))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def read_json_pages(spark: SparkSession, path: str, record_schema: StructType) -> DataFrame:
