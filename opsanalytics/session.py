@@ -26,7 +26,8 @@ _SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "opsanalytics") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "opsanalytics",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create a session with the settings the jobs assume (UTC, adaptive execution, no UI)."""
     builder = (
         SparkSession.builder.master(master)
@@ -37,6 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
     for key, value in _SESSION_SETTINGS.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -61,22 +64,47 @@ def as_of(spark: SparkSession, value: str | dt.datetime | None = None) -> dt.dat
     return dt.datetime.fromisoformat(str(value).replace("Z", "")).replace(tzinfo=None)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for job state (stream checkpoints, stored tables) under the shared checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system. Only when it
-    is unset (local runs and tests) a fresh temporary folder is taken and recorded.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+def state_root(spark: SparkSession) -> str:
+    """Root folder for job state: ``spark.checkpoint.dir`` of the cluster (a shared file
+    system). Only when it is unset (local runs and tests) a temporary folder is taken,
+    once per application."""
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         root = tempfile.mkdtemp(prefix="opsanalytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return os.path.join(root.rstrip("/"), name)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    return root
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for job state (stream checkpoints, stored tables) under :func:`state_root`."""
+    return os.path.join(state_root(spark).rstrip("/"), name)
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the job state root, unique per call."""
     base = work_dir(spark, name)
     return f"{base}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would), once per
+    application. Needed only by jobs that run Python code on executors."""
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="opsanalytics-pkg-"), "opsanalytics")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="opsanalytics")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
