@@ -445,3 +445,68 @@ def round_to_month_job(spark: SparkSession, folder: str) -> DataFrame:
 def workdays_per_month_job(spark: SparkSession, folder: str, holidays: list[str] = DEFAULT_HOLIDAYS) -> DataFrame:
     hol = spark.createDataFrame([(dt.date.fromisoformat(h),) for h in holidays], "day date")
     return workdays_per_month(login_months(read_table(spark, folder, "login_history")), hol)
+
+
+TOP_METRICS = ["executions", "total_run_seconds", "mean_run_seconds", "max_run_seconds", "total_queue_seconds"]
+
+
+def top_expensive_reports(report_runs: DataFrame, metric: str = "total_run_seconds", k: int = 30,
+                          report_name: str | None = None) -> DataFrame:
+    """The ``k`` costliest reports by a chosen metric over finished runs, with their other costs.
+
+    A top-k report: per-report statistics are aggregated first (one row per report),
+    then ranked, so the limit never cuts input rows.
+    """
+    if metric not in TOP_METRICS:
+        raise ValueError(f"metric must be one of {TOP_METRICS}")
+    rows = report_runs.filter(_status_is(["T"]) & F.col("date_ended").isNotNull())
+    if report_name is not None:
+        rows = rows.filter(F.col("report_name") == report_name)
+    run = F.coalesce(boundaries_between("second", "date_started", "date_ended"), F.lit(0))
+    queue = F.coalesce(boundaries_between("second", "order_date", "date_started"), F.lit(0))
+    stats = rows.groupBy("report_name").agg(
+        F.count(F.lit(1)).alias("executions"), F.sum(run).alias("total_run_seconds"),
+        F.max(run).alias("max_run_seconds"), F.sum(queue).alias("total_queue_seconds"))
+    stats = stats.withColumn("mean_run_seconds", (F.col("total_run_seconds") / F.col("executions")).cast("bigint"))
+    ranked = stats.orderBy(F.col(metric).desc(), F.col("report_name").asc_nulls_last()).limit(k)
+    return ranked.select("report_name", *TOP_METRICS)
+
+
+TOP_EXPENSIVE_REPORTS_SQL = """
+WITH r AS (
+  SELECT report_name,
+         coalesce((epoch_us(date_trunc('second', date_ended)) - epoch_us(date_trunc('second', date_started)))
+                  // 1000000, 0) AS run,
+         coalesce((epoch_us(date_trunc('second', date_started)) - epoch_us(date_trunc('second', order_date)))
+                  // 1000000, 0) AS queue
+  FROM report_runs WHERE lower(trim(status)) = 't' AND date_ended IS NOT NULL)
+SELECT report_name, count(*) AS executions, sum(run)::BIGINT AS total_run_seconds,
+       (sum(run) // count(*))::BIGINT AS mean_run_seconds, max(run)::BIGINT AS max_run_seconds,
+       sum(queue)::BIGINT AS total_queue_seconds
+FROM r GROUP BY report_name ORDER BY total_run_seconds DESC, report_name ASC NULLS LAST LIMIT 30
+"""
+
+
+def maintenance_runtime_stats(commands: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Error-free maintenance commands per day (of the start time), database and command
+    type: count, total and integer-mean seconds, plus a ``_Alla`` row per day and type.
+
+    ``commands``: (database, command_type, start_time, end_time, error_number).
+    """
+    rows = commands.filter(F.col("error_number") == 0)
+    if day is not None:
+        rows = rows.filter((F.col("start_time") >= F.lit(day.isoformat()).cast("timestamp"))
+                           & (F.col("start_time") < F.lit((day + dt.timedelta(days=1)).isoformat()).cast("timestamp")))
+    secs = F.coalesce(boundaries_between("second", "start_time", "end_time"), F.lit(0))
+    rows = rows.select(F.to_date("start_time").alias("day"),
+                       F.explode(F.array(F.col("database"), F.lit(TOTAL_CLIENT))).alias("database"),
+                       "command_type", secs.alias("secs"))
+    stats = rows.groupBy("day", "database", "command_type").agg(
+        F.count(F.lit(1)).alias("commands"), F.sum("secs").alias("runtime_seconds"))
+    return stats.withColumn("mean_runtime_seconds",
+                            (F.col("runtime_seconds") / F.col("commands")).cast("bigint"))
+
+
+def top_expensive_queries_job(spark: SparkSession, folder: str, metric: str = "total_run_seconds",
+                              k: int = 30) -> DataFrame:
+    return top_expensive_reports(read_table(spark, folder, "report_runs"), metric, k)
