@@ -2,8 +2,9 @@
 
 Each round joins the current frontier to the edges, drops pairs already visited
 (an anti-join, so cycles end), and checkpoints the new frontier to cut lineage.
-The driver only counts the frontier to decide whether to go on; the number of
-rounds is the nesting depth, not the data size.
+The driver only checks whether the frontier is empty; the number of rounds is the
+nesting depth, not the data size. Only the frontier is checkpointed (reliably, to
+``spark.checkpoint.dir``), so a lost executor never forces a replay of earlier rounds.
 """
 
 from __future__ import annotations
@@ -22,40 +23,54 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, container_type: str = "group",
-                      max_depth: int = 100) -> DataFrame:
-    """Members of ``member_type`` reachable from each root through nested containers.
+def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth: int = 100) -> DataFrame:
+    """Containers reachable from each root, the root included at depth 0: (root, node, depth).
 
-    ``edges``: (parent, child, child_type), already normalised. ``roots``: (root).
-    Returns (root, member_id, depth) with depth the shortest path length (direct = 1).
-    Only ``container_type`` children are expanded; other types are never expanded.
+    ``container_edges``: (parent, child) between containers only. Breadth-first, so the
+    depth recorded when a node is first reached is its shortest distance.
     """
-    spark = edges.sparkSession
+    spark = container_edges.sparkSession
     work_dir(spark, "graph")
-    edges = _cut(edges.distinct())
+    edges = _cut(container_edges.select("parent", "child").distinct())
     frontier = _cut(roots.select("root", F.col("root").alias("node")).distinct())
     visited = frontier
-    found = []
+    levels = [frontier.withColumn("depth", F.lit(0))]
     depth = 0
     while True:
         depth += 1
         if depth > max_depth:
             raise DepthExceeded(f"membership nested deeper than {max_depth} levels")
-        step = frontier.join(edges, frontier["node"] == edges["parent"]).select(
-            "root", F.col("child").alias("node"), "child_type")
-        found.append(step.filter(F.col("child_type") == member_type).select(
-            "root", F.col("node").alias("member_id"), F.lit(depth).alias("depth")))
-        nxt = step.filter(F.col("child_type") == container_type).select("root", "node").distinct()
-        nxt = _cut(nxt.join(visited, ["root", "node"], "left_anti"))
-        found[-1] = _cut(found[-1])
+        step = frontier.join(edges, frontier["node"] == edges["parent"]).select("root", F.col("child").alias("node"))
+        nxt = _cut(step.distinct().join(visited, ["root", "node"], "left_anti"))
         if nxt.isEmpty():
             break
-        visited = _cut(visited.unionByName(nxt))
+        levels.append(nxt.withColumn("depth", F.lit(depth)))
+        # visited is a union of checkpointed frontiers, so its lineage stays one level deep
+        visited = visited.unionByName(nxt)
         frontier = nxt
-    out = found[0]
-    for df in found[1:]:
+    out = levels[0]
+    for df in levels[1:]:
         out = out.unionByName(df)
-    return out.groupBy("root", "member_id").agg(F.min("depth").cast("int").alias("depth"))
+    return out
+
+
+def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, container_type: str = "group",
+                      max_depth: int = 100) -> DataFrame:
+    """Members of ``member_type`` reachable from each root through nested containers.
+
+    ``edges``: (parent, child, child_type), already normalised. ``roots``: (root).
+    Returns (root, member_id, depth) with depth the shortest path length (direct = 1).
+    Only ``container_type`` children are expanded; other types are never expanded.
+
+    The iteration walks the container-to-container edges only; the (much larger)
+    member edges are joined once at the end.
+    """
+    containers = edges.filter(F.col("child_type") == container_type)
+    reach = reachable_containers(containers, roots, max_depth)
+    members = edges.filter(F.col("child_type") == member_type).select(
+        F.col("parent").alias("node"), F.col("child").alias("member_id")).distinct()
+    return reach.join(members, "node").groupBy("root", "member_id").agg(
+        (F.min("depth") + 1).cast("int").alias("depth"))
 
 
 def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
@@ -71,8 +86,8 @@ def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
     found = []
     depth = 1
     while True:
-        closed = _cut(frontier.filter(F.col("start") == F.col("node")).select(
-            F.col("start").alias("group_id"), F.lit(depth).alias("cycle_length")))
+        closed = frontier.filter(F.col("start") == F.col("node")).select(
+            F.col("start").alias("group_id"), F.lit(depth).alias("cycle_length"))
         found.append(closed)
         open_front = frontier.join(closed.select(F.col("group_id").alias("start")), "start", "left_anti")
         depth += 1
@@ -83,7 +98,7 @@ def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
         nxt = _cut(step.distinct().join(visited, ["start", "node"], "left_anti"))
         if nxt.isEmpty():
             break
-        visited = _cut(visited.unionByName(nxt))
+        visited = visited.unionByName(nxt)
         frontier = nxt
     out = found[0]
     for df in found[1:]:
