@@ -78,3 +78,14 @@ def parse_date_multi(c: str | Column, formats: list[str]) -> Column:
     """Date from text trying each format in turn; null when none fits."""
     x = F.trim(_col(c))
     return F.coalesce(*[F.try_to_date(x, fmt) for fmt in formats])
+
+
+def time_spine(spark, start: dt.datetime, end: dt.datetime, step_minutes: int = 10):
+    """Inclusive time series from ``start`` to ``end`` every ``step_minutes``: id from 0,
+    timestamp, date text, hour*100+minute, and weekday (1 = Sunday), generated in parallel."""
+    step = step_minutes * _MICROS["minute"]
+    n = int((end - start).total_seconds() * 1_000_000 // step) + 1
+    base = int((start - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    spine = spark.range(n).select(F.col("id"), F.timestamp_micros(F.lit(base) + F.col("id") * step).alias("ts"))
+    return spine.select("id", "ts", F.date_format("ts", "yyyy-MM-dd").alias("date"),
+                        (F.hour("ts") * 100 + F.minute("ts")).alias("hour_minute"), F.dayofweek("ts").alias("weekday"))

@@ -364,3 +364,93 @@ def access_removal_plan_job(spark: SparkSession, folder: str, as_of=None) -> Dat
 
 def mail_address_plan_job(spark: SparkSession, folder: str, as_of=None, days: int = 30) -> DataFrame:
     return mail_address_plan(read_table(spark, folder, "directory_users"), resolve_as_of(spark, as_of), days)
+
+
+def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: list[tuple[str, str]],
+                    max_depth: int = 100) -> DataFrame:
+    """Members to add to or remove from each user group so that it holds exactly the valid
+    primary users of the devices nested under its device group.
+
+    ``devices``: (device_id, primary_user_id); ``group_pairs``: [(device group, user group)].
+    A device group with no devices clears its user group; a device group that does not
+    exist is skipped. User ids must be GUIDs; malformed ones are ignored.
+    """
+    from opsanalytics.operators.graph import reachable_members
+    from opsanalytics.operators.relational import split_valid_guids
+
+    spark = group_links.sparkSession
+    pairs = spark.createDataFrame([(d.strip().lower(), u.strip().lower()) for d, u in group_pairs],
+                                  "root string, user_group string")
+    edges = normalized_edges(group_links)
+    existing = edges.select(F.col("parent").alias("root")).distinct()
+    pairs = pairs.join(existing, "root", "left_semi")
+    nested = reachable_members(edges, pairs.select("root"), "device", "group", max_depth)
+    users, _ = split_valid_guids(devices.select(F.lower(F.trim("device_id")).alias("member_id"),
+                                                F.col("primary_user_id").alias("user")), "user")
+    wanted = nested.join(users, "member_id").join(pairs, "root").select("user_group", "user").distinct()
+    current = edges.filter(F.col("child_type") == "user").select(F.col("parent").alias("user_group"),
+                                                                  F.col("child").alias("user")).join(
+        pairs.select("user_group"), "user_group", "left_semi").distinct()
+    w, c = wanted.withColumn("_w", F.lit(True)), current.withColumn("_c", F.lit(True))
+    both = w.join(c, ["user_group", "user"], "full_outer")
+    return both.filter(F.col("_w").isNull() | F.col("_c").isNull()).select(
+        "user_group", "user", F.when(F.col("_c").isNull(), "add").otherwise("remove").alias("action"))
+
+
+def external_account_plan(leavers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Third-party accounts of leavers: deactivate on exactly one match by e-mail
+    (case-insensitive), otherwise report none or several. ``leavers``: (sam, mail);
+    ``accounts``: (account_id, email, active)."""
+    acc = accounts.filter(F.coalesce("active", F.lit(True))).select(
+        F.lower(F.trim("email")).alias("k"), "account_id")
+    matched = leavers.withColumn("k", F.lower(F.trim("mail"))).join(acc, "k", "left")
+    per = matched.groupBy("sam", "mail").agg(F.count("account_id").alias("matches"),
+                                             F.min("account_id").alias("account_id"))
+    return per.select("sam", "mail", "matches",
+                      F.when(F.col("matches") == 1, "deactivate").when(F.col("matches") == 0, "report_none")
+                      .otherwise("report_many").alias("action"),
+                      F.when(F.col("matches") == 1, F.col("account_id")).alias("account_id"))
+
+
+def attribute_sync_plan(source_users: DataFrame, directory_users: DataFrame) -> DataFrame:
+    """Copy the non-empty e-mail of active ERP users to the directory account with the same
+    id where it differs. ``source_users``: (user_id, email, status)."""
+    src = source_users.filter((F.lower(F.trim("status")) == "n") & ~is_blank("email")).select(
+        F.lower(F.trim("user_id")).alias("k"), F.trim("email").alias("new_value"))
+    d = directory_users.select("sam", F.lower(F.trim("sam")).alias("k"), F.col("mail").alias("old_value"))
+    out = d.join(src, "k").filter(~F.lower(F.trim("old_value")).eqNullSafe(F.lower("new_value")))
+    return out.select("sam", F.lit("mail").alias("attribute"), F.lit("set").alias("action"), "old_value", "new_value")
+
+
+def group_upsert_plan(wanted: DataFrame, groups: DataFrame, unit: str) -> DataFrame:
+    """Update the description of wanted groups that exist (when it differs) and create the rest
+    under ``unit``. ``wanted``: (name, description); ``groups``: (name, description, dn)."""
+    g = groups.select(F.lower(F.trim("name")).alias("k"), F.col("description").alias("current"), "dn")
+    w = wanted.withColumn("k", F.lower(F.trim("name"))).dropDuplicates(["k"])
+    out = w.join(g, "k", "left")
+    create = out.filter(F.col("dn").isNull()).select(
+        "name", F.lit("create").alias("action"), F.lit(None).cast("string").alias("old_value"),
+        F.col("description").alias("new_value"), F.concat(F.lit("CN="), F.col("name"), F.lit("," + unit)).alias("dn"))
+    update = out.filter(F.col("dn").isNotNull() & ~F.col("current").eqNullSafe(F.col("description"))).select(
+        "name", F.lit("update_description").alias("action"), F.col("current").alias("old_value"),
+        F.col("description").alias("new_value"), "dn")
+    return create.unionByName(update)
+
+
+def timezone_plan(mailboxes: DataFrame, zones: DataFrame, as_of: dt.datetime, days: int = 1) -> DataFrame:
+    """Time zones for user mailboxes created in the last ``days`` that have none, by
+    (country, state) where the country is listed by state, else by country; a country
+    listed by state has no country-wide fallback. ``mailboxes``: (upn, type, country,
+    state, time_zone, created); ``zones``: (country, state or null, time_zone)."""
+    new = mailboxes.filter((F.lower("type") == "usermailbox") & is_blank("time_zone")
+                           & (F.col("created") > ts_lit(as_of) - F.expr(f"INTERVAL {days} DAYS"))
+                           & (F.col("created") <= ts_lit(as_of)))
+    z = zones.select(F.lower(F.trim("country")).alias("c"), F.lower(F.trim("state")).alias("s"),
+                     F.col("time_zone").alias("zone"))
+    by_state = z.filter(F.col("s").isNotNull())
+    by_country = z.filter(F.col("s").isNull()).join(by_state.select("c").distinct(), "c", "left_anti").select(
+        "c", F.col("zone").alias("country_zone"))
+    m = new.withColumn("c", F.lower(F.trim("country"))).withColumn("s", F.lower(F.trim("state")))
+    out = m.join(by_state, ["c", "s"], "left").join(by_country, "c", "left")
+    zone = F.coalesce("zone", "country_zone")
+    return out.filter(zone.isNotNull()).select("upn", "country", "state", zone.alias("time_zone"))
