@@ -52,8 +52,9 @@ def read_json_pages(spark: SparkSession, path: str, record_schema: StructType) -
 
 
 def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: StructType | None = None) -> DataFrame:
-    """One row per ``row_tag`` element of saved XML documents; namespace prefixes stay in field names."""
-    reader = spark.read.format("xml").option("rowTag", row_tag)
+    """One row per ``row_tag`` element of saved XML documents; namespace prefixes stay in field
+    names and values keep their surrounding spaces."""
+    reader = spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
