@@ -99,7 +99,7 @@ NTLM_FAILURE_REASONS = [
     ("0xc0000371", "Local account store holds no secret for the account"),
 ]
 
-# Event reasons for an account timeline: Kerberos codes, then NTSTATUS codes, then success.
+# Failure reasons for an account timeline: Kerberos codes, then NTSTATUS logon failure codes.
 ACCOUNT_EVENT_REASONS = KERBEROS_FAILURE_REASONS + [
     ("0xc000006d", "Generic logon failure"),
     ("0xc000006a", "Misspelled or bad password"),
@@ -110,7 +110,6 @@ ACCOUNT_EVENT_REASONS = KERBEROS_FAILURE_REASONS + [
     ("0xc0000224", "Password must be changed at next logon"),
     ("0xc0000234", "Account is locked out"),
     ("0xc0000371", "Local account store holds no secret for the account"),
-    ("0x0", "No error"),
 ]
 
 # Cloud sign-in error codes that interrupt rather than fail a sign-in (MFA prompts, consent, device checks).

@@ -284,7 +284,6 @@ def mail_address_plan(directory_users: DataFrame, as_of: dt.datetime, days: int
     domain). The old primary ``SMTP:`` address becomes an ``smtp:`` alias; users without any
     address also get their principal name as an alias. ``collision`` marks addresses that
     more than one user would get."""
-    from pyspark.sql import Window
     new_users = directory_users.filter(
         F.coalesce(F.col("enabled"), F.lit(False)) & (F.col("created") > ts_lit(as_of) - F.expr(f"INTERVAL {days} DAYS"))
         & (F.col("created") <= ts_lit(as_of)))
@@ -303,8 +302,10 @@ def mail_address_plan(directory_users: DataFrame, as_of: dt.datetime, days: int
         "sam", "display_name", "company_code", address.alias("new_mail"),
         F.concat(F.lit("SMTP:"), address).alias("new_primary"),
         F.array_distinct(F.concat(aliases, extra)).alias("aliases"))
-    w = Window.partitionBy(F.lower("new_mail"))
-    return plan.withColumn("collision", F.count(F.lit(1)).over(w) > 1)
+    # Counting by aggregate, not a window: one address wanted by many users stays spread out.
+    counts = plan.groupBy(F.lower("new_mail").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    return plan.withColumn("_k", F.lower("new_mail")).join(counts, "_k").withColumn(
+        "collision", F.col("_n") > 1).drop("_k", "_n")
 
 
 # --- jobs over a folder of tables -------------------------------------------------------------

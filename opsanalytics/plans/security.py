@@ -223,12 +223,13 @@ def computer_last_user(security_log: DataFrame, computers: list[str] | None = No
         machines = machines.filter(F.col("name").isin([c.lower().strip().rstrip("$") for c in computers]))
     users = logons.filter(F.col("account_type") == "User").drop("account_type")
     m = _latest_logon_ips(machines).select(F.col("name").alias("computer"), F.col("ts").alias("computer_last_logon"), "ip")
-    u = _latest_logon_ips(users).select(F.col("name").alias("user"), F.col("ts").alias("user_last_logon"), "ip")
-    pairs = m.join(u, "ip")
-    best = pairs.groupBy("computer").agg(
-        F.max("computer_last_logon").alias("computer_last_logon"),
-        F.max(F.struct("user_last_logon", "user", "ip")).alias("pick"),
-    )
+    # Newest user per address first: a shared address (a proxy, a terminal server) then
+    # contributes one candidate instead of every machine-user pair behind it.
+    u = _latest_logon_ips(users).groupBy("ip").agg(
+        F.max(F.struct(F.col("ts").alias("user_last_logon"), F.col("name").alias("user"), F.col("ip").alias("ip")))
+        .alias("pick"))
+    best = m.join(u, "ip").groupBy("computer").agg(
+        F.max("computer_last_logon").alias("computer_last_logon"), F.max("pick").alias("pick"))
     return best.select(
         "computer", "computer_last_logon", F.col("pick.user").alias("user"),
         F.col("pick.user_last_logon").alias("user_last_logon"), F.col("pick.ip").alias("ip_address"))
