@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -53,3 +54,14 @@ def words(c: str | Column) -> Column:
     x = F.col(c) if isinstance(c, str) else c
     parts = F.split(F.lower(x), r"[^\p{L}\p{N}]+")
     return F.filter(parts, lambda w: w != "")
+
+
+def key_value_lines(c: str | Column, sep: str = ":") -> Column:
+    """``name : value`` lines of a text (status command output) as an array of
+    (name, value) structs; lines without the separator are skipped."""
+    x = F.col(c) if isinstance(c, str) else c
+    pattern = r"^\s*([^" + re.escape(sep) + r"]+?)\s*" + re.escape(sep) + r"\s*(.*?)\s*$"
+    lines = F.split(x, r"\r?\n")
+    kept = F.filter(lines, lambda line: line.rlike(pattern))
+    return F.transform(kept, lambda line: F.struct(F.regexp_extract(line, pattern, 1).alias("name"),
+                                                   F.regexp_extract(line, pattern, 2).alias("value")))

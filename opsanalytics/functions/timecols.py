@@ -89,3 +89,15 @@ def time_spine(spark, start: dt.datetime, end: dt.datetime, step_minutes: int =
     spine = spark.range(n).select(F.col("id"), F.timestamp_micros(F.lit(base) + F.col("id") * step).alias("ts"))
     return spine.select("id", "ts", F.date_format("ts", "yyyy-MM-dd").alias("date"),
                         (F.hour("ts") * 100 + F.minute("ts")).alias("hour_minute"), F.dayofweek("ts").alias("weekday"))
+
+
+DIRECTORY_TIME = "yyyyMMddHHmmss'.0Z'"
+
+
+def parse_directory_time(c: str | Column) -> Column:
+    """Directory generalized time such as ``20210901120000.0Z`` as a UTC timestamp (null if malformed)."""
+    return F.try_to_timestamp(F.trim(_col(c)), F.lit(DIRECTORY_TIME))
+
+
+def format_directory_time(c: str | Column) -> Column:
+    return F.date_format(_col(c), DIRECTORY_TIME)
