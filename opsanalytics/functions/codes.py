@@ -168,7 +168,7 @@ def normalized_code(c: str | Column) -> Column:
 
 
 def sql_case(expr: str, pairs: Iterable[tuple], default_sql: str) -> str:
-    """The same lookup written as a SQL ``CASE`` (used by the reference SQL of reports)."""
+    """The same lookup written as a SQL ``CASE`` (used by the SQL statements that state what a report returns)."""
     def q(v):
         return str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
     whens = " ".join(f"WHEN {q(code)} THEN {q(meaning)}" for code, meaning in first_wins(pairs))

@@ -56,7 +56,7 @@ def assert_matches_sql(df, sql: str, folder: str, allow_empty: bool = False):
     assert list(df.columns) == cols, f"columns {df.columns} != {cols}"
     got = rows_of_df(df)
     if not allow_empty:
-        assert sum(expected.values()) > 0, "reference SQL returned no rows"
+        assert sum(expected.values()) > 0, "the SQL statement returned no rows"
     missing = expected - got
     extra = got - expected
     assert not missing and not extra, (
