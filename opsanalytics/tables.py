@@ -23,3 +23,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
+
+
+def scan_time_range(spark: SparkSession, path: str, ts: str, as_of, lookback_days: float,
+                    date_column: str | None = "event_date") -> DataFrame:
+    """Rows of a table with ``as_of - lookback < ts <= as_of``.
+
+    For tables partitioned by a date column the same window is also stated on that
+    column, so whole partitions outside it are never listed or read.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    prepare(spark)
+    end = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    start = end - dt.timedelta(days=lookback_days)
+    df = spark.read.parquet(path)
+    cond = (F.col(ts) > F.lit(start.isoformat(sep=" ")).cast("timestamp")) & (
+        F.col(ts) <= F.lit(end.isoformat(sep=" ")).cast("timestamp"))
+    if date_column and date_column in df.columns:
+        cond = cond & F.col(date_column).between(F.lit(start.date()), F.lit(end.date()))
+    return df.filter(cond)

@@ -40,3 +40,22 @@ def test_report_round_trip(spark, sf, tmp_path):
     first = open(loads.report_files(path)[0], encoding="utf-8").readline().strip()
     assert first == '"ts";"target_account";"computer";"workstation";"ip_address";"code";"reason"'
     assert rows_of_df(rows) == rows_of_df(security.failed_logon_reasons_job(spark, sf))
+
+
+def test_time_range_scan_prunes_partitions(spark, sf, tmp_path):
+    import contextlib
+    import datetime as dt
+    import io
+
+    from opsanalytics.tables import scan_time_range
+    path = str(tmp_path / "t")
+    loads.security_log_load_job(spark, sf, path)
+    df = scan_time_range(spark, path, "ts", dt.datetime(2026, 4, 1), 3)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in buf.getvalue()
+    rows = read_table(spark, sf, "security_log").filter(
+        (F.col("ts") > F.lit("2026-03-29 00:00:00").cast("timestamp"))
+        & (F.col("ts") <= F.lit("2026-04-01 00:00:00").cast("timestamp")))
+    assert df.count() == rows.count() > 0
