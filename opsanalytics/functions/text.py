@@ -52,7 +52,7 @@ def strip_non_alnum(c: str | Column) -> Column:
 def words(c: str | Column) -> Column:
     """Lower-cased words: maximal runs of Unicode letters and digits, as an array."""
     x = F.col(c) if isinstance(c, str) else c
-    parts = F.split(F.lower(x), r"[^\p{L}\p{N}]+")
+    parts = F.split(F.lower(x), r"[^\p{L}\p{Nd}]+")
     return F.filter(parts, lambda w: w != "")
 
 
