@@ -56,12 +56,24 @@ def security_log_load_job(spark: SparkSession, folder: str, table: str | None =
     return spark.read.parquet(path).select(*SECURITY_LOAD_COLUMNS)
 
 
-def signin_log_flatten_job(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Flattened sign-ins; rows whose JSON does not parse are also written to a quarantine table."""
-    flat = flatten_signins(read_table(spark, folder, "signin_log"))
-    path = quarantine or fresh_dir(spark, "signin-quarantine")
-    flat.filter("bad_json").write.mode("append").parquet(path)
-    return flat
+FLAT_COLUMNS = ["ts", "upn", "app", "client_app", "methods", "passed", "policy_names", "policy_results",
+                "network_names", "bad_json"]
+
+
+def signin_log_flatten_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Flatten sign-ins in one pass into a table partitioned by ``bad_json``; the
+    ``bad_json=true`` partition is the quarantine of rows whose JSON does not parse.
+    Returns all flattened rows."""
+    path = table or fresh_dir(spark, "signins-flat")
+    flatten_signins(read_table(spark, folder, "signin_log")).write.mode("overwrite").partitionBy(
+        "bad_json").parquet(path)
+    back = spark.read.parquet(path).withColumn("bad_json", F.col("bad_json").cast("boolean"))
+    return back.select(*FLAT_COLUMNS)
+
+
+def quarantine_path(table: str) -> str:
+    """Folder of the rows whose JSON did not parse."""
+    return os.path.join(table, "bad_json=true")
 
 
 def inventory_json_records_job(spark: SparkSession, folder: str, log_type: str = "DeviceInventory",

@@ -18,10 +18,10 @@ def test_security_log_load(spark, sf, tmp_path):
 
 
 def test_flatten_quarantine(spark, sf, tmp_path):
-    q = str(tmp_path / "q")
-    flat = loads.signin_log_flatten_job(spark, sf, q)
+    t = str(tmp_path / "q")
+    flat = loads.signin_log_flatten_job(spark, sf, t)
     assert_matches_sql(flat, signins.SIGNIN_FLATTEN_SQL, sf)
-    assert spark.read.parquet(q).count() == flat.filter("bad_json").count() > 0
+    assert spark.read.parquet(loads.quarantine_path(t)).count() == flat.filter("bad_json").count() > 0
 
 
 def test_inventory_records(spark, sf, tmp_path):
