@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.accounts import account_key
+from opsanalytics.functions.codes import decode
 from opsanalytics.functions.jsoncols import AUTH_DETAILS, json_array
 from opsanalytics.functions.timecols import ts_lit
 from opsanalytics.session import as_of as resolve_as_of
@@ -163,3 +164,71 @@ def mfa_user_details_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def mfa_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return mfa_summary(mfa_user_details_job(spark, folder))
+
+
+# Domain role numbers of a computer and their meaning.
+DOMAIN_ROLES = [(0, "Standalone workstation"), (1, "Member workstation"), (2, "Standalone server"),
+                (3, "Member server"), (4, "Backup domain controller"), (5, "Primary domain controller")]
+# Logical drive type numbers and their meaning.
+DRIVE_TYPES = [(0, "Unknown"), (1, "No root directory"), (2, "Removable disk"), (3, "Local disk"),
+               (4, "Network drive"), (5, "Compact disc"), (6, "RAM disk")]
+
+
+def model_families(models: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Model family per model code: the first catalog line (by line number) holding the code
+    as a word; the family is the text before ``(``.
+
+    The catalog lines are split into words and equi-joined on the code, so no line is
+    compared with every code. ``models``: (model); ``catalog``: (line_no, line).
+    """
+    words = catalog.select("line_no", "line", F.explode(F.array_distinct(
+        F.split(F.upper("line"), r"[^A-Z0-9]+"))).alias("code")).filter(F.col("code") != "")
+    codes = models.select(F.upper(F.trim("model")).alias("code")).distinct()
+    hit = codes.join(words, "code").groupBy("code").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    return hit.select("code", F.trim(F.substring_index(F.col("first.line"), "(", 1)).alias("family"))
+
+
+def hardware_inventory(systems: DataFrame, memory: DataFrame, disks: DataFrame, adapters: DataFrame,
+                       catalog: DataFrame | None = None) -> DataFrame:
+    """Per computer: decoded domain role, total memory, local disks, IP-enabled adapters and
+    model family. Each child table is reduced to one row per computer before any join.
+
+    ``systems``: (computer, model, domain_role); ``memory``: (computer, capacity_bytes);
+    ``disks``: (computer, drive, drive_type, size_bytes, free_bytes); ``adapters``:
+    (computer, description, ip_enabled, ip_addresses array<string>).
+    """
+    mem = memory.groupBy("computer").agg((F.sum("capacity_bytes") / F.lit(1 << 30)).alias("memory_gb"))
+    dsk = disks.groupBy("computer").agg(
+        F.count(F.lit(1)).alias("disks"),
+        F.sum(F.when(F.col("drive_type") == 3, F.col("size_bytes"))).alias("local_bytes"),
+        F.sum(F.when(F.col("drive_type") == 3, F.col("free_bytes"))).alias("local_free_bytes"),
+        F.array_join(F.array_sort(F.collect_set(F.concat_ws(" ", "drive", decode_drive("drive_type")))), ", ")
+        .alias("drives"))
+    net = adapters.filter(F.coalesce("ip_enabled", F.lit(False))).groupBy("computer").agg(
+        F.count(F.lit(1)).alias("ip_adapters"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list(
+            F.coalesce("ip_addresses", F.array().cast("array<string>")))))), ", ").alias("ip_addresses"))
+    out = systems.join(mem, "computer", "left").join(dsk, "computer", "left").join(net, "computer", "left")
+    out = out.withColumn("role", decode(F.col("domain_role"), DOMAIN_ROLES, "Unknown"))
+    if catalog is not None:
+        fam = model_families(systems.select("model"), catalog)
+        out = out.withColumn("code", F.upper(F.trim("model"))).join(fam, "code", "left").drop("code")
+    else:
+        out = out.withColumn("family", F.lit(None).cast("string"))
+    return out.select("computer", "model", "family", "role", F.round("memory_gb", 1).alias("memory_gb"), "disks",
+                      (F.col("local_bytes") / F.lit(1 << 30)).cast("bigint").alias("local_gb"),
+                      (F.col("local_free_bytes") / F.lit(1 << 30)).cast("bigint").alias("local_free_gb"),
+                      "drives", "ip_adapters", "ip_addresses")
+
+
+def decode_drive(c: str) -> F.Column:
+    return decode(F.col(c), DRIVE_TYPES, "Unknown")
+
+
+def computers_by_unit(computers: DataFrame) -> DataFrame:
+    """Each computer with its direct organisational unit (the distinguished name after the
+    first component), and the count of computers per unit and OS."""
+    unit = F.regexp_extract("dn", r"^(?:\\,|[^,])*,(.*)$", 1)
+    listed = computers.select("name", "os", unit.alias("unit"))
+    counts = listed.groupBy("unit", "os").agg(F.count(F.lit(1)).alias("computers"))
+    return listed.join(counts, ["unit", "os"]).select("unit", "name", "os", "computers")

@@ -71,3 +71,32 @@ def test_mfa_small(spark):
     got = {r.sam: (r.methods, r.default_method, r.mfa_state) for r in inventory.mfa_user_details(signins, users).collect()}
     assert got == {"a": (["Password", "Text message"], "Text message", "Enabled"),
                    "b": (["Password"], "Password", "Disabled"), "c": (None, None, "Disabled")}
+
+
+def test_hardware_inventory(spark):
+    # made-up hardware facts for the test
+    systems = spark.createDataFrame([("pc1", "20XW", 1), ("pc2", "ZZ99", 3)], "computer string, model string, "
+                                                                             "domain_role int")
+    memory = spark.createDataFrame([("pc1", 8 << 30), ("pc1", 8 << 30)], "computer string, capacity_bytes long")
+    disks = spark.createDataFrame([("pc1", "C:", 3, 256 << 30, 100 << 30), ("pc1", "E:", 5, None, None)],
+                                  "computer string, drive string, drive_type int, size_bytes long, free_bytes long")
+    adapters = spark.createDataFrame([("pc1", "eth", True, ["10.0.0.5"]), ("pc1", "wifi", False, ["10.0.0.6"])],
+                                     "computer string, description string, ip_enabled boolean, "
+                                     "ip_addresses array<string>")
+    catalog = spark.createDataFrame([(1, "ThinkPad T14 Gen 1 (20S0, 20S1)"), (2, "ThinkPad X1 (20XW, 20XX)"),
+                                     (3, "Other (20XW)")], "line_no int, line string")
+    rows = {r.computer: r for r in inventory.hardware_inventory(systems, memory, disks, adapters, catalog).collect()}
+    a = rows["pc1"]
+    assert (a.family, a.role, a.memory_gb, a.disks, a.local_gb, a.ip_adapters, a.ip_addresses) == (
+        "ThinkPad X1", "Member workstation", 16.0, 2, 256, 1, "10.0.0.5")
+    assert a.drives == "C: Local disk, E: Compact disc"
+    b = rows["pc2"]
+    assert (b.family, b.role, b.memory_gb) == (None, "Member server", None)
+
+
+def test_computers_by_unit(spark):
+    comps = spark.createDataFrame([("pc1", "CN=pc1,OU=Sales,OU=Oslo,DC=x", "Windows 11"),
+                                   ("pc2", "CN=pc2,OU=Sales,OU=Oslo,DC=x", "Windows 11"),
+                                   ("pc3", "CN=pc3,OU=Oslo,DC=x", "Windows 11")], "name string, dn string, os string")
+    got = {(r.name, r.unit, r.computers) for r in inventory.computers_by_unit(comps).collect()}
+    assert got == {("pc1", "OU=Sales,OU=Oslo,DC=x", 2), ("pc2", "OU=Sales,OU=Oslo,DC=x", 2), ("pc3", "OU=Oslo,DC=x", 1)}
