@@ -155,6 +155,7 @@ def os_inventory_job(spark: SparkSession, folder: str, as_of=None, days: int = 3
 
 
 def file_type_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """File counts by extension for every directory under ``folder`` (a table folder here)."""
     return file_type_counts(list_files(spark, folder))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opsanalytics.session import prepare
 from opsanalytics.tables import table_path
 
 MARKER_TIME = dt.datetime(2999, 1, 1)
@@ -32,6 +33,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a file stream: a ``name.parquet`` folder of files, or the single
     ``name.parquet`` file inside ``folder``."""
+    prepare(spark)
     path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
