@@ -74,8 +74,11 @@ def run_available_now(writer_factory) -> None:
         raise query.exception()
 
 
-def drain_and_close(writer_factory, end: EndOfInput) -> None:
-    """Drain the input, then close all windows with the end-of-input marker."""
-    run_available_now(writer_factory)
-    end.close()
+def drain_and_close(writer_factory, end: EndOfInput, close: bool = True) -> None:
+    """Drain the input; when ``close`` (the input is complete) also close all windows with
+    the end-of-input marker. Incremental runs over a landing folder pass ``close=False``:
+    their open windows stay in the checkpoint until later data or the final run closes them."""
     run_available_now(writer_factory)
+    if close:
+        end.close()
+        run_available_now(writer_factory)
