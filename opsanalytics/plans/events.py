@@ -84,9 +84,15 @@ WHERE messages IS NOT NULL AND list_contains(ws, 'service') AND list_contains(ws
 def ingest_forwarded_events(spark: SparkSession, batch: DataFrame, store_path: str,
                             quarantine_path: str | None = None) -> DataFrame:
     """Store each forwarded record once: ``batch`` must carry ``_file``/``_row`` positions
-    (see :func:`with_file_order`); rows lacking record id or machine go to quarantine."""
+    (see :func:`with_file_order`); rows lacking record id or machine go to quarantine.
+    The store is partitioned by the event date, which all copies of a record share."""
     return ingest_dedup(spark, batch, store_path, RECORD_KEY, FILE_ORDER, ["record_id", "machine_name"],
-                        quarantine_path)
+                        quarantine_path, partition=("event_date", F.to_date("time_created")))
+
+
+def read_event_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored forwarded events (input columns; the store is partitioned by ``event_date``)."""
+    return spark.read.parquet(store_path).select(*FORWARDED_LOG.fieldNames())
 
 
 FORWARDED_EVENT_INGEST_SQL = """
@@ -153,7 +159,7 @@ def forwarded_event_ingest_job(spark: SparkSession, folder: str, store_path: str
     quarantine = quarantine_path or store + "-rejects"
     batch = with_file_order(spark.read.schema(FORWARDED_LOG).parquet(table_path(folder, "forwarded_log")))
     ingest_forwarded_events(spark, batch, store, quarantine)
-    return spark.read.schema(FORWARDED_LOG).parquet(store)
+    return read_event_store(spark, store)
 
 
 def abnormal_mail_flow_job(spark: SparkSession, folder: str, as_of=None, hours: float = 1000,

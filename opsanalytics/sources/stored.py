@@ -44,12 +44,18 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def ingest_dedup(spark: SparkSession, batch: DataFrame, store_path: str, keys: list[str], order: list[str],
-                 required: list[str], quarantine_path: str | None = None) -> DataFrame:
+                 required: list[str], quarantine_path: str | None = None,
+                 partition: tuple[str, F.Column] | None = None) -> DataFrame:
     """Append the rows of ``batch`` whose key is new to the stored table.
 
     Rows missing a required column go to ``quarantine_path``. Within the batch the first
     row per key (by ``order``) wins; against the store, the stored row wins. Loading the
     same rows again therefore appends nothing. Returns the rows appended.
+
+    With ``partition`` = (name, expression) the store is partitioned by that expression,
+    which must be equal for all copies of a record (for example the date of the event
+    time). A load then reads only the store partitions its own rows fall in, so the cost
+    of a load follows the load's size, not the store's.
     """
     work_dir(spark, "ingest")
     ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
@@ -57,11 +63,29 @@ def ingest_dedup(spark: SparkSession, batch: DataFrame, store_path: str, keys: l
         batch.filter(~ok).drop(*order).write.mode("append").parquet(quarantine_path)
     columns = [c for c in batch.columns if c not in order]
     fresh = first_per_key(batch.filter(ok), keys, order).select(*columns)
-    stored = read_stored(spark, store_path, StructType([batch.schema[c] for c in columns]))
-    new_rows = null_safe_anti_join(fresh, stored, keys)
+    schema = StructType([batch.schema[c] for c in columns])
+    match_on = list(keys)
+    if partition is not None:
+        name, expr = partition
+        fresh = fresh.withColumn(name, expr)
+        schema = StructType(schema.fields + [fresh.schema[name]])
+        # The partition values of one load are few (dates); only they reach the driver.
+        values = [r[0] for r in batch.filter(ok).select(expr.alias(name)).distinct().collect()]
+        stored = read_stored(spark, store_path, schema)
+        wanted = F.col(name).isin([v for v in values if v is not None])
+        if None in values:
+            wanted = wanted | F.col(name).isNull()
+        stored = stored.filter(wanted)
+        match_on.append(name)
+    else:
+        stored = read_stored(spark, store_path, schema)
+    new_rows = null_safe_anti_join(fresh, stored, match_on)
     # Materialise the new rows before appending: the store is an input of the anti-join.
     new_rows = new_rows.checkpoint(eager=True)
-    new_rows.write.mode("append").parquet(store_path)
+    writer = new_rows.write.mode("append")
+    if partition is not None:
+        writer = writer.partitionBy(partition[0])
+    writer.parquet(store_path)
     return new_rows
 
 

@@ -46,4 +46,4 @@ def test_ingest_rerun_and_halves(spark, odd, tmp_path):
     n = src.count()
     events.ingest_forwarded_events(spark, src.filter(src._row < n // 2), halves)
     events.ingest_forwarded_events(spark, src.filter(src._row >= n // 2), halves)
-    assert rows_of_df(spark.read.parquet(halves)) == once
+    assert rows_of_df(events.read_event_store(spark, halves)) == once
