@@ -27,12 +27,16 @@ _SESSION_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "opsanalytics",
-                  checkpoint_dir: str | None = None) -> SparkSession:
-    """Create a session with the settings the jobs assume (UTC, adaptive execution, no UI)."""
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Create a session with the settings the jobs assume (UTC, adaptive execution, no UI).
+
+    ``driver_memory`` applies when this call starts the JVM (local runs, where the driver
+    also runs the tasks)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )

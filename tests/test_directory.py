@@ -4,7 +4,6 @@ from collections import defaultdict, deque
 from pyspark.sql import functions as F
 
 from opsanalytics.plans import directory
-from opsanalytics.session import as_of
 from opsanalytics.tables import read_table
 from tests.oracle import assert_matches_sql, duck
 
