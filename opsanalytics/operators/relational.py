@@ -70,3 +70,10 @@ def lookup_with_fallback(wanted: DataFrame, directory: DataFrame, keys: list[tup
     matched_on = F.coalesce(*[F.when(F.col(f"_m{i}").isNotNull(), F.lit(k[0])) for i, k in enumerate(keys)])
     return out.select(*wanted.columns, *[chosen.getField(p).alias(p) for p in payload],
                       matched_on.alias("matched_on"))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast only when it holds at most ``max_rows`` rows; beyond that it
+    is returned unchanged and the join is planned as a shuffle join. The count runs once."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
