@@ -18,6 +18,7 @@ from opsanalytics.functions.timecols import (
     whole_units_between,
 )
 from opsanalytics.operators.baseline import actual_and_baseline
+from opsanalytics.operators.relational import bounded_broadcast
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.session import fresh_dir
 from opsanalytics.tables import read_table
@@ -336,8 +337,8 @@ SELECT order_no, order_day, rounded, (rounded - INTERVAL 1 DAY)::DATE AS rounded
 def workdays_per_month(months: DataFrame, holidays: DataFrame) -> DataFrame:
     """Monday-to-Friday days per month (``month`` = first day) less holidays (``day``)."""
     days = months.select("month", F.explode(F.sequence("month", F.last_day("month"))).alias("day"))
-    days = days.filter(~F.dayofweek("day").isin(1, 7)).join(F.broadcast(holidays.select("day").distinct()),
-                                                             "day", "left_anti")
+    days = days.filter(~F.dayofweek("day").isin(1, 7)).join(
+        bounded_broadcast(holidays.select("day").distinct()), "day", "left_anti")
     counted = days.groupBy("month").agg(F.count(F.lit(1)).cast("int").alias("workdays"))
     return months.join(counted, "month", "left").select("month", F.coalesce("workdays", F.lit(0)).alias("workdays"))
 
