@@ -455,3 +455,44 @@ def timezone_plan(mailboxes: DataFrame, zones: DataFrame, as_of: dt.datetime, da
     out = m.join(by_state, ["c", "s"], "left").join(by_country, "c", "left")
     zone = F.coalesce("zone", "country_zone")
     return out.filter(zone.isNotNull()).select("upn", "country", "state", zone.alias("time_zone"))
+
+
+ACCESS_REMOVAL_PLAN_SQL = f"""
+WITH plan AS ({OFFBOARDING_PLAN_SQL}),
+leavers AS (SELECT sam, bool_or(action = 'hard') AS hard FROM plan WHERE action IN ('soft', 'hard') GROUP BY sam),
+u AS (SELECT d.*, l.hard FROM directory_users d JOIN leavers l ON l.sam = d.sam),
+g AS (SELECT DISTINCT lower(trim(member_id)) AS k, lower(trim(group_id)) AS target FROM group_links
+      WHERE lower(trim(member_type)) = 'user' AND member_id IS NOT NULL AND group_id IS NOT NULL
+        AND lower(trim(group_id)) <> 'grp-all-staff'),
+m AS (SELECT lower(trim(dn)) AS k, min(sam) AS msam FROM directory_users WHERE dn IS NOT NULL GROUP BY 1)
+SELECT u.sam, 'remove_group' AS action, g.target FROM u JOIN g ON g.k = lower(trim(u.sam))
+UNION ALL
+SELECT u.sam, 'delegate_mailbox', m.msam FROM u LEFT JOIN m ON m.k = lower(trim(u.manager_dn))
+WHERE coalesce(trim(u.mail), '') <> ''
+UNION ALL
+SELECT sam, 'move_account', 'OU=Leavers' FROM u WHERE hard
+"""
+
+HR_EXPIRY_PLAN_SQL = """
+WITH w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY worker_id ORDER BY effective_date DESC NULLS LAST,
+             last_day_of_work DESC NULLS LAST, end_employment_date DESC NULLS LAST,
+             contract_end_date DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+    FROM worker_records) WHERE rn = 1),
+x AS (SELECT worker_id, split_part(lower(trim(user_id)), '@', 1) AS local,
+             least(last_day_of_work, end_employment_date, contract_end_date) AS leave FROM w),
+m AS (SELECT d.sam, x.worker_id, d.expires, d.leave_date_text,
+             timezone('UTC', CAST(x.leave + INTERVAL 1 DAY AS TIMESTAMP)) AS want_expires,
+             strftime(x.leave, '%Y-%m-%d') AS want_text
+      FROM x JOIN directory_users d ON split_part(lower(trim(d.mail)), '@', 1) = x.local
+      WHERE x.local IS NOT NULL)
+SELECT sam, worker_id, 'expires' AS attribute, CASE WHEN want_expires IS NULL THEN 'clear' ELSE 'set' END AS action,
+       strftime(timezone('UTC', expires), '%Y-%m-%d %H:%M:%S') AS old_value,
+       strftime(timezone('UTC', want_expires), '%Y-%m-%d %H:%M:%S') AS new_value
+FROM m WHERE expires IS DISTINCT FROM want_expires
+UNION ALL
+SELECT sam, worker_id, 'leave_date_text', CASE WHEN want_text IS NULL THEN 'clear' ELSE 'set' END,
+       leave_date_text, want_text
+FROM m WHERE leave_date_text IS DISTINCT FROM want_text
+"""

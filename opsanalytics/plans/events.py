@@ -165,3 +165,12 @@ def forwarded_event_ingest_job(spark: SparkSession, folder: str, store_path: str
 def abnormal_mail_flow_job(spark: SparkSession, folder: str, as_of=None, hours: float = 1000,
                            threshold: int = 100) -> DataFrame:
     return abnormal_mail_flow(read_table(spark, folder, "mail_flow"), resolve_as_of(spark, as_of), hours, threshold)
+
+
+def _describe_sql() -> str:
+    from opsanalytics.functions.codes import sql_case
+    return (f"SELECT *, {sql_case('id', ERP_EVENT_CATALOG, 'CAST(id AS VARCHAR)')} AS description "
+            "FROM forwarded_log")
+
+
+DESCRIBE_EVENTS_SQL = _describe_sql()

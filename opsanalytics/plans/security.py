@@ -271,3 +271,21 @@ def dormant_accounts_job(spark: SparkSession, folder: str, as_of=None, days: flo
 
 def computer_last_user_job(spark: SparkSession, folder: str, computers: list[str] | None = None) -> DataFrame:
     return computer_last_user(read_table(spark, folder, "security_log"), computers)
+
+
+FAILED_LOGON_REASONS_SQL = f"""
+SELECT ts, target_account, computer, workstation, ip_address, lower(trim(sub_status)) AS code,
+       {sql_case("lower(trim(sub_status))", LOGON_FAILURE_REASONS, "'Unknown'")} AS reason
+FROM security_log WHERE event_id = 4625 AND account_type = 'User'
+"""
+
+ACCOUNT_TIMELINE_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN lower(trim(sub_status)) IS NOT NULL AND lower(trim(sub_status)) <> '0x0'
+                 THEN lower(trim(sub_status)) ELSE lower(trim(status)) END AS code
+  FROM security_log WHERE contains(lower(target_account), 'svc-sync'))
+SELECT ts, event_id, target_account, computer, workstation, ip_address, code,
+       coalesce({sql_case("code", ACCOUNT_EVENT_REASONS, "NULL")},
+                CASE WHEN event_id = 4624 THEN 'success' END, 'unknown') AS reason
+FROM r
+"""

@@ -330,3 +330,23 @@ SELECT ts, upn, app, client_app,
     OR (coalesce(trim(networks), '') <> '' AND NOT okn) AS bad_json
 FROM v
 """
+
+
+LEGACY_AUTH_DETAILS_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN client_app IS NULL OR client_app = '' THEN 'Unknown' ELSE client_app END AS client,
+                  CAST(floor((epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(ts)) / 1000000) AS BIGINT)
+                    AS secs
+           FROM signin_log)
+SELECT ts, display_name, app, client, status.errorCode AS code,
+       CASE WHEN status.errorCode = 0 THEN 'Success'
+            WHEN status.errorCode IN ({", ".join(str(c) for c in SIGNIN_INTERRUPT_CODES)}) THEN 'Interrupt'
+            ELSE 'Failure' END AS sign_in_status,
+       CASE WHEN secs < 120 THEN secs || ' seconds ago' WHEN secs < 7200 THEN (secs // 60) || ' minutes ago'
+            WHEN secs < 172800 THEN (secs // 3600) || ' hours ago' ELSE (secs // 86400) || ' days ago' END AS age,
+       device.operatingSystem AS os, device.browser AS browser, place.countryOrRegion AS country,
+       place.state AS state, place.city AS city
+FROM s
+WHERE NOT (contains(client, 'Browser') OR contains(client, 'Mobile Apps and Desktop clients')
+           OR contains(client, 'Unknown'))
+ORDER BY ts DESC LIMIT 20000
+"""

@@ -159,3 +159,11 @@ def test_access_removal_plan_runs(spark, sf):
 def test_mail_address_plan_runs(spark, sf):
     rows = directory.mail_address_plan_job(spark, sf).collect()
     assert all(r.new_primary == "SMTP:" + r.new_mail for r in rows)
+
+
+def test_access_removal_plan_sql(spark, sf):
+    assert_matches_sql(directory.access_removal_plan_job(spark, sf), directory.ACCESS_REMOVAL_PLAN_SQL, sf)
+
+
+def test_hr_expiry_plan_sql(spark, sf):
+    assert_matches_sql(directory.hr_expiry_plan_job(spark, sf), directory.HR_EXPIRY_PLAN_SQL, sf)

@@ -47,3 +47,7 @@ def test_ingest_rerun_and_halves(spark, odd, tmp_path):
     events.ingest_forwarded_events(spark, src.filter(src._row < n // 2), halves)
     events.ingest_forwarded_events(spark, src.filter(src._row >= n // 2), halves)
     assert rows_of_df(events.read_event_store(spark, halves)) == once
+
+
+def test_describe_events_sql(spark, sf):
+    assert_matches_sql(events.describe_events_job(spark, sf), events.DESCRIBE_EVENTS_SQL, sf)

@@ -51,3 +51,11 @@ def test_account_timeline_reasons(spark):
     got = [(r.code, r.reason) for r in security.account_timeline(log).collect()]
     assert [c for c, _ in got] == [None, "0xc000006a", "0x18", "0x0"]
     assert got[0][1] == "unknown" and got[3][1] == "success"
+
+
+def test_failed_logon_reasons_sql(spark, sf):
+    assert_matches_sql(security.failed_logon_reasons_job(spark, sf), security.FAILED_LOGON_REASONS_SQL, sf)
+
+
+def test_account_timeline_sql(spark, sf):
+    assert_matches_sql(security.account_timeline_job(spark, sf), security.ACCOUNT_TIMELINE_SQL, sf)

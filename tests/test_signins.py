@@ -64,3 +64,7 @@ def test_legacy_details_activesync_is_legacy(spark):
     assert got == {"A": ("Success", "60 seconds ago")}
     assert [r.identity for r in signins.legacy_auth_users(
         df.selectExpr("*", "'id' AS identity")).collect()] == []
+
+
+def test_legacy_auth_details_sql(spark, sf):
+    assert_matches_sql(signins.legacy_auth_details_job(spark, sf), signins.LEGACY_AUTH_DETAILS_SQL, sf)
