@@ -160,14 +160,43 @@ def mask_test_copy(clients: DataFrame, servers: DataFrame, users: DataFrame, ext
     """Mark a copied ERP database as a test copy: client names get a ``TEST <extract date>``
     prefix, host names of active server rows are swapped by ``host_map``, and ``@`` in user
     e-mail becomes ``!`` so no mail can be sent. This stops mail; it does not anonymise."""
-    prefix = F.lit(f"TEST {extracted:%Y-%m-%d} ")
-    new_clients = clients.withColumn("client_name", F.concat(prefix, F.col("client_name")))
+    new_clients = clients.withColumn("client_name", _test_client_name(extracted))
+    new_servers = servers.withColumn("host", _test_host(host_map))
+    new_users = users.withColumn("email", _unmailable_email())
+    return new_clients, new_servers, new_users
+
+
+def _test_client_name(extracted: dt.datetime) -> F.Column:
+    return F.concat(F.lit(f"TEST {extracted:%Y-%m-%d} "), F.col("client_name"))
+
+
+def _test_host(host_map: dict[str, str]) -> F.Column:
+    # host_map is a handful of configured names, so it is inlined as a map literal
     mapping = F.create_map(*[x for k, v in host_map.items() for x in (F.lit(k.lower()), F.lit(v))])
     swapped = F.coalesce(F.try_element_at(mapping, F.lower("host")), F.col("host"))
-    new_servers = servers.withColumn("host", F.when(F.lower(F.trim("status")) == "active", swapped)
-                                     .otherwise(F.col("host")))
-    new_users = users.withColumn("email", F.replace(F.col("email"), F.lit("@"), F.lit("!")))
-    return new_clients, new_servers, new_users
+    return F.when(F.lower(F.trim("status")) == "active", swapped).otherwise(F.col("host"))
+
+
+def _unmailable_email() -> F.Column:
+    return F.replace(F.col("email"), F.lit("@"), F.lit("!"))
+
+
+def masking_changes(clients: DataFrame, servers: DataFrame, users: DataFrame, extracted: dt.datetime,
+                      host_map: dict[str, str]) -> DataFrame:
+    """What :func:`mask_test_copy` changes, one row per changed value:
+    (table, key, column, old_value, new_value). Rows it leaves as they were are not listed.
+
+    Each table is projected once with its old and masked value side by side, so the
+    listing needs no join back to the masked copy and no shuffle.
+    """
+    def listed(df: DataFrame, table: str, key: str, column: str, new: F.Column) -> DataFrame:
+        return df.select(F.lit(table).alias("table"), F.col(key).cast("string").alias("key"),
+                         F.lit(column).alias("column"), F.col(column).alias("old_value"), new.alias("new_value"))
+
+    out = listed(clients, "clients", "client", "client_name", _test_client_name(extracted)).unionByName(
+        listed(servers, "servers", "host", "host", _test_host(host_map))).unionByName(
+        listed(users, "users", "user_id", "email", _unmailable_email()))
+    return out.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
 ILLEGAL_FILE_CHARS = r'[\\/:*?"<>|\r\n\t]'

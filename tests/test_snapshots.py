@@ -166,6 +166,20 @@ def test_mime_fix_and_mask(spark):
     assert u.collect()[0].email == "a!b.example"
 
 
+def test_masking_changes_lists_only_changed_values(spark):
+    clients = spark.createDataFrame([("10", "Main"), ("20", None)], "client string, client_name string")
+    srv = spark.createDataFrame([("PROD01", " Active "), ("prod01", "old"), ("other", "active")],
+                                "host string, status string")
+    users = spark.createDataFrame([("u1", "a@b.example"), ("u2", None), ("u3", "no-at-sign"), ("u4", "x@y@z")],
+                                  "user_id string, email string")
+    got = {tuple(r) for r in servers.masking_changes(clients, srv, users, dt.datetime(2026, 3, 1),
+                                                       {"prod01": "test01"}).collect()}
+    assert got == {("clients", "10", "client_name", "Main", "TEST 2026-03-01 Main"),
+                   ("servers", "PROD01", "host", "PROD01", "test01"),
+                   ("users", "u1", "email", "a@b.example", "a!b.example"),
+                   ("users", "u4", "email", "x@y@z", "x!y!z")}
+
+
 def test_attachments(spark):
     # made-up attachment content for the test
     enc = base64.b64encode(b"hello").decode()
