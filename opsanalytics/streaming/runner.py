@@ -22,6 +22,25 @@ from opsanalytics.tables import table_path
 
 MARKER_TIME = dt.datetime(2999, 1, 1)
 
+# State of windowed counts, dedup and keyed counters grows with the number of keys. RocksDB
+# keeps it off the executor heap, and changelog checkpointing uploads only each batch's
+# changes instead of a full snapshot per batch. A checkpoint keeps the provider it started with.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def prepare_streams(spark: SparkSession) -> SparkSession:
+    """Session settings for stream jobs; a setting the cluster configuration names wins."""
+    prepare(spark)
+    cluster = spark.sparkContext.getConf()
+    for key, value in STREAM_SETTINGS.items():
+        if not cluster.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,7 +52,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a file stream: a ``name.parquet`` folder of files, or the single
     ``name.parquet`` file inside ``folder``."""
-    prepare(spark)
+    prepare_streams(spark)
     path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
