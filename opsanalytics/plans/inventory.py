@@ -132,12 +132,17 @@ def mfa_user_details(signin_log: DataFrame, directory_users: DataFrame) -> DataF
 
 
 def mfa_summary(details: DataFrame) -> DataFrame:
-    """User counts and rounded percentages (half-even, 2 decimals) by default method and by MFA state."""
-    by_method = details.groupBy(F.coalesce("default_method", F.lit("(none)")).alias("value")).agg(
-        F.count(F.lit(1)).alias("users")).withColumn("dimension", F.lit("default_method"))
-    by_state = details.groupBy(F.col("mfa_state").alias("value")).agg(
-        F.count(F.lit(1)).alias("users")).withColumn("dimension", F.lit("mfa_state"))
-    both = by_method.unionByName(by_state)
+    """User counts and rounded percentages (half-even, 2 decimals) by default method and by MFA state.
+
+    Each user row yields one (dimension, value) pair per dimension, so the details are
+    computed and aggregated once for both dimensions."""
+    method = F.coalesce("default_method", F.lit("(none)"))
+    pairs = F.explode(F.array(
+        F.struct(F.lit("default_method").alias("dimension"), method.alias("value")),
+        F.struct(F.lit("mfa_state").alias("dimension"), F.col("mfa_state").alias("value"))))
+    both = details.select(pairs.alias("p")).groupBy(F.col("p.dimension").alias("dimension"),
+                                                     F.col("p.value").alias("value")).agg(
+        F.count(F.lit(1)).alias("users"))
     total = F.sum("users").over(Window.partitionBy("dimension"))
     return both.select("dimension", "value", "users", F.bround(F.col("users") * 100.0 / total, 2).alias("percent"))
 
