@@ -370,14 +370,15 @@ def stalled_queues(report_runs: DataFrame, as_of: dt.datetime, limits: dict[str,
     """
     limits = limits or {}
     now = ts_lit(as_of)
-    ok = report_runs.filter(_status_is(["T"]) & (F.col("outcome") == 0) & (F.col("date_ended") <= now))
-    queues = report_runs.select("server_queue").filter(F.col("server_queue").isNotNull()).distinct()
-    last = ok.groupBy("server_queue").agg(F.max("date_ended").alias("last_success"))
+    ok = _status_is(["T"]) & (F.col("outcome") == 0) & (F.col("date_ended") <= now)
+    # every queue with its last success (null when it never had one), in one aggregation
+    last = report_runs.filter(F.col("server_queue").isNotNull()).groupBy("server_queue").agg(
+        F.max(F.when(ok, F.col("date_ended"))).alias("last_success"))
     limit_col = F.lit(default_limit)
     for q, minutes in limits.items():
         limit_col = F.when(F.col("server_queue") == q, F.lit(minutes)).otherwise(limit_col)
     idle = whole_units_between("minute", F.col("last_success"), now)
-    queue_alerts = queues.join(last, "server_queue", "left").select(
+    queue_alerts = last.select(
         F.lit("queue").alias("kind"), F.col("server_queue").alias("name"), "server_queue",
         idle.alias("minutes"), limit_col.alias("limit_minutes")).filter(
         F.col("minutes").isNull() | (F.col("minutes") >= F.col("limit_minutes")))

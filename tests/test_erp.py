@@ -84,3 +84,26 @@ def test_stalled_queues_runs(spark, sf):
     out = erp.stalled_queues_job(spark, sf)
     assert set(out.columns) == {"kind", "name", "server_queue", "minutes", "limit_minutes"}
     out.collect()
+
+
+def test_stalled_queues_small_rows(spark):
+    from opsanalytics.schemas import REPORT_RUNS
+
+    as_of = dt.datetime(2026, 4, 1)
+
+    def run(no, queue, status, outcome, ended, ordered=dt.datetime(2026, 3, 1)):
+        return (no, "R1", "10", "u", None, None, queue, status, outcome, ordered, ordered, ordered, ended)
+
+    rows = [
+        run(1, "FAST", "T", 0, as_of - dt.timedelta(minutes=3)),      # recent success: no alert
+        run(2, "SLOW", " t", 0, as_of - dt.timedelta(minutes=45)),    # last success 45 minutes ago
+        run(3, "SLOW", "T", 0, as_of + dt.timedelta(minutes=5)),      # ends after the cut-off: ignored
+        run(4, "BROKEN", "T", 1, as_of - dt.timedelta(minutes=1)),    # only failed runs: never succeeded
+        run(5, None, "T", 0, as_of - dt.timedelta(days=9)),           # no queue: not a queue alert
+        run(6, "FAST", "W", None, None, as_of - dt.timedelta(minutes=30)),  # waiting 30 minutes
+    ]
+    out = erp.stalled_queues(spark.createDataFrame(rows, REPORT_RUNS), as_of, limits={"SLOW": 60})
+    got = {(r.kind, r.server_queue, r.minutes, r.limit_minutes) for r in out.collect()}
+    assert got == {("queue", "BROKEN", None, 10), ("waiting", "FAST", 30, 10)}
+    out = erp.stalled_queues(spark.createDataFrame(rows, REPORT_RUNS), as_of)
+    assert ("queue", "SLOW", 45, 10) in {(r.kind, r.server_queue, r.minutes, r.limit_minutes) for r in out.collect()}
