@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
@@ -21,6 +21,21 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
+def within_lookback(df: DataFrame, ts: str, as_of: dt.datetime, days: float,
+                    date_column: str | None = "event_date") -> DataFrame:
+    """Rows with ``as_of - days < ts <= as_of``.
+
+    On a table partitioned by the UTC date of ``ts`` (as the loaded event tables are), the
+    same window is also stated on ``date_column``: Spark cannot infer it from the time
+    predicate, and with it whole date partitions outside the window are never listed or read.
+    """
+    start = as_of - dt.timedelta(seconds=int(days * 86400))
+    cond = (F.col(ts) > ts_lit(start)) & (F.col(ts) <= ts_lit(as_of))
+    if date_column and date_column in df.columns:
+        cond = cond & F.col(date_column).between(F.lit(start.date()), F.lit(as_of.date()))
+    return df.filter(cond)
+
+
 def floor_to(c: str | Column, width_minutes: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_minutes`` holding the timestamp."""
     width = width_minutes * _MICROS["minute"]

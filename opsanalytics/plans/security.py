@@ -18,19 +18,13 @@ from opsanalytics.functions.codes import (
     normalized_code,
     sql_case,
 )
-from opsanalytics.functions.timecols import ts_lit
+from opsanalytics.functions.timecols import ts_lit, within_lookback
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.tables import read_table
 
 LOGON_OK, LOGON_FAILED, KERBEROS_PREAUTH_FAILED, NTLM_VALIDATION = 4624, 4625, 4771, 4776
 
 
-def _window(ts: str, as_of: dt.datetime, days: float) -> F.Column:
-    """``as_of - days < ts <= as_of``."""
-    end = ts_lit(as_of)
-    return (F.col(ts) > end - F.expr(f"INTERVAL {int(days * 86400)} SECONDS")) & (F.col(ts) <= end)
-
-
 def failed_user_logons(security_log: DataFrame) -> DataFrame:
     """Event 4625 rows of user accounts."""
     return security_log.filter((F.col("event_id") == LOGON_FAILED) & (F.col("account_type") == "User"))
@@ -42,7 +36,7 @@ def failed_logons_per_hour(security_log: DataFrame, as_of: dt.datetime, days: fl
     Partial counts are combined before the shuffle, so a single very busy account
     (a service account) costs no more than any other group.
     """
-    rows = failed_user_logons(security_log).filter(_window("ts", as_of, days))
+    rows = within_lookback(failed_user_logons(security_log), "ts", as_of, days)
     return (
         rows.groupBy(account_key("target_account").alias("account_key"), F.date_trunc("hour", "ts").alias("hour"))
         .agg(F.count(F.lit(1)).alias("failures"))

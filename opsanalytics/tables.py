@@ -34,14 +34,8 @@ def scan_time_range(spark: SparkSession, path: str, ts: str, as_of, lookback_day
     """
     import datetime as dt
 
-    from pyspark.sql import functions as F
+    from opsanalytics.functions.timecols import within_lookback
 
     prepare(spark)
     end = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
-    start = end - dt.timedelta(days=lookback_days)
-    df = spark.read.parquet(path)
-    cond = (F.col(ts) > F.lit(start.isoformat(sep=" ")).cast("timestamp")) & (
-        F.col(ts) <= F.lit(end.isoformat(sep=" ")).cast("timestamp"))
-    if date_column and date_column in df.columns:
-        cond = cond & F.col(date_column).between(F.lit(start.date()), F.lit(end.date()))
-    return df.filter(cond)
+    return within_lookback(spark.read.parquet(path), ts, end, lookback_days, date_column)

@@ -59,3 +59,17 @@ def test_time_range_scan_prunes_partitions(spark, sf, tmp_path):
         (F.col("ts") > F.lit("2026-03-29 00:00:00").cast("timestamp"))
         & (F.col("ts") <= F.lit("2026-04-01 00:00:00").cast("timestamp")))
     assert df.count() == rows.count() > 0
+
+
+def test_failed_logons_per_hour_on_loaded_table_reads_only_its_dates(spark, sf, tmp_path):
+    import datetime as dt
+
+    path = str(tmp_path / "t")
+    loaded = loads.security_log_load_job(spark, sf, path)
+    as_of = dt.datetime(2026, 4, 1)
+    report = security.failed_logons_per_hour(loaded, as_of)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan.split("PartitionFilters")[1]
+    raw = security.failed_logons_per_hour(read_table(spark, sf, "security_log"), as_of)
+    assert rows_of_df(report) == rows_of_df(raw)
+    assert report.count() > 0
