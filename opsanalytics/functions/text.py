@@ -56,6 +56,18 @@ def words(c: str | Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
+def has_word(c: str | Column, term: str) -> Column:
+    """True when ``term`` is one of the :func:`words` of the text, without splitting it:
+    the lower-cased term must occur with no letter or digit directly before or after it.
+    A term holding any other character can never be a word and never matches."""
+    t = term.lower()
+    if not t or not all(unicodedata.category(ch).startswith("L") or unicodedata.category(ch) == "Nd" for ch in t):
+        return F.lit(False)
+    x = F.lower(F.col(c) if isinstance(c, str) else c)
+    # the substring test is cheap and rejects most texts before the regular expression runs
+    return x.contains(t) & x.rlike(r"(?<![\p{L}\p{Nd}])" + re.escape(t) + r"(?![\p{L}\p{Nd}])")
+
+
 def key_value_lines(c: str | Column, sep: str = ":") -> Column:
     """``name : value`` lines of a text (status command output) as an array of
     (name, value) structs; lines without the separator are skipped."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.codes import decode
-from opsanalytics.functions.text import words
+from opsanalytics.functions.text import has_word
 from opsanalytics.functions.timecols import floor_to, ts_lit
 from opsanalytics.schemas import FORWARDED_LOG
 from opsanalytics.session import as_of as resolve_as_of
@@ -51,15 +51,10 @@ def describe_events(forwarded_log: DataFrame, catalog: list[tuple[int, str]] = E
 
 def search_event_messages(forwarded_log: DataFrame, terms: list[str] = ("service", "stopped")) -> DataFrame:
     """Events whose message holds every term as a whole word (any case)."""
-    wanted = F.array(*[F.lit(t.lower()) for t in terms])
-    lowered = F.lower("messages")
-    # A message can only hold a word if it holds the text at all: the cheap substring tests
-    # drop most rows before the regular-expression split of whole messages.
-    maybe = F.lit(True)
+    found = F.lit(True)
     for t in terms:
-        maybe = maybe & lowered.contains(t.lower())
-    found = F.size(F.array_except(wanted, words("messages"))) == 0
-    return forwarded_log.filter(F.col("messages").isNotNull() & maybe & found).select(
+        found = found & has_word("messages", t)
+    return forwarded_log.filter(F.col("messages").isNotNull() & found).select(
         "record_id", "machine_name", "log_name", "time_created", "id", "messages")
 
 

@@ -4,7 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from opsanalytics.functions import sql as sqlf
-from opsanalytics.functions.text import key_value_lines
+from opsanalytics.functions.text import has_word, key_value_lines, words
 from opsanalytics.functions.timecols import format_directory_time, parse_directory_time
 from opsanalytics.plans import security
 from opsanalytics.sources import files
@@ -60,3 +60,14 @@ def test_rotated_logs_and_listing(spark, tmp_path):
     assert errors.count() == 2
     listing = files.list_files(spark, str(tmp_path))
     assert {(r.name, r.extension) for r in listing.collect()} == {("ERRORLOG", ""), ("ERRORLOG.1", "1")}
+
+
+def test_has_word_agrees_with_word_split(spark):
+    texts = ["Service stopped.", "service2 stopped", "the SERVICE-stopped", "müservice stopped", "straße service",
+             "services stopped", "", None, "service", "x service\ny", "Ærlig service ærlig", "stopped_service"]
+    terms = ["service", "stopped", "straße", "ærlig", "re-try", "Service", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for term in terms:
+        got = df.select(has_word("text", term).alias("a"),
+                        F.coalesce(F.array_contains(words("text"), term.lower()), F.lit(False)).alias("b")).collect()
+        assert [bool(r.a) for r in got] == [bool(r.b) for r in got], term
