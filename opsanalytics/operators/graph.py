@@ -1,7 +1,8 @@
 """Reachability over membership edges by breadth-first frontier joins.
 
 Each round joins the current frontier to the edges, drops pairs already visited
-(an anti-join, so cycles end), and checkpoints the new frontier to cut lineage.
+(an anti-join, so cycles end), and checkpoints the new frontier to cut lineage. The
+edges are partitioned by parent once, so rounds shuffle the frontier only.
 The driver only checks whether the frontier is empty; the number of rounds is the
 nesting depth, not the data size. Only the frontier is checkpointed (reliably, to
 ``spark.checkpoint.dir``), so a lost executor never forces a replay of earlier rounds.
@@ -23,6 +24,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _edges_by_parent(edges: DataFrame) -> DataFrame:
+    """Distinct (parent, child) edges, hash-partitioned by parent and checkpointed once.
+
+    A checkpoint keeps its partitioning, so every round's join of the frontier on
+    ``node == parent`` shuffles only the frontier, never the edges again.
+    """
+    return _cut(edges.select("parent", "child").distinct().repartition("parent"))
+
+
 def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth: int = 100) -> DataFrame:
     """Containers reachable from each root, the root included at depth 0: (root, node, depth).
 
@@ -31,7 +41,7 @@ def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth
     """
     spark = container_edges.sparkSession
     work_dir(spark, "graph")
-    edges = _cut(container_edges.select("parent", "child").distinct())
+    edges = _edges_by_parent(container_edges)
     frontier = _cut(roots.select("root", F.col("root").alias("node")).distinct())
     visited = frontier
     levels = [frontier.withColumn("depth", F.lit(0))]
@@ -80,7 +90,7 @@ def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
     """
     spark = edges.sparkSession
     work_dir(spark, "graph")
-    edges = _cut(edges.select("parent", "child").distinct())
+    edges = _edges_by_parent(edges)
     frontier = _cut(edges.select(F.col("parent").alias("start"), F.col("child").alias("node")))
     visited = frontier
     found = []
