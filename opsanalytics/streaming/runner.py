@@ -2,10 +2,10 @@
 
 A stream of a finite input never sees time move past its last event, so the last
 windows stay open. ``EndOfInput`` solves this the way a heartbeat does in a live
-feed: after the input is drained, one marker row far in the future is appended to a
+feed: with the last of the input, one marker row far in the future arrives on a
 second, job-owned source. Under the ``max`` watermark policy that advances the
-watermark past every real window, the next micro-batch emits them, and the
-marker's own window never closes, so it is never emitted.
+watermark past every real window, the no-data micro-batch that follows emits them,
+and the marker's own window never closes, so it is never emitted.
 """
 
 from __future__ import annotations
@@ -96,8 +96,14 @@ def run_available_now(writer_factory) -> None:
 def drain_and_close(writer_factory, end: EndOfInput, close: bool = True) -> None:
     """Drain the input; when ``close`` (the input is complete) also close all windows with
     the end-of-input marker. Incremental runs over a landing folder pass ``close=False``:
-    their open windows stay in the checkpoint until later data or the final run closes them."""
-    run_available_now(writer_factory)
+    their open windows stay in the checkpoint until later data or the final run closes them.
+
+    The marker is written before the run, so the closing run must read its input in one
+    micro-batch: a stream read with a rate limit (``maxFilesPerTrigger``) could see the marker
+    before the rest of its input and drop that input as late. The windowed stream jobs read
+    without a rate limit."""
     if close:
+        # The marker lands in the same run as the remaining input: that batch moves the
+        # watermark past every real window, and the no-data batch after it emits them.
         end.close()
-        run_available_now(writer_factory)
+    run_available_now(writer_factory)
