@@ -4,8 +4,9 @@ Each round joins the current frontier to the edges, drops pairs already visited
 (an anti-join, so cycles end), and checkpoints the new frontier to cut lineage. The
 edges are partitioned by parent once, so rounds shuffle the frontier only.
 The driver only reads the size of the new frontier, counted by the checkpoint job
-itself; the number of rounds is the nesting depth, not the data size. Only the frontier is checkpointed (reliably, to
-``spark.checkpoint.dir``), so a lost executor never forces a replay of earlier rounds.
+itself; the number of rounds is the nesting depth, not the data size. Only the
+frontier is checkpointed (reliably, to ``spark.checkpoint.dir``), so a lost executor
+never forces a replay of earlier rounds.
 """
 
 from __future__ import annotations
@@ -60,8 +61,8 @@ def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth
         if depth > max_depth:
             raise DepthExceeded(f"membership nested deeper than {max_depth} levels")
         step = frontier.join(edges, frontier["node"] == edges["parent"]).select("root", F.col("child").alias("node"))
-        nxt, found = _cut_counted(step.distinct().join(visited, ["root", "node"], "left_anti"))
-        if found == 0:
+        nxt, added = _cut_counted(step.distinct().join(visited, ["root", "node"], "left_anti"))
+        if added == 0:
             break
         levels.append(nxt.withColumn("depth", F.lit(depth)))
         # visited is a union of checkpointed frontiers, so its lineage stays one level deep
@@ -114,8 +115,8 @@ def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
             raise DepthExceeded(f"paths longer than {max_depth} edges")
         step = open_front.join(edges, open_front["node"] == edges["parent"]).select(
             "start", F.col("child").alias("node"))
-        nxt, found = _cut_counted(step.distinct().join(visited, ["start", "node"], "left_anti"))
-        if found == 0:
+        nxt, added = _cut_counted(step.distinct().join(visited, ["start", "node"], "left_anti"))
+        if added == 0:
             break
         visited = visited.unionByName(nxt)
         frontier = nxt
