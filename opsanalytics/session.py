@@ -73,11 +73,14 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 def state_root(spark: SparkSession) -> str:
     """Root folder for job state: ``spark.checkpoint.dir`` of the cluster (a shared file
-    system). Only when it is unset (local runs and tests) a temporary folder is taken,
-    once per application."""
+    system). Only when it is unset in local mode (local runs and tests) a temporary folder
+    is taken, once per application; on a cluster an unset folder is an error."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
+        if not sc.master.startswith("local"):
+            # Executors on other machines cannot read a folder on this one.
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a file system all executors share")
         root = tempfile.mkdtemp(prefix="opsanalytics-")
         _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
