@@ -43,6 +43,23 @@ def _edges_by_parent(edges: DataFrame) -> DataFrame:
     return _cut(edges.select("parent", "child").distinct().repartition("parent"))
 
 
+def _drop_acyclic_ends(edges: DataFrame, passes: int = 2) -> DataFrame:
+    """``edges`` less those touching a node without an incoming or without an outgoing edge.
+
+    Such a node lies on no cycle, and neither does an edge touching it, so dropping them
+    changes no cycle. Each pass peels one more layer off the ends of open paths; in a
+    membership tree one pass already drops every leaf group, most groups of a directory.
+    The passes are plain semi-joins, planned into the one job that checkpoints the edges.
+    """
+    for _ in range(passes):
+        has_out = edges.select(F.col("parent").alias("n")).distinct()
+        has_in = edges.select(F.col("child").alias("n")).distinct()
+        inner = has_out.join(has_in, "n", "left_semi")
+        edges = edges.join(inner.withColumnRenamed("n", "parent"), "parent", "left_semi").join(
+            inner.withColumnRenamed("n", "child"), "child", "left_semi")
+    return edges
+
+
 def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth: int = 100) -> DataFrame:
     """Containers reachable from each root, the root included at depth 0: (root, node, depth).
 
@@ -96,11 +113,12 @@ def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, cont
 def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
     """Nodes that reach themselves through one or more edges, with the shortest cycle length.
 
-    ``edges``: (parent, child). A start node stops being expanded once its cycle is found.
+    ``edges``: (parent, child). Edges that can lie on no cycle are dropped first; a start
+    node stops being expanded once its cycle is found.
     """
     spark = edges.sparkSession
     work_dir(spark, "graph")
-    edges = _edges_by_parent(edges)
+    edges = _edges_by_parent(_drop_acyclic_ends(edges.select("parent", "child")))
     frontier = _cut(edges.select(F.col("parent").alias("start"), F.col("child").alias("node")))
     visited = frontier
     found = []

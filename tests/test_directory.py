@@ -65,6 +65,18 @@ def test_cycles_against_brute_force(spark, sf):
     assert got == expected
 
 
+def test_cycles_with_tails_and_self_loops(spark):
+    # Leaf groups, tails into and out of cycles, a chord and a self-loop: ends with no
+    # parent or no child group are dropped before the search and must change nothing.
+    pairs = [("t1", "t2"), ("t2", "x"), ("x", "y"), ("y", "z"), ("z", "x"), ("y", "x"), ("z", "out1"),
+             ("out1", "out2"), ("s", "s"), ("s", "leaf"), ("c0", "c1"), ("c1", "c2"), ("c2", "c3"),
+             ("c3", "d1"), ("d1", "d2"), ("d2", "d3"), ("d3", "d4"), ("d4", "d1"), ("d4", "leaf")]
+    links = spark.createDataFrame([(a.upper(), f" {b} ", "Group") for a, b in pairs] + [("x", "u1", "user")],
+                                  "group_id string, member_id string, member_type string")
+    expected = {("x", 2), ("y", 2), ("z", 3), ("s", 1), ("d1", 4), ("d2", 4), ("d3", 4), ("d4", 4)}
+    assert {tuple(r) for r in directory.nested_group_cycles(links).collect()} == expected
+
+
 def test_cycle_and_diamond_small(spark):
     links = spark.createDataFrame(
         [("A", "B", "group"), ("B", "A", "group"), ("B", "u1", "user"), ("A", "C", "group"), ("C", "u1", "user"),
