@@ -60,16 +60,17 @@ def _drop_acyclic_ends(edges: DataFrame, passes: int = 2) -> DataFrame:
     return edges
 
 
-def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth: int = 100) -> DataFrame:
-    """Containers reachable from each root, the root included at depth 0: (root, node, depth).
+# Reached (root, container, depth) rows up to which the set is broadcast to the member join:
+# a few MB, counted exactly by the walk's own checkpoint jobs.
+REACH_BROADCAST_ROWS = 100_000
 
-    ``container_edges``: (parent, child) between containers only. Breadth-first, so the
-    depth recorded when a node is first reached is its shortest distance.
-    """
+
+def _walk(container_edges: DataFrame, roots: DataFrame, max_depth: int) -> tuple[DataFrame, int]:
+    """(root, node, depth) for every container reachable from a root, and the row count."""
     spark = container_edges.sparkSession
     work_dir(spark, "graph")
     edges = _edges_by_parent(container_edges)
-    frontier = _cut(roots.select("root", F.col("root").alias("node")).distinct())
+    frontier, total = _cut_counted(roots.select("root", F.col("root").alias("node")).distinct())
     visited = frontier
     levels = [frontier.withColumn("depth", F.lit(0))]
     depth = 0
@@ -81,6 +82,7 @@ def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth
         nxt, added = _cut_counted(step.distinct().join(visited, ["root", "node"], "left_anti"))
         if added == 0:
             break
+        total += added
         levels.append(nxt.withColumn("depth", F.lit(depth)))
         # visited is a union of checkpointed frontiers, so its lineage stays one level deep
         visited = visited.unionByName(nxt)
@@ -88,7 +90,16 @@ def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth
     out = levels[0]
     for df in levels[1:]:
         out = out.unionByName(df)
-    return out
+    return out, total
+
+
+def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth: int = 100) -> DataFrame:
+    """Containers reachable from each root, the root included at depth 0: (root, node, depth).
+
+    ``container_edges``: (parent, child) between containers only. Breadth-first, so the
+    depth recorded when a node is first reached is its shortest distance.
+    """
+    return _walk(container_edges, roots, max_depth)[0]
 
 
 def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, container_type: str = "group",
@@ -100,12 +111,18 @@ def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, cont
     Only ``container_type`` children are expanded; other types are never expanded.
 
     The iteration walks the container-to-container edges only; the (much larger)
-    member edges are joined once at the end.
+    member edges are joined once at the end. When the reached set is within
+    ``REACH_BROADCAST_ROWS`` (its exact size is known from the walk) it is broadcast, so
+    the member edges are joined where they lie: a group holding a large share of all
+    members is then no hot shuffle key. Repeated edges need no de-duplication first; the
+    per-member minimum removes them after a map-side partial aggregation.
     """
     containers = edges.filter(F.col("child_type") == container_type)
-    reach = reachable_containers(containers, roots, max_depth)
+    reach, reached = _walk(containers, roots, max_depth)
+    if reached <= REACH_BROADCAST_ROWS:
+        reach = F.broadcast(reach)
     members = edges.filter(F.col("child_type") == member_type).select(
-        F.col("parent").alias("node"), F.col("child").alias("member_id")).distinct()
+        F.col("parent").alias("node"), F.col("child").alias("member_id"))
     return reach.join(members, "node").groupBy("root", "member_id").agg(
         (F.min("depth") + 1).cast("int").alias("depth"))
 

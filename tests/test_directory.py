@@ -3,6 +3,7 @@ from collections import defaultdict, deque
 
 from pyspark.sql import functions as F
 
+from opsanalytics.operators import graph
 from opsanalytics.plans import directory
 from opsanalytics.tables import read_table
 from tests.oracle import assert_matches_sql, duck
@@ -179,3 +180,14 @@ def test_access_removal_plan_sql(spark, sf):
 
 def test_hr_expiry_plan_sql(spark, sf):
     assert_matches_sql(directory.hr_expiry_plan_job(spark, sf), directory.HR_EXPIRY_PLAN_SQL, sf)
+
+
+def test_members_same_without_broadcast(spark, monkeypatch):
+    links = spark.createDataFrame(
+        [("A", "B", "group"), ("B", "C", "group"), ("C", "A", "group"), ("B", "u1", "user"), ("C", "u2", "user"),
+         ("C", "u2", "user"), ("A", "u3", "user"), ("D", "u4", "user")],
+        "group_id string, member_id string, member_type string")
+    broadcast = {tuple(r) for r in directory.transitive_members(links, ["A", "D"]).collect()}
+    monkeypatch.setattr(graph, "REACH_BROADCAST_ROWS", 0)
+    shuffled = {tuple(r) for r in directory.transitive_members(links, ["A", "D"]).collect()}
+    assert broadcast == shuffled == {("a", "u3", 1), ("a", "u1", 2), ("a", "u2", 3), ("d", "u4", 1)}
