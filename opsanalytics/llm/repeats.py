@@ -140,12 +140,25 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _all_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regions of each text. One that repeats another of the same slice is known to be repeated: it
+    gets an anchor of its own, so that a common passage sends one row a slice to its anchor's task."""
     for batch in batches:
         for part in slices(batch, "text"):
             text, start, size, anchor, content = regions(*_bytes_of(part.column("text")))
+            ids = part.column("id").to_numpy()[text]
+            order = np.lexsort((start, ids, content, anchor))
+            a, c, at = anchor[order], content[order], (ids[order], start[order])
+            same = (a[1:] == a[:-1]) & (c[1:] == c[:-1])
+            # A repeated row has the same id and start; it is the same region, not a later one.
+            first = np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(a)), 0)) if len(a) else order
+            known = np.zeros(len(a), bool)
+            known[order] = (at[0] != at[0][first]) | (at[1] != at[1][first])
+            own = _mixed(ids.astype(np.uint64) * np.uint64(FACTOR) + start.astype(np.uint64))
+            anchor, content = np.where(known, own, anchor), np.where(known, own, content)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], ["id", "start", "size", "anchor", "content"])
+                [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
+                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(known)],
+                ["id", "start", "size", "anchor", "content", "known"])
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +228,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     rows = _text_rows(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
     texts = rows.filter("id is not null")
-    found = texts.mapInArrow(_all_regions, "id long, start int, size int, anchor long, content long")
+    found = texts.mapInArrow(_all_regions, "id long, start int, size int, anchor long, content long, known boolean")
     # Both windows lie in one partitioning by anchor.
     shared, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     placed = found.repartition("anchor").withColumn("earliest", F.min(F.struct("id", "start")).over(equal)).withColumn(
         "contested", F.min("content").over(shared) < F.max("content").over(shared))
-    first = F.struct("id", "start") == F.col("earliest")
+    first = (F.struct("id", "start") == F.col("earliest")) & ~F.col("known")
     marks = cut(placed.filter(~first | F.col("contested")).groupBy("id").agg(
         F.collect_list(F.when(~first, F.struct("start", "size"))).alias("whole"),
         F.collect_list(F.when(first, F.struct("anchor", "start", "size"))).alias("edges")))
