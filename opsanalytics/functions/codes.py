@@ -12,105 +12,91 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Windows logon failure sub-status codes (event 4625), in listing order.
-LOGON_FAILURE_REASONS = [
-    ("0xc000005e", "No logon server was available to service the request"),
-    ("0xc0000062", "Account name is badly formed"),
-    ("0xc0000064", "Bad user name: the account does not exist"),
-    ("0xc000006a", "Bad password for an existing account"),
-    ("0xc000006d", "Bad user name or authentication information"),
-    ("0xc000006f", "Logon outside the permitted hours"),
-    ("0xc000006f", "Logon refused by an account restriction"),
-    ("0xc0000070", "Logon from a workstation that is not permitted"),
-    ("0xc0000071", "Password has expired"),
-    ("0xc0000072", "Account is disabled"),
-    ("0xc0000133", "Clock of the computer differs too much from the domain controller"),
-    ("0xc000015b", "Logon type not granted to the user on this computer"),
-    ("0xc0000193", "Account has expired"),
-    ("0xc0000224", "Password must be changed at next logon"),
-    ("0xc0000234", "Account is locked out"),
-]
-
-# Kerberos error codes (event 4771 status), as named by the Kerberos protocol, in code order.
-KERBEROS_FAILURE_REASONS = [
-    ("0x1", "Client entry in the database has expired"),
-    ("0x2", "Server entry in the database has expired"),
-    ("0x3", "Requested protocol version not supported"),
-    ("0x4", "Client key encrypted in an old master key"),
-    ("0x5", "Server key encrypted in an old master key"),
-    ("0x6", "Client not found in the Kerberos database (bad user name or not yet replicated)"),
-    ("0x7", "Server not found in the Kerberos database"),
-    ("0x8", "Multiple principal entries in the database"),
-    ("0x9", "Client or server has a null key; reset the account password"),
-    ("0xa", "Ticket not eligible for postdating"),
-    ("0xb", "Requested start time is later than the end time"),
-    ("0xc", "Request rejected by KDC policy"),
-    ("0xd", "KDC cannot accommodate the requested option"),
-    ("0xe", "KDC does not support the encryption type"),
-    ("0xf", "KDC does not support the checksum type"),
-    ("0x10", "KDC does not support the pre-authentication data type"),
-    ("0x11", "KDC does not support the transited type"),
-    ("0x12", "Client credentials revoked (disabled, expired, locked out or outside logon hours)"),
-    ("0x13", "Server credentials revoked"),
-    ("0x14", "Ticket-granting ticket revoked"),
-    ("0x15", "Client not yet valid; try again later"),
-    ("0x16", "Server not yet valid; try again later"),
-    ("0x17", "Password has expired"),
-    ("0x18", "Pre-authentication information invalid (usually a bad password)"),
-    ("0x19", "Additional pre-authentication required"),
-    ("0x1f", "Integrity check on a decrypted field failed"),
-    ("0x20", "Ticket expired"),
-    ("0x21", "Ticket not yet valid"),
-    ("0x22", "Request is a replay"),
-    ("0x23", "Ticket is not for this server"),
-    ("0x24", "Ticket and authenticator do not match"),
-    ("0x25", "Clock skew too great"),
-    ("0x26", "Incorrect network address"),
-    ("0x27", "Protocol version mismatch"),
-    ("0x28", "Invalid message type"),
-    ("0x29", "Message stream modified"),
-    ("0x2a", "Message out of order"),
-    ("0x2c", "Specified key version not available"),
-    ("0x2d", "Service key not available"),
-    ("0x2e", "Mutual authentication failed"),
-    ("0x30", "Alternative authentication method required"),
-    ("0x31", "Incorrect sequence number in message"),
-    ("0x32", "Inappropriate checksum type in message"),
-    ("0x3c", "Generic error"),
-    ("0x3d", "Field too long for this implementation"),
-]
-
-# NTLM credential validation status codes (event 4776), in listing order.
-NTLM_FAILURE_REASONS = [
-    ("0xc0000000", "No error"),
-    ("0x0", "No error"),
-    ("0xc0000064", "User name does not exist"),
-    ("0xc000006a", "User name is correct but the password is wrong"),
-    ("0xc000006d", "Generic logon failure: bad user name or password, or authentication level mismatch"),
-    ("0xc000006f", "Logon outside the permitted hours"),
-    ("0xc0000070", "Logon from a workstation that is not permitted"),
-    ("0xc0000071", "Password has expired"),
-    ("0xc0000072", "Account disabled by an administrator"),
-    ("0xc0000193", "Account has expired"),
-    ("0xc0000234", "Account is locked out"),
-    ("0xc0000071", "Expired password"),
-    ("0xc0000224", "Password must be changed at next logon"),
-    ("0xc0000225", "Known Windows defect, not a risk"),
-    ("0xc0000371", "Local account store holds no secret for the account"),
-]
-
-# Failure reasons for an account timeline: Kerberos codes, then NTSTATUS logon failure codes.
-ACCOUNT_EVENT_REASONS = KERBEROS_FAILURE_REASONS + [
-    ("0xc000006d", "Generic logon failure"),
-    ("0xc000006a", "Misspelled or bad password"),
-    ("0xc0000064", "User name does not exist"),
-    ("0xc0000071", "Password has expired"),
-    ("0xc0000072", "Account disabled by an administrator"),
-    ("0xc0000193", "Account has expired"),
-    ("0xc0000224", "Password must be changed at next logon"),
-    ("0xc0000234", "Account is locked out"),
-    ("0xc0000371", "Local account store holds no secret for the account"),
-]
+# Windows status codes of failed logons, by the names of the NTSTATUS definitions.
+NTSTATUS = {
+    "0x0": "STATUS_SUCCESS",
+    "0xc0000000": "STATUS_SUCCESS",
+    "0xc000005e": "STATUS_NO_LOGON_SERVERS",
+    "0xc0000062": "STATUS_INVALID_ACCOUNT_NAME",
+    "0xc0000064": "STATUS_NO_SUCH_USER",
+    "0xc000006a": "STATUS_WRONG_PASSWORD",
+    "0xc000006d": "STATUS_LOGON_FAILURE",
+    "0xc000006f": "STATUS_INVALID_LOGON_HOURS",
+    "0xc0000070": "STATUS_INVALID_WORKSTATION",
+    "0xc0000071": "STATUS_PASSWORD_EXPIRED",
+    "0xc0000072": "STATUS_ACCOUNT_DISABLED",
+    "0xc0000133": "STATUS_TIME_DIFFERENCE_AT_DC",
+    "0xc000015b": "STATUS_LOGON_TYPE_NOT_GRANTED",
+    "0xc0000193": "STATUS_ACCOUNT_EXPIRED",
+    "0xc0000224": "STATUS_PASSWORD_MUST_CHANGE",
+    "0xc0000225": "STATUS_NOT_FOUND",
+    "0xc0000234": "STATUS_ACCOUNT_LOCKED_OUT",
+    "0xc0000371": "STATUS_NO_SECRETS",
+}
+
+# Kerberos error codes, by the names of RFC 4120, section 7.5.9.
+KERBEROS_ERRORS = {
+    "0x1": "KDC_ERR_NAME_EXP",
+    "0x2": "KDC_ERR_SERVICE_EXP",
+    "0x3": "KDC_ERR_BAD_PVNO",
+    "0x4": "KDC_ERR_C_OLD_MAST_KVNO",
+    "0x5": "KDC_ERR_S_OLD_MAST_KVNO",
+    "0x6": "KDC_ERR_C_PRINCIPAL_UNKNOWN",
+    "0x7": "KDC_ERR_S_PRINCIPAL_UNKNOWN",
+    "0x8": "KDC_ERR_PRINCIPAL_NOT_UNIQUE",
+    "0x9": "KDC_ERR_NULL_KEY",
+    "0xa": "KDC_ERR_CANNOT_POSTDATE",
+    "0xb": "KDC_ERR_NEVER_VALID",
+    "0xc": "KDC_ERR_POLICY",
+    "0xd": "KDC_ERR_BADOPTION",
+    "0xe": "KDC_ERR_ETYPE_NOSUPP",
+    "0xf": "KDC_ERR_SUMTYPE_NOSUPP",
+    "0x10": "KDC_ERR_PADATA_TYPE_NOSUPP",
+    "0x11": "KDC_ERR_TRTYPE_NOSUPP",
+    "0x12": "KDC_ERR_CLIENT_REVOKED",
+    "0x13": "KDC_ERR_SERVICE_REVOKED",
+    "0x14": "KDC_ERR_TGT_REVOKED",
+    "0x15": "KDC_ERR_CLIENT_NOTYET",
+    "0x16": "KDC_ERR_SERVICE_NOTYET",
+    "0x17": "KDC_ERR_KEY_EXPIRED",
+    "0x18": "KDC_ERR_PREAUTH_FAILED",
+    "0x19": "KDC_ERR_PREAUTH_REQUIRED",
+    "0x1f": "KRB_AP_ERR_BAD_INTEGRITY",
+    "0x20": "KRB_AP_ERR_TKT_EXPIRED",
+    "0x21": "KRB_AP_ERR_TKT_NYV",
+    "0x22": "KRB_AP_ERR_REPEAT",
+    "0x23": "KRB_AP_ERR_NOT_US",
+    "0x24": "KRB_AP_ERR_BADMATCH",
+    "0x25": "KRB_AP_ERR_SKEW",
+    "0x26": "KRB_AP_ERR_BADADDR",
+    "0x27": "KRB_AP_ERR_BADVERSION",
+    "0x28": "KRB_AP_ERR_MSG_TYPE",
+    "0x29": "KRB_AP_ERR_MODIFIED",
+    "0x2a": "KRB_AP_ERR_BADORDER",
+    "0x2c": "KRB_AP_ERR_BADKEYVER",
+    "0x2d": "KRB_AP_ERR_NOKEY",
+    "0x2e": "KRB_AP_ERR_MUT_FAIL",
+    "0x30": "KRB_AP_ERR_METHOD",
+    "0x31": "KRB_AP_ERR_BADSEQ",
+    "0x32": "KRB_AP_ERR_INAPP_CKSUM",
+    "0x3c": "KRB_ERR_GENERIC",
+    "0x3d": "KRB_ERR_FIELD_TOOLONG",
+}
+
+
+def _of_event(*endings: str) -> list[tuple[str, str]]:
+    """The NTSTATUS codes that an event reports, given by their last three digits."""
+    return [(code, NTSTATUS[code]) for code in (f"0xc0000{e}" for e in endings)]
+
+
+# Sub-status of event 4625, status of events 4771 and 4776, and what an account's timeline may show.
+LOGON_FAILURE_REASONS = _of_event(
+    "05e", "062", "064", "06a", "06d", "06f", "070", "071", "072", "133", "15b", "193", "224", "234")
+KERBEROS_FAILURE_REASONS = list(KERBEROS_ERRORS.items())
+NTLM_FAILURE_REASONS = [(code, NTSTATUS[code]) for code in ("0x0", "0xc0000000")] + _of_event(
+    "064", "06a", "06d", "06f", "070", "071", "072", "193", "224", "225", "234", "371")
+ACCOUNT_EVENT_REASONS = KERBEROS_FAILURE_REASONS + _of_event(
+    "06a", "06d", "064", "071", "072", "193", "224", "234", "371")
 
 # Cloud sign-in error codes that interrupt rather than fail a sign-in (MFA prompts, consent, device checks).
 SIGNIN_INTERRUPT_CODES = [

@@ -22,8 +22,10 @@ def unwrap_json_text(c: str | Column) -> Column:
 
 
 def is_json_array(text: Column) -> Column:
-    """True when ``text`` is a well-formed JSON array."""
-    return F.coalesce(text.startswith("[") & F.from_json(text, "array<string>").isNotNull(), F.lit(False))
+    """True when ``text`` is a well-formed JSON array and nothing else: inside an object, text
+    that follows the array makes the whole record corrupt."""
+    record = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v array<string>, _corrupt_record string")
+    return F.coalesce(text.startswith("[") & record["v"].isNotNull() & record["_corrupt_record"].isNull(), F.lit(False))
 
 
 def json_array(c: str | Column, schema: str) -> Column:

@@ -15,13 +15,13 @@ FOLD_PAIRS = [("æ", "ae"), ("Æ", "AE"), ("ß", "ss"), ("þ", "th"), ("Þ", "TH
 
 
 def _fold_table() -> tuple[str, str]:
-    """One-for-one folds of the Latin-1 and Latin Extended-A letters (U+00C0 to U+017F).
+    """One-for-one folds of the accented Latin letters (U+00C0 to U+024F, U+1E00 to U+1EFF).
 
     A letter folds to the first character of its canonical decomposition when that
     is an ASCII letter (é is e plus an accent); stroked letters come from ``_STROKED``.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0180):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if ch in _STROKED:
@@ -40,7 +40,7 @@ def fold_diacritics(c: str | Column) -> Column:
     x = F.col(c) if isinstance(c, str) else c
     for src, dst in FOLD_PAIRS:
         x = F.replace(x, F.lit(src), F.lit(dst))
-    return F.translate(x, FOLD_FROM, FOLD_TO)
+    return F.regexp_replace(F.translate(x, FOLD_FROM, FOLD_TO), r"(?<=[A-Za-z])[\u0300-\u036F]+", "")
 
 
 def strip_non_alnum(c: str | Column) -> Column:

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from opsanalytics.session import work_dir
 
 
-class DepthExceeded(RuntimeError):
-    """Nesting deeper than the allowed number of rounds."""
-
-
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
@@ -65,7 +61,7 @@ def _drop_acyclic_ends(edges: DataFrame, passes: int = 2) -> DataFrame:
 REACH_BROADCAST_ROWS = 100_000
 
 
-def _walk(container_edges: DataFrame, roots: DataFrame, max_depth: int) -> tuple[DataFrame, int]:
+def _walk(container_edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
     """(root, node, depth) for every container reachable from a root, and the row count."""
     spark = container_edges.sparkSession
     work_dir(spark, "graph")
@@ -76,8 +72,6 @@ def _walk(container_edges: DataFrame, roots: DataFrame, max_depth: int) -> tuple
     depth = 0
     while True:
         depth += 1
-        if depth > max_depth:
-            raise DepthExceeded(f"membership nested deeper than {max_depth} levels")
         step = frontier.join(edges, frontier["node"] == edges["parent"]).select("root", F.col("child").alias("node"))
         nxt, added = _cut_counted(step.distinct().join(visited, ["root", "node"], "left_anti"))
         if added == 0:
@@ -93,17 +87,16 @@ def _walk(container_edges: DataFrame, roots: DataFrame, max_depth: int) -> tuple
     return out, total
 
 
-def reachable_containers(container_edges: DataFrame, roots: DataFrame, max_depth: int = 100) -> DataFrame:
+def reachable_containers(container_edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Containers reachable from each root, the root included at depth 0: (root, node, depth).
 
     ``container_edges``: (parent, child) between containers only. Breadth-first, so the
     depth recorded when a node is first reached is its shortest distance.
     """
-    return _walk(container_edges, roots, max_depth)[0]
+    return _walk(container_edges, roots)[0]
 
 
-def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, container_type: str = "group",
-                      max_depth: int = 100) -> DataFrame:
+def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, container_type: str = "group") -> DataFrame:
     """Members of ``member_type`` reachable from each root through nested containers.
 
     ``edges``: (parent, child, child_type), already normalised. ``roots``: (root).
@@ -118,7 +111,7 @@ def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, cont
     per-member minimum removes them after a map-side partial aggregation.
     """
     containers = edges.filter(F.col("child_type") == container_type)
-    reach, reached = _walk(containers, roots, max_depth)
+    reach, reached = _walk(containers, roots)
     if reached <= REACH_BROADCAST_ROWS:
         reach = F.broadcast(reach)
     members = edges.filter(F.col("child_type") == member_type).select(
@@ -127,7 +120,7 @@ def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, cont
         (F.min("depth") + 1).cast("int").alias("depth"))
 
 
-def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
+def shortest_cycles(edges: DataFrame) -> DataFrame:
     """Nodes that reach themselves through one or more edges, with the shortest cycle length.
 
     ``edges``: (parent, child). Edges that can lie on no cycle are dropped first; a start
@@ -146,8 +139,6 @@ def shortest_cycles(edges: DataFrame, max_depth: int = 100) -> DataFrame:
         found.append(closed)
         open_front = frontier.join(closed.select(F.col("group_id").alias("start")), "start", "left_anti")
         depth += 1
-        if depth > max_depth:
-            raise DepthExceeded(f"paths longer than {max_depth} edges")
         step = open_front.join(edges, open_front["node"] == edges["parent"]).select(
             "start", F.col("child").alias("node"))
         nxt, added = _cut_counted(step.distinct().join(visited, ["start", "node"], "left_anti"))

@@ -42,19 +42,18 @@ def normalized_edges(group_links: DataFrame) -> DataFrame:
         F.col("parent").isNotNull() & F.col("child").isNotNull())
 
 
-def transitive_members(group_links: DataFrame, roots: list[str] = DEFAULT_ROOTS, member_type: str = "user",
-                       max_depth: int = 100) -> DataFrame:
+def transitive_members(group_links: DataFrame, roots: list[str] = DEFAULT_ROOTS, member_type: str = "user") -> DataFrame:
     """Members of ``member_type`` under each root group at any nesting depth, cycle-safe,
     with the shortest path length."""
     spark = group_links.sparkSession
     root_df = spark.createDataFrame([(r.strip().lower(),) for r in roots], "root string")
-    return reachable_members(normalized_edges(group_links), root_df, member_type.lower(), "group", max_depth)
+    return reachable_members(normalized_edges(group_links), root_df, member_type.lower(), "group")
 
 
-def nested_group_cycles(group_links: DataFrame, max_depth: int = 100) -> DataFrame:
+def nested_group_cycles(group_links: DataFrame) -> DataFrame:
     """Groups that contain themselves through nested groups, with the shortest cycle length."""
     edges = normalized_edges(group_links).filter(F.col("child_type") == "group")
-    return shortest_cycles(edges, max_depth)
+    return shortest_cycles(edges)
 
 
 def group_member_attributes(group_links: DataFrame, directory_users: DataFrame,
@@ -226,8 +225,8 @@ def offboarding_plan(directory_users: DataFrame, as_of: dt.datetime, soft_days:
     resource = is_resource_account()
     expired = F.coalesce(F.col("expires") <= ts_lit(as_of), F.lit(False))
     disable = enabled & (expired | terminated)
-    day = as_of.date()
-    left_for = lambda days: F.coalesce(F.col("last_working_date") < F.lit(day - dt.timedelta(days=days)), F.lit(False))
+    left_for = lambda days: F.coalesce(
+        F.col("last_working_date").cast("timestamp") < ts_lit(as_of - dt.timedelta(days=days)), F.lit(False))
     stage = F.lower(F.trim("offboard_stage"))
     soft = (~enabled | disable) & ~resource & left_for(soft_days) & F.coalesce(stage == "", F.lit(True))
     hard = ~enabled & ~resource & terminated & F.coalesce(stage == "soft", F.lit(False)) & left_for(hard_days)
@@ -294,14 +293,16 @@ def mail_address_plan(directory_users: DataFrame, as_of: dt.datetime, days: int
         F.coalesce(F.try_element_at(dom_map, F.trim("company_code")), F.lit(default_domain)))
     address = F.concat(local, F.lit("@"), domain)
     primaries = F.filter(F.coalesce("proxy_addresses", F.array().cast("array<string>")), lambda a: a.startswith("SMTP:"))
-    aliases = F.transform(primaries, lambda a: F.concat(F.lit("smtp:"), F.substring(a, 6, 10000)))
+    aliases = F.transform(primaries, lambda a: F.concat(F.lit("smtp:"), F.substr(a, F.lit(6))))
     no_address = F.size(F.coalesce("proxy_addresses", F.array().cast("array<string>"))) == 0
     extra = F.when(no_address, F.array(F.concat(F.lit("smtp:"), F.lower(F.trim("upn"))))).otherwise(
         F.array().cast("array<string>"))
     plan = new_users.select(
         "sam", "display_name", "company_code", address.alias("new_mail"),
         F.concat(F.lit("SMTP:"), address).alias("new_primary"),
-        F.array_distinct(F.concat(aliases, extra)).alias("aliases"))
+        F.array_distinct(F.concat(aliases, extra)).alias("aliases"),
+        (~F.lower(F.concat(F.lit("SMTP:"), address)).eqNullSafe(F.lower(F.get(primaries, F.lit(0))))).alias("changes"))
+    plan = plan.filter(F.col("changes")).drop("changes")
     # Counting by aggregate, not a window: one address wanted by many users stays spread out.
     counts = plan.groupBy(F.lower("new_mail").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     return plan.withColumn("_k", F.lower("new_mail")).join(counts, "_k").withColumn(
@@ -367,8 +368,7 @@ def mail_address_plan_job(spark: SparkSession, folder: str, as_of=None, days: in
     return mail_address_plan(read_table(spark, folder, "directory_users"), resolve_as_of(spark, as_of), days)
 
 
-def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: list[tuple[str, str]],
-                    max_depth: int = 100) -> DataFrame:
+def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: list[tuple[str, str]]) -> DataFrame:
     """Members to add to or remove from each user group so that it holds exactly the valid
     primary users of the devices nested under its device group.
 
@@ -385,7 +385,7 @@ def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: lis
     edges = normalized_edges(group_links)
     existing = edges.select(F.col("parent").alias("root")).distinct()
     pairs = pairs.join(existing, "root", "left_semi")
-    nested = reachable_members(edges, pairs.select("root"), "device", "group", max_depth)
+    nested = reachable_members(edges, pairs.select("root"), "device", "group")
     users, _ = split_valid_guids(devices.select(F.lower(F.trim("device_id")).alias("member_id"),
                                                 F.col("primary_user_id").alias("user")), "user")
     wanted = nested.join(users, "member_id").join(pairs, "root").select("user_group", "user").distinct()

@@ -296,12 +296,12 @@ def report_queue_pivot(report_runs: DataFrame, queues: list[str]) -> DataFrame:
 
 
 def queue_columns(report_runs: DataFrame, preferred: list[str] = STANDARD_QUEUES) -> list[str]:
-    """Queue columns: the preferred order first, then any other queue found in the table.
+    """Queue columns: the queues found in the table, those of the preferred order first.
 
     Only the distinct queue names (a handful of values) reach the driver.
     """
     found = [r[0] for r in report_runs.select("server_queue").distinct().collect() if r[0] is not None]
-    return list(preferred) + sorted(q for q in found if q not in preferred)
+    return [q for q in preferred if q in found] + sorted(q for q in found if q not in preferred)
 
 
 REPORT_QUEUE_PIVOT_SQL = """

@@ -11,6 +11,7 @@ from opsanalytics.functions.accounts import account_key
 from opsanalytics.functions.codes import decode
 from opsanalytics.functions.jsoncols import AUTH_DETAILS, json_array
 from opsanalytics.functions.timecols import ts_lit
+from opsanalytics.plans.signins import succeeded
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.sources.files import list_files
 from opsanalytics.tables import read_table
@@ -77,11 +78,12 @@ def signin_devices(signin_log: DataFrame) -> DataFrame:
     return signin_log.filter(F.col("device.displayName").isNotNull()).groupBy(
         F.col("device.displayName").alias("name")).agg(
         F.max(F.struct("ts", F.col("device.operatingSystem").alias("os"))).alias("last")).select(
-        "name", F.col("last.os").alias("os"), F.lit(None).cast("string").alias("os_version"),
+        "name", F.col("last.os").alias("os"),
+        F.nullif(F.regexp_extract("last.os", r"(\d+(?:\.\d+)*)", 1), F.lit("")).alias("os_version"),
         F.col("last.ts").alias("last_seen"))
 
 
-OS_INVENTORY_SQL = """
+OS_INVENTORY_SQL = r"""
 WITH d AS (SELECT name, os, last_seen FROM (
              SELECT device.displayName AS name, device.operatingSystem AS os, ts AS last_seen,
                     row_number() OVER (PARTITION BY device.displayName
@@ -89,7 +91,7 @@ WITH d AS (SELECT name, os, last_seen FROM (
              FROM signin_log WHERE device.displayName IS NOT NULL) WHERE rn = 1)
 SELECT trim(replace(replace(regexp_replace(os, '[®™]', '', 'g'), '专业版', 'Professional (Ch)'),
                     'Professionnel', 'Professional (Fr)')) AS os,
-       CAST(NULL AS VARCHAR) AS release, count(DISTINCT name) AS devices
+       nullif(regexp_extract(os, '(\d+(\.\d+)*)', 1), '') AS release, count(DISTINCT name) AS devices
 FROM d WHERE last_seen >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND last_seen <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
 GROUP BY 1, 2
 """
@@ -110,7 +112,7 @@ def file_type_counts(listing: DataFrame) -> DataFrame:
 
 def auth_methods_per_user(signin_log: DataFrame) -> DataFrame:
     """Successful authentication steps per user and method."""
-    steps = signin_log.select(F.lower(F.trim("upn")).alias("upn"),
+    steps = signin_log.filter(succeeded()).select(F.lower(F.trim("upn")).alias("upn"),
                               F.explode(json_array("auth_details", AUTH_DETAILS)).alias("s"))
     steps = steps.filter(F.col("s.succeeded") & F.col("s.authenticationMethod").isNotNull() & F.col("upn").isNotNull())
     return steps.groupBy("upn", F.col("s.authenticationMethod").alias("method")).agg(F.count(F.lit(1)).alias("steps"))

@@ -31,9 +31,10 @@ def null_safe_anti_join(batch: DataFrame, stored: DataFrame, keys: list[str]) ->
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True if the folder holds data: files or partitions that are neither hidden nor markers."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    return fs.exists(jvm_path) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(jvm_path))
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,7 +49,7 @@ def ingest_dedup(spark: SparkSession, batch: DataFrame, store_path: str, keys: l
                  partition: tuple[str, F.Column] | None = None) -> DataFrame:
     """Append the rows of ``batch`` whose key is new to the stored table.
 
-    Rows missing a required column go to ``quarantine_path``. Within the batch the first
+    Rows missing a required column go to ``quarantine_path``, each distinct one once. Within the batch the first
     row per key (by ``order``) wins; against the store, the stored row wins. Loading the
     same rows again therefore appends nothing. Returns the rows appended.
 
@@ -60,7 +61,9 @@ def ingest_dedup(spark: SparkSession, batch: DataFrame, store_path: str, keys: l
     work_dir(spark, "ingest")
     ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
     if quarantine_path is not None:
-        batch.filter(~ok).drop(*order).write.mode("append").parquet(quarantine_path)
+        rejects = batch.filter(~ok).drop(*order).distinct()
+        known = read_stored(spark, quarantine_path, rejects.schema)
+        null_safe_anti_join(rejects, known, rejects.columns).checkpoint().write.mode("append").parquet(quarantine_path)
     columns = [c for c in batch.columns if c not in order]
     fresh = first_per_key(batch.filter(ok), keys, order).select(*columns)
     schema = StructType([batch.schema[c] for c in columns])

@@ -1,17 +1,14 @@
-"""Running file-stream jobs to completion and closing their event-time windows.
-
-A stream of a finite input never sees time move past its last event, so the last
-windows stay open. ``EndOfInput`` solves this the way a heartbeat does in a live
-feed: with the last of the input, one marker row far in the future arrives on a
-second, job-owned source. Under the ``max`` watermark policy that advances the
-watermark past every real window, the no-data micro-batch that follows emits them,
-and the marker's own window never closes, so it is never emitted.
+"""Running file-stream jobs to completion, and windowed counts that lose no row.
+
+A windowed job stages the partial counts of each micro-batch under the batch's number, so a batch
+that runs again after a failure replaces its own rows. A window's total is the sum of its partials:
+rows that arrive late, in a later batch or in a later run, are counted like any other.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +17,6 @@ from pyspark.sql.types import StructType
 from opsanalytics.session import prepare
 from opsanalytics.tables import table_path
 
-MARKER_TIME = dt.datetime(2999, 1, 1)
-
 # State of windowed counts, dedup and keyed counters grows with the number of keys. RocksDB
 # keeps it off the executor heap, and changelog checkpointing uploads only each batch's
 # changes instead of a full snapshot per batch. A checkpoint keeps the provider it started with.
@@ -62,29 +57,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
 
-class EndOfInput:
-    """A job-owned marker source that closes all windows of a drained stream."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, schema: StructType, time_column: str):
-        self.spark = spark
-        self.path = os.path.join(state_dir, "end-of-input")
-        self.schema = schema
-        self.time_column = time_column
-        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
-
-    def stream(self) -> DataFrame:
-        p = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        p.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(p)
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
-
-    def close(self) -> None:
-        """Append the marker row (all columns null but the event time)."""
-        row = self.spark.createDataFrame([(MARKER_TIME,)], f"{self.time_column} timestamp")
-        cols = [F.col(self.time_column) if f.name == self.time_column else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in self.schema.fields]
-        row.select(*cols).write.mode("append").parquet(self.path)
-
-
 def run_available_now(writer_factory) -> None:
     """Start a query that processes everything available, and wait for it to stop."""
     query = writer_factory().trigger(availableNow=True).start()
@@ -93,17 +65,25 @@ def run_available_now(writer_factory) -> None:
         raise query.exception()
 
 
-def drain_and_close(writer_factory, end: EndOfInput, close: bool = True) -> None:
-    """Drain the input; when ``close`` (the input is complete) also close all windows with
-    the end-of-input marker. Incremental runs over a landing folder pass ``close=False``:
-    their open windows stay in the checkpoint until later data or the final run closes them.
+def staged_windows(stream: DataFrame, state_dir: str, partial: Callable[[DataFrame], DataFrame], length: str,
+                   delay: str, close: bool) -> DataFrame:
+    """Drain ``stream`` and return the staged partial rows of the windows to report.
+
+    ``partial`` reduces a batch to rows with the window's ``start``, and ``last``, the latest event
+    time in the row. With ``close`` the input is complete and every window counts; without it only
+    those that ended ``delay`` before the latest event seen so far."""
+    spark, path = stream.sparkSession, os.path.join(state_dir, "partials")
+
+    def stage(batch: DataFrame, number: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(os.path.join(path, f"batch={number}"))
 
-    The marker is written before the run, so the closing run must read its input in one
-    micro-batch: a stream read with a rate limit (``maxFilesPerTrigger``) could see the marker
-    before the rest of its input and drop that input as late. The windowed stream jobs read
-    without a rate limit."""
+    run_available_now(lambda: stream.writeStream.foreachBatch(stage).option(
+        "checkpointLocation", os.path.join(state_dir, "checkpoint")))
+    schema = partial(spark.createDataFrame([], stream.schema)).schema
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], schema)
+    staged = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
     if close:
-        # The marker lands in the same run as the remaining input: that batch moves the
-        # watermark past every real window, and the no-data batch after it emits them.
-        end.close()
-    run_available_now(writer_factory)
+        return staged
+    latest = staged.agg(F.max("last").alias("latest"))
+    return staged.join(F.broadcast(latest), F.expr(f"start + INTERVAL {length} <= latest - INTERVAL {delay}")).drop("latest")
