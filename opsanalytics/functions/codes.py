@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Windows status codes of failed logons, by the names of the NTSTATUS definitions.
 NTSTATUS = {
-    "0x0": "STATUS_SUCCESS",
-    "0xc0000000": "STATUS_SUCCESS",
     "0xc000005e": "STATUS_NO_LOGON_SERVERS",
     "0xc0000062": "STATUS_INVALID_ACCOUNT_NAME",
     "0xc0000064": "STATUS_NO_SUCH_USER",
@@ -93,7 +91,7 @@ def _of_event(*endings: str) -> list[tuple[str, str]]:
 LOGON_FAILURE_REASONS = _of_event(
     "05e", "062", "064", "06a", "06d", "06f", "070", "071", "072", "133", "15b", "193", "224", "234")
 KERBEROS_FAILURE_REASONS = list(KERBEROS_ERRORS.items())
-NTLM_FAILURE_REASONS = [(code, NTSTATUS[code]) for code in ("0x0", "0xc0000000")] + _of_event(
+NTLM_FAILURE_REASONS = _of_event(
     "064", "06a", "06d", "06f", "070", "071", "072", "193", "224", "225", "234", "371")
 ACCOUNT_EVENT_REASONS = KERBEROS_FAILURE_REASONS + _of_event(
     "06a", "06d", "064", "071", "072", "193", "224", "234", "371")

@@ -62,9 +62,12 @@ def test_mfa_small(spark):
     # made-up sign-ins for the test
     signins = spark.createDataFrame(
         [("A@x", '[{"authenticationMethod":"Password","succeeded":true},'
-                 '{"authenticationMethod":"Text message","succeeded":true}]'),
-         ("a@x", '[{"authenticationMethod":"Text message","succeeded":true}]'),
-         ("b@x", '[{"authenticationMethod":"Password","succeeded":true}]')], "upn string, auth_details string")
+                 '{"authenticationMethod":"Text message","succeeded":true}]', "0"),
+         ("a@x", '[{"authenticationMethod":"Text message","succeeded":true}]', "0"),
+         ("b@x", '[{"authenticationMethod":"Password","succeeded":true}]', "0"),
+         # the step passed, the sign-in did not
+         ("b@x", '[{"authenticationMethod":"Text message","succeeded":true}]', "50126")],
+        "upn string, auth_details string, result_type string")
     users = spark.createDataFrame([("a@x", "a", "A", "IT", True), ("b@x", "b", "B", None, True),
                                    ("c@x", "c", "C", None, True)],
                                   "upn string, sam string, display_name string, department string, enabled boolean")
