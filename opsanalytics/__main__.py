@@ -11,7 +11,19 @@ import argparse
 import os
 import sys
 
-from opsanalytics.plans import directory, erp, events, inventory, loads, monitoring, security, signins
+from opsanalytics.plans import (
+    directory,
+    erp,
+    events,
+    hostevents,
+    identity,
+    inventory,
+    loads,
+    monitoring,
+    security,
+    servers,
+    signins,
+)
 from opsanalytics.session import AS_OF_CONF, build_session
 from opsanalytics.streaming import jobs as streams
 
@@ -76,6 +88,14 @@ REPORTS = {
     "file_type_counts": inventory.file_type_counts_job,
     "mfa_user_details": inventory.mfa_user_details_job,
     "mfa_summary": inventory.mfa_summary_job,
+    "counter_baseline": monitoring.counter_baseline_job,
+    "error_log_hourly": monitoring.error_log_hourly_job,
+    "disk_free_trend": servers.disk_free_trend_job,
+    "weak_certificate_mappings": hostevents.weak_certificate_mappings_job,
+    "password_protection_audit": hostevents.password_protection_audit_job,
+    "agent_job_failures": hostevents.agent_job_failures_job,
+    "stale_devices": identity.stale_devices_job,
+    "group_sync_plan": directory.group_sync_plan_job,
     "security_log_load": loads.security_log_load_job,
     "signin_log_flatten": loads.signin_log_flatten_job,
     "inventory_json_records": loads.inventory_json_records_job,

@@ -368,13 +368,15 @@ def mail_address_plan_job(spark: SparkSession, folder: str, as_of=None, days: in
     return mail_address_plan(read_table(spark, folder, "directory_users"), resolve_as_of(spark, as_of), days)
 
 
-def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: list[tuple[str, str]]) -> DataFrame:
+def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: list[tuple[str, str]],
+                    known_users: DataFrame | None = None) -> DataFrame:
     """Members to add to or remove from each user group so that it holds exactly the valid
     primary users of the devices nested under its device group.
 
     ``devices``: (device_id, primary_user_id); ``group_pairs``: [(device group, user group)].
     A device group with no devices clears its user group; a device group that does not
-    exist is skipped. User ids must be GUIDs; malformed ones are ignored.
+    exist is skipped. A user is valid if listed in ``known_users`` (user; lower case) or, without
+    that list, if the id is a GUID; others are ignored.
     """
     from opsanalytics.operators.graph import reachable_members
     from opsanalytics.operators.relational import split_valid_guids
@@ -386,8 +388,11 @@ def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: lis
     existing = edges.select(F.col("parent").alias("root")).distinct()
     pairs = pairs.join(existing, "root", "left_semi")
     nested = reachable_members(edges, pairs.select("root"), "device", "group")
-    users, _ = split_valid_guids(devices.select(F.lower(F.trim("device_id")).alias("member_id"),
-                                                F.col("primary_user_id").alias("user")), "user")
+    users = devices.select(F.lower(F.trim("device_id")).alias("member_id"), F.col("primary_user_id").alias("user"))
+    if known_users is None:
+        users, _ = split_valid_guids(users, "user")
+    else:
+        users = users.withColumn("user", F.lower(F.trim("user"))).join(known_users, "user", "left_semi")
     wanted = nested.join(users, "member_id").join(pairs, "root").select("user_group", "user").distinct()
     current = edges.filter(F.col("child_type") == "user").select(F.col("parent").alias("user_group"),
                                                                   F.col("child").alias("user")).join(
@@ -398,6 +403,14 @@ def group_sync_plan(group_links: DataFrame, devices: DataFrame, group_pairs: lis
         "user_group", "user", F.when(F.col("_c").isNull(), "add").otherwise("remove").alias("action"))
 
 
+def group_sync_plan_job(spark: SparkSession, folder: str,
+                        group_pairs: list[tuple[str, str]] = (("grp-all-devices", "grp-all-staff"),)) -> DataFrame:
+    """Make user groups follow the primary users of the devices nested under their device groups."""
+    devices = read_table(spark, folder, "devices").select("device_id", F.col("user_id").alias("primary_user_id"))
+    users = read_table(spark, folder, "directory_users").select(F.lower(F.trim("sam")).alias("user"))
+    return group_sync_plan(read_table(spark, folder, "group_links"), devices, list(group_pairs), users)
+
+
 def external_account_plan(leavers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Third-party accounts of leavers: deactivate on exactly one match by e-mail
     (case-insensitive), otherwise report none or several. ``leavers``: (sam, mail);

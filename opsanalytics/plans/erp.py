@@ -23,8 +23,6 @@ from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.session import fresh_dir
 from opsanalytics.tables import read_table
 
-# Server queues of the ERP installation, in the order reports list them.
-STANDARD_QUEUES = ["DEFAULT", "NIGHT", "GL", "AP", "PAYROLL", "INTEGRATION"]
 TOTAL_CLIENT = "_Alla"
 DEFAULT_HOLIDAYS = ["2026-01-01", "2026-04-02", "2026-04-03"]
 
@@ -174,8 +172,8 @@ def report_runtime_stats(report_runs: DataFrame, day: dt.date | None = None,
         F.count(F.lit(1)).alias("reports"), F.sum("run").alias("run_seconds"), F.sum("queue").alias("queue_seconds"))
     return stats.select(
         "day", "report_name", "outcome", "reports", "run_seconds",
-        (F.col("run_seconds") / F.col("reports")).cast("bigint").alias("mean_run_seconds"),
-        "queue_seconds", (F.col("queue_seconds") / F.col("reports")).cast("bigint").alias("mean_queue_seconds"))
+        F.expr("run_seconds div reports").alias("mean_run_seconds"),
+        "queue_seconds", F.expr("queue_seconds div reports").alias("mean_queue_seconds"))
 
 
 REPORT_RUNTIME_STATS_SQL = """
@@ -199,17 +197,24 @@ REPORT_STATS_HISTORY_SQL = REPORT_RUNTIME_STATS_SQL.replace(
     "date_ended >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND date_ended < TIMESTAMPTZ '2026-04-01 00:00:00+00'")
 
 
-def append_daily_partitions(stats: DataFrame, path: str) -> None:
-    """Write statistics into a history table partitioned by day. Only the days present in
-    ``stats`` are replaced, so rerunning a day never adds copies."""
-    (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+HISTORY_COLUMNS = ["day", "report_name", "outcome", "reports", "run_seconds", "mean_run_seconds", "queue_seconds",
+                   "mean_queue_seconds"]
+
+
+def append_daily_partitions(stats: DataFrame, path: str, start: dt.date, end: dt.date) -> None:
+    """Write the statistics of the days in [start, end) into a history table partitioned by day.
+
+    Every one of these days is replaced and no other, so rerunning a day never adds copies. Each
+    gets a marker row with a null count: a day that has become empty thus loses its old rows."""
+    days = stats.sparkSession.range((end - start).days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
+    (stats.unionByName(days, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
 def read_daily_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        F.col("day").cast("date").alias("day"), "report_name", "outcome", "reports", "run_seconds",
-        "mean_run_seconds", "queue_seconds", "mean_queue_seconds")
+    """The history table without its marker rows."""
+    return spark.read.parquet(path).filter("reports is not null").withColumn("day", F.col("day").cast("date")).select(
+        *HISTORY_COLUMNS)
 
 
 def real_printer_jobs(report_runs: DataFrame) -> DataFrame:
@@ -295,23 +300,19 @@ def report_queue_pivot(report_runs: DataFrame, queues: list[str]) -> DataFrame:
     return filled.withColumn("total", total)
 
 
-def queue_columns(report_runs: DataFrame, preferred: list[str] = STANDARD_QUEUES) -> list[str]:
-    """Queue columns: the queues found in the table, those of the preferred order first.
-
-    Only the distinct queue names (a handful of values) reach the driver.
-    """
-    found = [r[0] for r in report_runs.select("server_queue").distinct().collect() if r[0] is not None]
-    return [q for q in preferred if q in found] + sorted(q for q in found if q not in preferred)
+def queue_columns(report_runs: DataFrame) -> list[str]:
+    """The queues found in the table, in ascending order. Only these few names reach the driver."""
+    return sorted(r[0] for r in report_runs.select("server_queue").distinct().collect() if r[0] is not None)
 
 
 REPORT_QUEUE_PIVOT_SQL = """
 SELECT report_name,
+  count(*) FILTER (WHERE server_queue = 'AP') AS "AP",
   count(*) FILTER (WHERE server_queue = 'DEFAULT') AS "DEFAULT",
-  count(*) FILTER (WHERE server_queue = 'NIGHT') AS "NIGHT",
   count(*) FILTER (WHERE server_queue = 'GL') AS "GL",
-  count(*) FILTER (WHERE server_queue = 'AP') AS "AP",
-  count(*) FILTER (WHERE server_queue = 'PAYROLL') AS "PAYROLL",
   count(*) FILTER (WHERE server_queue = 'INTEGRATION') AS "INTEGRATION",
+  count(*) FILTER (WHERE server_queue = 'NIGHT') AS "NIGHT",
+  count(*) FILTER (WHERE server_queue = 'PAYROLL') AS "PAYROLL",
   count(*) FILTER (WHERE server_queue IN ('DEFAULT', 'NIGHT', 'GL', 'AP', 'PAYROLL', 'INTEGRATION')) AS total
 FROM report_runs WHERE lower(trim(status)) = 't' AND report_name IS NOT NULL
 GROUP BY 1
@@ -362,26 +363,29 @@ FROM d GROUP BY month
 
 def stalled_queues(report_runs: DataFrame, as_of: dt.datetime, limits: dict[str, int] | None = None,
                    default_limit: int = 10, wait: int = 10, run: int = 20) -> DataFrame:
-    """One alert list: queues whose last successful report finished longer ago than the
-    queue's limit (default ``default_limit`` minutes, overridden per queue by ``limits``),
-    and report orders of the last day waiting or running too long.
+    """One alert list of stalled work, with minutes and the limit they passed:
+
+    - ``queue``: queues whose last successful report finished too long ago;
+    - ``heartbeat``: queues whose workflow service picked up its last order too long ago;
+    - ``waiting`` and ``running``: report orders of the last day that wait or run too long.
 
-    A queue that never finished a report successfully always alerts.
+    A queue's limit is ``default_limit`` minutes unless ``limits`` names another. A queue that never
+    finished a report, or never picked one up, always alerts.
     """
-    limits = limits or {}
     now = ts_lit(as_of)
     ok = _status_is(["T"]) & (F.col("outcome") == 0) & (F.col("date_ended") <= now)
-    # every queue with its last success (null when it never had one), in one aggregation
+    # every queue with its last success and last pick-up (null when it never had one), in one aggregation
     last = report_runs.filter(F.col("server_queue").isNotNull()).groupBy("server_queue").agg(
-        F.max(F.when(ok, F.col("date_ended"))).alias("last_success"))
+        F.max(F.when(ok, F.col("date_ended"))).alias("queue"),
+        F.max(F.when(F.col("date_started") <= now, F.col("date_started"))).alias("heartbeat"))
     limit_col = F.lit(default_limit)
-    for q, minutes in limits.items():
+    for q, minutes in (limits or {}).items():
         limit_col = F.when(F.col("server_queue") == q, F.lit(minutes)).otherwise(limit_col)
-    idle = whole_units_between("minute", F.col("last_success"), now)
-    queue_alerts = last.select(
-        F.lit("queue").alias("kind"), F.col("server_queue").alias("name"), "server_queue",
-        idle.alias("minutes"), limit_col.alias("limit_minutes")).filter(
-        F.col("minutes").isNull() | (F.col("minutes") >= F.col("limit_minutes")))
+    signs = F.array(*[F.struct(F.lit(k).alias("kind"), whole_units_between("minute", F.col(k), now).alias("minutes"))
+                      for k in ("queue", "heartbeat")])
+    queue_alerts = last.select("server_queue", limit_col.alias("limit_minutes"), F.inline(signs)).filter(
+        F.col("minutes").isNull() | (F.col("minutes") >= F.col("limit_minutes"))).select(
+        "kind", F.col("server_queue").alias("name"), "server_queue", "minutes", "limit_minutes")
     orders = stalled_report_orders(report_runs, as_of, wait, run).select(
         F.col("state").alias("kind"), F.concat_ws(" ", F.col("order_no").cast("string"), "report_name").alias("name"),
         "server_queue", "minutes",
@@ -414,7 +418,8 @@ def report_stats_daily_append_job(spark: SparkSession, folder: str, history_path
                                   ) -> DataFrame:
     """Append every day in [start, end) to the history table and return the history."""
     path = history_path or fresh_dir(spark, "report-stats-history")
-    append_daily_partitions(report_runtime_stats(read_table(spark, folder, "report_runs"), days=(start, end)), path)
+    stats = report_runtime_stats(read_table(spark, folder, "report_runs"), days=(start, end))
+    append_daily_partitions(stats, path, start, end)
     return read_daily_history(spark, path)
 
 
@@ -469,7 +474,7 @@ def top_expensive_reports(report_runs: DataFrame, metric: str = "total_run_secon
     stats = rows.groupBy("report_name").agg(
         F.count(F.lit(1)).alias("executions"), F.sum(run).alias("total_run_seconds"),
         F.max(run).alias("max_run_seconds"), F.sum(queue).alias("total_queue_seconds"))
-    stats = stats.withColumn("mean_run_seconds", (F.col("total_run_seconds") / F.col("executions")).cast("bigint"))
+    stats = stats.withColumn("mean_run_seconds", F.expr("total_run_seconds div executions"))
     ranked = stats.orderBy(F.col(metric).desc(), F.col("report_name").asc_nulls_last()).limit(k)
     return ranked.select("report_name", *TOP_METRICS)
 
@@ -506,7 +511,7 @@ def maintenance_runtime_stats(commands: DataFrame, day: dt.date | None = None) -
     stats = rows.groupBy("day", "database", "command_type").agg(
         F.count(F.lit(1)).alias("commands"), F.sum("secs").alias("runtime_seconds"))
     return stats.withColumn("mean_runtime_seconds",
-                            (F.col("runtime_seconds") / F.col("commands")).cast("bigint"))
+                            F.expr("runtime_seconds div commands"))
 
 
 def top_expensive_queries_job(spark: SparkSession, folder: str, metric: str = "total_run_seconds",

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.timecols import ts_lit
+from opsanalytics.session import as_of as resolve_as_of
+from opsanalytics.tables import read_table
 
 # Tags that mark an enterprise application as a single-sign-on (SAML) application.
 SSO_TAGS = ["WindowsAzureActiveDirectoryCustomSingleSignOnApplication",
@@ -103,11 +105,22 @@ def stale_devices(devices: DataFrame, directory_devices: DataFrame, as_of: dt.da
         if value is not None:
             cond = cond & (F.lower("`" + column + "`") == value.lower())
     stale = devices.filter(cond)
-    directory = directory_devices.select(F.col("device_id").alias("directory_device_id"),
-                                         F.col("name").alias("directory_name"), "enabled")
+    directory = directory_devices.withColumnsRenamed({"device_id": "directory_device_id", "name": "directory_name"})
     return stale.join(directory, "directory_device_id", "left").select(
-        "id", "name", "user_id", "last_sync", "agent", "compliance_state", "directory_device_id", "directory_name",
-        "enabled")
+        "id", "name", "user_id", "last_sync", "agent", "compliance_state", "directory_device_id",
+        *[c for c in directory.columns if c != "directory_device_id"])
+
+
+def stale_devices_job(spark: SparkSession, folder: str, as_of=None, days: int = 90, agent: str | None = None,
+                      compliance: str | None = None) -> DataFrame:
+    """Stale devices with the number of directory groups that hold them (null: not in the directory)."""
+    device = F.lower(F.trim("device_id"))
+    devices = read_table(spark, folder, "devices").withColumnRenamed("managed_id", "id").withColumn(
+        "directory_device_id", device)
+    links = read_table(spark, folder, "group_links").filter(F.lower(F.trim("member_type")) == "device")
+    known = links.groupBy(F.lower(F.trim("member_id")).alias("device_id")).agg(
+        F.countDistinct(F.lower(F.trim("group_id"))).alias("directory_groups"))
+    return stale_devices(devices, known, resolve_as_of(spark, as_of), days, agent, compliance)
 
 
 def endpoint_compliance(facts: DataFrame, rules: list[tuple[str, str]] = ENDPOINT_RULES) -> DataFrame:

@@ -33,6 +33,15 @@ def machine_last_logons(security_log: DataFrame) -> DataFrame:
         account_key("target_account").alias("name")).agg(F.max("ts").alias("last_logon"))
 
 
+def known_computers(security_log: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every computer that logged on or is a managed device: (name, last_logon), names in lower case.
+
+    A synchronisation of the device counts as a logon; a device with neither never logged on."""
+    managed = devices.select(F.lower(F.trim("name")).alias("name"), F.col("last_sync").alias("last_logon"))
+    return machine_last_logons(security_log).unionByName(managed).filter(F.col("name").isNotNull()).groupBy("name").agg(
+        F.max("last_logon").alias("last_logon"))
+
+
 def inactive_computers(computers: DataFrame, as_of: dt.datetime, days: int = 180, scope: str = "both",
                        exclude: list[str] = ()) -> DataFrame:
     """Enabled computers inactive for ``days`` (scope 'inactive'), never logged on ('never'),
@@ -153,7 +162,7 @@ def mfa_summary(details: DataFrame) -> DataFrame:
 
 
 def inactive_computers_job(spark: SparkSession, folder: str, as_of=None, days: int = 180) -> DataFrame:
-    return inactive_computers(machine_last_logons(read_table(spark, folder, "security_log")),
+    return inactive_computers(known_computers(read_table(spark, folder, "security_log"), read_table(spark, folder, "devices")),
                               resolve_as_of(spark, as_of), days)
 
 

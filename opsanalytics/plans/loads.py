@@ -32,10 +32,10 @@ def write_by_date(df: DataFrame, path: str, date_column: str = "event_date", max
                   ) -> None:
     """Write partitioned by date, replacing only the dates present in ``df``.
 
-    No shuffle by date is forced: a date can hold far more than one task should write,
-    and the input is already roughly ordered by time, so each task writes few dates.
+    Rows are rebalanced by date first: small dates then lie in one file each, and a date that
+    holds more than a task should write is split over several.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", F.col(date_column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file).partitionBy(date_column).parquet(path))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.accounts import account_key, principal_user
@@ -20,6 +20,7 @@ from opsanalytics.functions.codes import (
 )
 from opsanalytics.functions.timecols import ts_lit, within_lookback
 from opsanalytics.session import as_of as resolve_as_of
+from opsanalytics.session import state_root
 from opsanalytics.tables import read_table
 
 LOGON_OK, LOGON_FAILED, KERBEROS_PREAUTH_FAILED, NTLM_VALIDATION = 4624, 4625, 4771, 4776
@@ -198,28 +199,29 @@ def _clean_ip(c: str) -> F.Column:
 def _latest_logon_ips(logons: DataFrame) -> DataFrame:
     """Per account: its latest logon time and every address seen at that time.
 
-    The join back to the events is on (account, time), so one very busy account
-    spreads over many tasks instead of one.
-    """
-    latest = logons.groupBy("name").agg(F.max("ts").alias("ts"))
-    return logons.join(latest, ["name", "ts"], "left_semi").filter(F.col("ip").isNotNull()).select(
-        "name", "ts", "ip").distinct()
+    The log is read once and reduced to one row for each account and address before accounts are
+    grouped, so a very busy account is a few rows by then. The result is kept: both of its uses
+    would otherwise read the log again."""
+    seen = logons.groupBy("account_type", "name", "ip").agg(F.max("ts").alias("ts"))
+    latest = seen.withColumn("last", F.max("ts").over(Window.partitionBy("account_type", "name")))
+    state_root(logons.sparkSession)
+    return latest.filter((F.col("ts") == F.col("last")) & F.col("ip").isNotNull()).drop("last").checkpoint()
 
 
 def computer_last_user(security_log: DataFrame, computers: list[str] | None = None) -> DataFrame:
     """For each computer (optionally only the listed ones), the user whose latest logon
     came from an address the computer's latest logon used; the newest such user wins.
     """
-    logons = security_log.filter(F.col("event_id") == LOGON_OK).select(
-        account_key("target_account").alias("name"), "account_type", "ts", _clean_ip("ip_address").alias("ip"))
-    machines = logons.filter(F.col("account_type") == "Machine").drop("account_type")
+    logons = _latest_logon_ips(security_log.filter(
+        (F.col("event_id") == LOGON_OK) & F.col("account_type").isin("Machine", "User")).select(
+        account_key("target_account").alias("name"), "account_type", "ts", _clean_ip("ip_address").alias("ip")))
+    m = logons.filter((F.col("account_type") == "Machine") & F.col("name").isNotNull()).select(
+        F.col("name").alias("computer"), F.col("ts").alias("computer_last_logon"), "ip")
     if computers is not None:
-        machines = machines.filter(F.col("name").isin([c.lower().strip().rstrip("$") for c in computers]))
-    users = logons.filter(F.col("account_type") == "User").drop("account_type")
-    m = _latest_logon_ips(machines).select(F.col("name").alias("computer"), F.col("ts").alias("computer_last_logon"), "ip")
+        m = m.filter(F.col("computer").isin([c.lower().strip().rstrip("$") for c in computers]))
     # Newest user per address first: a shared address (a proxy, a terminal server) then
     # contributes one candidate instead of every machine-user pair behind it.
-    u = _latest_logon_ips(users).groupBy("ip").agg(
+    u = logons.filter((F.col("account_type") == "User") & F.col("name").isNotNull()).groupBy("ip").agg(
         F.max(F.struct(F.col("ts").alias("user_last_logon"), F.col("name").alias("user"), F.col("ip").alias("ip")))
         .alias("pick"))
     best = m.join(u, "ip").groupBy("computer").agg(

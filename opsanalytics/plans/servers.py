@@ -6,12 +6,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.codes import decode
 from opsanalytics.functions.text import fold_diacritics
 from opsanalytics.functions.timecols import ts_lit
+from opsanalytics.session import as_of as resolve_as_of
+from opsanalytics.tables import read_table
 
 # Database compatibility levels and the server release each belongs to.
 COMPATIBILITY_RELEASES = [
@@ -89,12 +91,25 @@ def disk_free_trend(perf: DataFrame, as_of: dt.datetime, days: int = 90, compute
     """Hourly minimum free megabytes per computer and logical disk, without the ``_Total``
     instance and raw volumes. ``perf``: (ts, computer, object_name, counter_name, instance_name, value)."""
     rows = perf.filter((F.col("object_name") == "LogicalDisk") & (F.col("counter_name") == "Free Megabytes")
-                       & (F.col("instance_name") != "_Total") & ~F.col("instance_name").startswith("HarddiskVolume")
+                       & (F.col("instance_name") != "_Total") & ~F.lower("instance_name").contains("harddiskvolume")
                        & (F.col("ts") > ts_lit(as_of) - F.expr(f"INTERVAL {days} DAYS")) & (F.col("ts") <= ts_lit(as_of)))
     if computers is not None:
         rows = rows.filter(F.col("computer").isin(computers))
     return rows.groupBy("computer", "instance_name", F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.min("value").alias("min_free_mb"))
+        F.min("value").alias("free_mb"))
+
+
+DISK_FREE_TREND_SQL = """
+SELECT computer, instance_name, date_trunc('hour', ts) AS hour, min(value) AS free_mb FROM perf_counters
+WHERE object_name = 'LogicalDisk' AND counter_name = 'Free Megabytes' AND instance_name <> '_Total'
+  AND NOT contains(lower(instance_name), 'harddiskvolume')
+  AND ts > TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 90 DAY AND ts <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+GROUP BY ALL
+"""
+
+
+def disk_free_trend_job(spark: SparkSession, folder: str, as_of=None, days: int = 90) -> DataFrame:
+    return disk_free_trend(read_table(spark, folder, "perf_counters"), resolve_as_of(spark, as_of), days)
 
 
 BACKUP_NAME = r"^(.+)_([^_]+)_(\d{14})(?:\+\d+)?\.(bak|log)$"

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -21,6 +22,7 @@ def _struct(*fields: tuple) -> StructType:
 
 
 S, I, L, T, D, B = StringType(), IntegerType(), LongType(), TimestampType(), DateType(), BooleanType()
+F = DoubleType()
 
 SECURITY_LOG = _struct(
     ("ts", T), ("event_id", I), ("account", S), ("account_type", S), ("target_account", S),
@@ -80,6 +82,21 @@ WORKER_RECORDS = _struct(
     ("termination_date", D), ("end_employment_date", D), ("contract_end_date", D),
 )
 
+DEVICES = _struct(
+    ("managed_id", S), ("device_id", S), ("name", S), ("user_id", S), ("agent", S), ("compliance_state", S),
+    ("enrolled", T), ("last_sync", T),
+)
+
+PERF_COUNTERS = _struct(
+    ("ts", T), ("computer", S), ("object_name", S), ("counter_name", S), ("instance_name", S), ("value", F),
+)
+
+ERROR_LOG = _struct(("server", S), ("file_name", S), ("line_no", L), ("line", S))
+
+HOST_EVENTS = _struct(
+    ("ts", T), ("computer", S), ("source", S), ("event_id", I), ("event_data", S), ("description", S),
+)
+
 TABLES = {
     "security_log": SECURITY_LOG,
     "signin_log": SIGNIN_LOG,
@@ -93,4 +110,8 @@ TABLES = {
     "directory_users": DIRECTORY_USERS,
     "group_links": GROUP_LINKS,
     "worker_records": WORKER_RECORDS,
+    "devices": DEVICES,
+    "perf_counters": PERF_COUNTERS,
+    "error_log": ERROR_LOG,
+    "host_events": HOST_EVENTS,
 }

@@ -60,17 +60,24 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: Struc
     return reader.load(path)
 
 
+# A log entry: its time to the hundredth of a second, the process, and the text.
+LOG_ENTRY = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{2}) +([^ ]+) +(.*)$"
+
+
+def log_entries(lines: DataFrame, column: str) -> DataFrame:
+    """``lines`` that begin a log entry, with ``log_time``, ``process`` and ``text`` taken from ``column``.
+
+    Lines of any other form continue an earlier entry and are left out, as are impossible times."""
+    part = [F.regexp_extract(column, LOG_ENTRY, i) for i in (1, 2, 3)]
+    return lines.withColumns({
+        "log_time": F.try_to_timestamp(part[0], F.lit("yyyy-MM-dd HH:mm:ss.SS")), "process": part[1],
+        "text": F.rtrim(part[2])}).filter(F.col("log_time").isNotNull())
+
+
 def read_rotated_logs(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Current and archived text logs as (log_time, process, text, file), one row per line
-    that starts with a timestamp."""
+    """Entries of current and archived text logs: (log_time, process, text, file)."""
     lines = spark.read.text(paths).select("value", F.col("_metadata.file_name").alias("file"))
-    pattern = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d+)?)\s+(\S+)\s+(.*)$"
-    parsed = lines.select(
-        F.try_to_timestamp(F.regexp_extract("value", pattern, 1), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SS]"))
-        .alias("log_time"),
-        F.regexp_extract("value", pattern, 2).alias("process"),
-        F.regexp_extract("value", pattern, 3).alias("text"), "file")
-    return parsed.filter(F.col("log_time").isNotNull())
+    return log_entries(lines, "value").select("log_time", "process", "text", "file")
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from opsanalytics.plans import erp
 from opsanalytics.tables import read_table
 from tests.oracle import assert_matches_sql, duck, rows_of_df, rows_of_sql
@@ -25,13 +27,17 @@ def test_daily_append_is_idempotent(spark, sf, tmp_path):
     path = str(tmp_path / "history")
     first = rows_of_df(erp.report_stats_daily_append_job(spark, sf, path))
     runs = read_table(spark, sf, "report_runs")
-    erp.append_daily_partitions(erp.report_runtime_stats(runs, day=dt.date(2026, 2, 3)), path)
+    day, after = dt.date(2026, 2, 3), dt.date(2026, 2, 4)
+    erp.append_daily_partitions(erp.report_runtime_stats(runs, day=day), path, day, after)
     again = rows_of_df(erp.read_daily_history(spark, path))
     assert first == again
     cols, expected = rows_of_sql(duck(sf), erp.REPORT_RUNTIME_STATS_SQL.replace(
         "date_ended IS NOT NULL", "date_ended >= TIMESTAMPTZ '2026-01-01 00:00:00+00' "
         "AND date_ended < TIMESTAMPTZ '2026-04-01 00:00:00+00'"))
     assert first == expected
+    erp.append_daily_partitions(erp.report_runtime_stats(runs.limit(0), day=day), path, day, after)
+    emptied = erp.read_daily_history(spark, path)
+    assert emptied.filter(F.col("day") == day).count() == 0 and emptied.filter(F.col("day") == after).count() > 0
 
 
 def test_printer_usage(spark, sf):
@@ -104,6 +110,8 @@ def test_stalled_queues_small_rows(spark):
     ]
     out = erp.stalled_queues(spark.createDataFrame(rows, REPORT_RUNS), as_of, limits={"SLOW": 60})
     got = {(r.kind, r.server_queue, r.minutes, r.limit_minutes) for r in out.collect()}
-    assert got == {("queue", "BROKEN", None, 10), ("waiting", "FAST", 30, 10)}
+    month = 31 * 24 * 60  # since the last order of SLOW and BROKEN was picked up
+    assert got == {("queue", "BROKEN", None, 10), ("waiting", "FAST", 30, 10), ("heartbeat", "FAST", 30, 10),
+                   ("heartbeat", "SLOW", month, 60), ("heartbeat", "BROKEN", month, 10)}
     out = erp.stalled_queues(spark.createDataFrame(rows, REPORT_RUNS), as_of)
     assert ("queue", "SLOW", 45, 10) in {(r.kind, r.server_queue, r.minutes, r.limit_minutes) for r in out.collect()}

@@ -25,7 +25,8 @@ def test_inactive_computers_small(spark):
 
 
 def test_inactive_computers_job_runs(spark, sf):
-    assert inventory.inactive_computers_job(spark, sf, days=1).count() >= 0
+    reasons = {r.reason for r in inventory.inactive_computers_job(spark, sf).select("reason").distinct().collect()}
+    assert reasons == {"inactive", "never"}
 
 
 def test_os_release_and_names(spark):

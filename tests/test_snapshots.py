@@ -6,6 +6,7 @@ import datetime as dt
 from opsanalytics.functions.timecols import time_spine
 from opsanalytics.operators import relational
 from opsanalytics.plans import directory, hostevents, identity, servers
+from tests.oracle import assert_matches_sql
 
 AS_OF = dt.datetime(2026, 4, 1)
 
@@ -198,7 +199,7 @@ def test_disk_free_and_volumes(spark):
          (dt.datetime(2026, 3, 31, 10, 50), "pc", "LogicalDisk", "Free Megabytes", "C:", 400.0),
          (dt.datetime(2026, 3, 31, 10, 5), "pc", "LogicalDisk", "Free Megabytes", "_Total", 1.0)],
         "ts timestamp, computer string, object_name string, counter_name string, instance_name string, value double")
-    assert [(r.instance_name, r.min_free_mb) for r in servers.disk_free_trend(perf, AS_OF).collect()] == [("C:", 400.0)]
+    assert [(r.instance_name, r.free_mb) for r in servers.disk_free_trend(perf, AS_OF).collect()] == [("C:", 400.0)]
     files = spark.createDataFrame([("s", 1, 1), ("s", 1, 2)], "server string, database_id int, file_id int")
     vols = spark.createDataFrame([("s", 1, 1, "D:", "Data", 3 * 1048576 + 5, 10 * 1048576),
                                   ("s", 1, 2, "D:", "Data", 3 * 1048576 + 5, 10 * 1048576)],
@@ -222,10 +223,10 @@ def test_host_events(spark):
         "ts timestamp, event_id int, source string, computer string, event_data string, description string")
     weak = hostevents.weak_certificate_mappings(events).collect()
     assert len(weak) == 1 and (weak[0].account, weak[0].thumbprint) == ("bob", "AB12")
-    job = hostevents.agent_job_failures(events, ["sql1"], AS_OF).collect()
+    job = hostevents.agent_job_failures(events, AS_OF, servers=["sql1"]).collect()
     assert [(r.job, r.error) for r in job] == [("Nightly", "Step failed")]
     assert {r.outcome for r in hostevents.password_protection_audit(events).collect()} == {
-        "Fail (Microsoft password policy)", "Unknown event id 10024"}
+        "Fail (Microsoft password policy)", "Audit-only pass"}
 
 
 def test_guest_invites(spark):
@@ -305,3 +306,15 @@ def test_time_spine(spark):
     assert rows[0].weekday == 2
     full = time_spine(spark, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1) + dt.timedelta(days=700), 10)
     assert full.count() == 100801
+
+
+def test_reports_over_devices_and_host_events(spark, sf):
+    assert_matches_sql(servers.disk_free_trend_job(spark, sf), servers.DISK_FREE_TREND_SQL, sf)
+    assert_matches_sql(hostevents.weak_certificate_mappings_job(spark, sf), hostevents.WEAK_CERTIFICATE_MAPPINGS_SQL, sf)
+    failures = hostevents.agent_job_failures_job(spark, sf).collect()
+    assert failures and all(r.job in r.error for r in failures)
+    assert hostevents.password_protection_audit_job(spark, sf).filter("outcome is null or sam = ''").count() == 0
+    stale = identity.stale_devices_job(spark, sf)
+    assert stale.filter("directory_groups > 0").count() > 0 and stale.filter("last_sync > '2026-01-01'").count() == 0
+    plan = directory.group_sync_plan_job(spark, sf)
+    assert {r.action for r in plan.select("action").distinct().collect()} == {"add", "remove"}
