@@ -16,7 +16,7 @@ from opsanalytics.session import fresh_dir
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents in a language that the corpus declares; gibberish and other languages go."""
     return language.keep_identified(docs)
 
 

@@ -5,7 +5,8 @@ markup declares, the suffix of its address, and what its host usually publishes.
 smoothed in steps: a host leans on its parent domain and that on the whole corpus, the more so the
 fewer texts it has. Priors and the trust in declarations are estimated over all texts by grouped
 aggregation. The trigram model alone is trained on a bounded sample of texts with a declared
-language. Texts are scanned twice and never shuffled, unless there are too many hosts to broadcast."""
+language. Beside the known languages stands a background in which all trigrams are equally likely: it
+wins where a text is gibberish or in a language that no model covers. Texts are scanned twice and never shuffled, unless there are too many hosts to broadcast."""
 
 from __future__ import annotations
 
@@ -23,6 +24,7 @@ from opsanalytics.session import ship_package
 GRAMS = 1 << 14  # buckets that trigrams are hashed into
 SAMPLE = 20_000  # texts with a declared language that the trigram model is trained on, at most
 LEAST_SHARE = 0.01  # of the sample, for a language to be known
+SMOOTHING = 0.1  # occurrences of each trigram that a language has from the start
 STRENGTH = 50.0  # trigrams overlap and repeat: a text counts as so many independent ones at most
 PULL = 20.0  # texts that the next wider prior is worth
 UNKNOWN = "und"
@@ -65,10 +67,13 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame, text_col: str, declared_col: str, id_col: str) -> tuple[list[str], np.ndarray]:
     """Known languages and the log probability of each trigram in each: [language, trigram].
 
+    The last row, after those of the languages, is the background.
+
     Uses at most about ``SAMPLE`` texts, chosen by a hash of their id."""
     ship_package(docs.sparkSession)
     told = docs.select(F.col(text_col).alias("text"), F.lower(F.trim(F.col(declared_col))).alias("declared"),
-                       F.xxhash64(F.col(id_col)).alias("pick")).filter("declared is not null and declared != ''")
+                       F.xxhash64(F.col(id_col)).alias("pick")).filter(
+                           ~F.coalesce("declared", F.lit("")).isin("", UNKNOWN))
     share = min(1.0, SAMPLE / max(1, told.count()))
     sample = told.filter(F.pmod("pick", F.lit(1 << 20)) < int(share * (1 << 20)))
 
@@ -91,7 +96,7 @@ def train(docs: DataFrame, text_col: str, declared_col: str, id_col: str) -> tup
     texts = {r["language"]: r["n"] for r in counts.filter(F.col("gram") == GRAMS).orderBy(
         F.desc("n"), "language").limit(int(1 / LEAST_SHARE)).collect()}
     known = sorted(k for k, n in texts.items() if n >= LEAST_SHARE * sum(texts.values()))
-    table = np.full((len(known), GRAMS), 0.5)
+    table = np.full((len(known) + 1, GRAMS), SMOOTHING)
     for r in counts.filter(F.col("language").isin(known) & (F.col("gram") < GRAMS)).collect():
         table[known.index(r["language"]), r["gram"]] += r["n"]
     return known, np.log(table / table.sum(axis=1, keepdims=True))
@@ -117,14 +122,15 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
              host: Column | None = None) -> DataFrame:
     """``docs`` with a struct ``_language`` (language, confidence, from_text) added.
 
-    ``language`` is ``und`` for texts without a letter: null, empty, numbers only.
+    ``language`` is ``und`` for texts without a letter (null, empty, numbers only) and for those that
+    are more likely gibberish, or in some other language, than in a known one.
     ``from_text`` is the probability of the language by its letters alone. A null or unknown
     declaration, and a null host, say nothing. Without any declared language all is ``und``."""
     known, model = train(docs, text_col, declared_col, id_col)
     if not known:
         return docs.withColumn("_language", F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"),
                                                      F.lit(0.0).alias("from_text")))
-    names, columns = F.lit(known), docs.columns
+    names, columns = F.lit([*known, UNKNOWN]), docs.columns
     host = F.lower(host) if host is not None else F.lit(None).cast("string")
     rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), F.coalesce(
         docs[text_col], F.lit("")).alias("text"), F.lower(F.trim(docs[declared_col])).alias("declared"), host.alias("host")).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
@@ -143,23 +149,26 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
         return part.mapInArrow(scored, shape).filter("logs is not null")
 
     # What the letters say, summed by host; then the hosts' parents and the whole corpus.
-    says = score(["declared", "host"]).withColumn("p", _normalised(F.col("logs")))
-    told = F.element_at("p", F.array_position(names, F.col("declared")).cast("int"))
-    told = F.when(F.array_contains(names, F.col("declared")), told)
-    sums = [F.sum(F.get("p", F.lit(i))).alias(f"l{i}") for i in range(len(known))]
-    hosts = cut(says.groupBy("host").agg(*sums, F.sum(told).alias("right"), F.count(told).alias("told")))
-    right, n_told, *overall = hosts.agg(F.sum("right"), F.sum("told"), *[F.sum(f"l{i}") for i in range(len(known))]).first()
+    # Texts without a trigram say nothing. Declarations are judged by texts in a known language.
+    says = score(["declared", "host"]).filter(F.array_min("logs") < 0).withColumn("p", _normalised(F.col("logs")))
+    is_told = F.array_contains(F.lit(known), F.col("declared"))
+    told = F.when(is_told, F.element_at("p", F.array_position(names, F.col("declared")).cast("int")))
+    classes = range(len(known) + 1)
+    sums = [F.sum(F.get("p", F.lit(i))).alias(f"l{i}") for i in classes]
+    hosts = cut(says.groupBy("host").agg(*sums, F.sum(told).alias("right"), F.sum(
+        F.when(is_told, 1 - F.get("p", F.lit(len(known))))).alias("told")))
+    right, n_told, *overall = hosts.agg(F.sum("right"), F.sum("told"), *[F.sum(f"l{i}") for i in classes]).first()
     trust = ((right or 0) + 1) / ((n_told or 0) + 2)
     total = sum(x or 0 for x in overall)
-    prior = F.array(*[F.lit(((x or 0) + 1) / (total + len(known))) for x in overall])
-    own = F.array(*[F.col(f"l{i}") for i in range(len(known))])
+    prior = F.array(*[F.lit(((x or 0) + 1) / (total + len(classes))) for x in overall])
+    own = F.array(*[F.col(f"l{i}") for i in classes])
 
     def leaning(counts: Column, on: Column) -> Column:
         size = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
         return F.zip_with(counts, on, lambda c, p: (c + PULL * p) / (size + PULL))
 
     parent = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
-    parents = hosts.groupBy(parent.alias("parent")).agg(*[F.sum(f"l{i}").alias(f"l{i}") for i in range(len(known))]).select(
+    parents = hosts.groupBy(parent.alias("parent")).agg(*[F.sum(f"l{i}").alias(f"l{i}") for i in classes]).select(
         "parent", leaning(own, prior).alias("wider"))
     priors = cut(hosts.filter("host is not null").withColumn("parent", parent).join(parents, "parent").select(
         F.col("host").alias("of"), leaning(own, F.col("wider")).alias("prior")))
@@ -169,9 +178,9 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
     others = max(1, len(known) - 1)
 
     def evidence(language: Column, said: Column, right: float) -> Column:
-        """Log likelihood of ``said`` if the text is in ``language``."""
-        return F.when(F.array_contains(names, said), F.when(language == said, math.log(right)).otherwise(
-            math.log((1 - right) / others))).otherwise(0.0)
+        """Log likelihood of ``said`` if the text is in ``language``; in none, all are equally likely."""
+        return F.when(F.array_contains(F.lit(known), said), F.when(language == said, math.log(right)).when(
+            language == UNKNOWN, -math.log(len(known))).otherwise(math.log((1 - right) / others))).otherwise(0.0)
 
     ending = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])[F.regexp_extract("host", r"([^.]+)$", 1)]
     fused = F.zip_with(F.zip_with("logs", names, lambda x, name: x + evidence(name, F.col("declared"), trust) + evidence(

@@ -124,6 +124,20 @@ def test_language_and_quality_held_out(spark, sf):
     assert held.filter("predicted = quality").count() > 0.9 * held.count()
 
 
+def test_gibberish_and_other_languages_are_dropped_and_clean_texts_stay(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    # Random letters, made up for the test; half of them claim to be English.
+    letters = np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyz    "), (40, 400))
+    noise = spark.createDataFrame([(-1 - i, "".join(t), "en" if i % 2 else None, "web", 400) for i, t in enumerate(letters)], docs.schema)
+    kept = language.keep_identified(docs.unionByName(noise))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+    other = docs.withColumn("lang", F.when(F.col("lang") != "es", F.col("lang")))  # nothing tells of Spanish
+    kept = {r.doc_id for r in language.keep_identified(other).select("doc_id").collect()}
+    spanish = {r.doc_id for r in docs.filter("lang = 'es'").select("doc_id").collect()}
+    assert len(kept & spanish) < 0.1 * len(spanish) and len(kept - spanish) == docs.count() - len(spanish)
+
+
 def test_url_lists_by_date(spark):
     entries = spark.createDataFrame([("ads.example", "2026-01-02", "block"), ("ads.example", "2026-01-05", None),
                                      ("ads.example/ok/", "2026-01-01", "allow")], "pattern string, listed_on string, verdict string")
