@@ -125,11 +125,12 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
     ``language`` is ``und`` for texts without a letter (null, empty, numbers only) and for those that
     are more likely gibberish, or in some other language, than in a known one.
     ``from_text`` is the probability of the language by its letters alone. A null or unknown
-    declaration, and a null host, say nothing. Without any declared language all is ``und``."""
+    declaration, and a null host, say nothing. Without any declared language nothing can be judged:
+    all is ``und``, with a null confidence."""
     known, model = train(docs, text_col, declared_col, id_col)
     if not known:
-        return docs.withColumn("_language", F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"),
-                                                     F.lit(0.0).alias("from_text")))
+        return docs.withColumn("_language", F.struct(F.lit(UNKNOWN).alias("language"), *[
+            F.lit(None).cast("double").alias(c) for c in ("confidence", "from_text")]))
     names, columns = F.lit([*known, UNKNOWN]), docs.columns
     host = F.lower(host) if host is not None else F.lit(None).cast("string")
     rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), F.coalesce(
@@ -199,8 +200,11 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose language cannot be told; all else as it was."""
-    return identify(docs, host=F.col("source")).filter(F.col("_language.language") != UNKNOWN).select(*docs.columns)
+    """``docs`` without those in no known language; all else as it was.
+
+    If no language is declared anywhere, nothing was judged and all documents stay."""
+    judged = identify(docs, host=F.col("source"))
+    return judged.filter((F.col("_language.language") != UNKNOWN) | F.col("_language.confidence").isNull()).select(*docs.columns)
 
 
 def page_languages(pages: DataFrame) -> DataFrame:

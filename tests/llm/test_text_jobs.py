@@ -138,6 +138,12 @@ def test_gibberish_and_other_languages_are_dropped_and_clean_texts_stay(spark, s
     assert len(kept & spanish) < 0.1 * len(spanish) and len(kept - spanish) == docs.count() - len(spanish)
 
 
+def test_documents_without_any_declaration_stay(odd_texts):
+    for nothing in (None, " "):
+        undeclared = odd_texts.withColumn("lang", F.lit(nothing).cast("string"))
+        assert language.keep_identified(undeclared).count() == odd_texts.count()
+
+
 def test_url_lists_by_date(spark):
     entries = spark.createDataFrame([("ads.example", "2026-01-02", "block"), ("ads.example", "2026-01-05", None),
                                      ("ads.example/ok/", "2026-01-01", "allow")], "pattern string, listed_on string, verdict string")
