@@ -4,9 +4,10 @@ Four sources speak about a text: its letters (a naive Bayes model of byte trigra
 markup declares, the suffix of its address, and what its host usually publishes. Host priors are
 smoothed in steps: a host leans on its parent domain and that on the whole corpus, the more so the
 fewer texts it has. Priors and the trust in declarations are estimated over all texts by grouped
-aggregation. The trigram model alone is trained on a bounded sample of texts with a declared
-language. Beside the known languages stands a background in which all trigrams are equally likely: it
-wins where a text is gibberish or in a language that no model covers. Texts are scanned twice and never shuffled, unless there are too many hosts to broadcast."""
+aggregation. The trigram model alone is trained on a bounded sample of the texts of each declared
+language, however rare it is. Beside the known languages stands a background in which all trigrams are
+equally likely: it wins where a text is gibberish or in a language that no model covers. Texts are
+scanned a bounded number of times and never shuffled, unless there are too many hosts to broadcast."""
 
 from __future__ import annotations
 
@@ -22,8 +23,8 @@ from opsanalytics.llm.common import checked_broadcast, cut, read, slices
 from opsanalytics.session import ship_package
 
 GRAMS = 1 << 14  # buckets that trigrams are hashed into
-SAMPLE = 20_000  # texts with a declared language that the trigram model is trained on, at most
-LEAST_SHARE = 0.01  # of the sample, for a language to be known
+SAMPLE = 5_000  # texts of each declared language that the trigram model is trained on, at most
+LEAST_TEXTS = 5  # that declare a language, for it to be known
 SMOOTHING = 0.1  # occurrences of each trigram that a language has from the start
 STRENGTH = 50.0  # trigrams overlap and repeat: a text counts as so many independent ones at most
 PULL = 20.0  # texts that the next wider prior is worth
@@ -69,13 +70,14 @@ def train(docs: DataFrame, text_col: str, declared_col: str, id_col: str) -> tup
 
     The last row, after those of the languages, is the background.
 
-    Uses at most about ``SAMPLE`` texts, chosen by a hash of their id."""
+    Uses at most about ``SAMPLE`` texts of each language, chosen by a hash of their id."""
     ship_package(docs.sparkSession)
     told = docs.select(F.col(text_col).alias("text"), F.lower(F.trim(F.col(declared_col))).alias("declared"),
                        F.xxhash64(F.col(id_col)).alias("pick")).filter(
                            ~F.coalesce("declared", F.lit("")).isin("", UNKNOWN))
-    share = min(1.0, SAMPLE / max(1, told.count()))
-    sample = told.filter(F.pmod("pick", F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = cut(told.groupBy("declared").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS))
+    sample = told.join(F.broadcast(sizes), "declared").filter(
+        F.pmod("pick", F.lit(1 << 40)) < F.lit(float(SAMPLE << 40)) / F.col("texts"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -83,22 +85,20 @@ def train(docs: DataFrame, text_col: str, declared_col: str, id_col: str) -> tup
             for part in slices(batch, "text"):
                 grams, starts = trigrams(part.column("text"))
                 for i, name in enumerate(part.column("declared").to_pylist()):
-                    total = sums.setdefault(name, np.zeros(GRAMS + 1, np.int64))
-                    total[:GRAMS] += np.bincount(grams[starts[i]:starts[i + 1]], minlength=GRAMS)
-                    total[GRAMS] += 1  # the last place counts texts
+                    total = sums.setdefault(name, np.zeros(GRAMS, np.int64))
+                    total += np.bincount(grams[starts[i]:starts[i + 1]], minlength=GRAMS)
         for name, total in sums.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),
                                               pa.array(total[seen])], ["language", "gram", "n"])
 
-    counts = cut(sample.select("text", "declared").mapInArrow(count, "language string, gram int, n long").groupBy(
-        "language", "gram").agg(F.sum("n").alias("n")))
-    texts = {r["language"]: r["n"] for r in counts.filter(F.col("gram") == GRAMS).orderBy(
-        F.desc("n"), "language").limit(int(1 / LEAST_SHARE)).collect()}
-    known = sorted(k for k, n in texts.items() if n >= LEAST_SHARE * sum(texts.values()))
+    counts = sample.select("text", "declared").mapInArrow(count, "language string, gram int, n long").groupBy(
+        "language", "gram").agg(F.sum("n").alias("n")).toArrow()
+    names = counts.column("language").combine_chunks().dictionary_encode()
+    known = sorted(names.dictionary.to_pylist())
+    places = np.array([known.index(k) for k in names.dictionary.to_pylist()], np.int64)
     table = np.full((len(known) + 1, GRAMS), SMOOTHING)
-    for r in counts.filter(F.col("language").isin(known) & (F.col("gram") < GRAMS)).collect():
-        table[known.index(r["language"]), r["gram"]] += r["n"]
+    table[places[names.indices.to_numpy()], counts.column("gram").to_numpy()] += counts.column("n").to_numpy()
     return known, np.log(table / table.sum(axis=1, keepdims=True))
 
 

@@ -138,6 +138,15 @@ def test_gibberish_and_other_languages_are_dropped_and_clean_texts_stay(spark, s
     assert len(kept & spanish) < 0.1 * len(spanish) and len(kept - spanish) == docs.count() - len(spanish)
 
 
+def test_rare_languages_are_known(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    rare = docs.filter("lang = 'es'").orderBy("doc_id").limit(8)
+    many = docs.filter("lang != 'es'").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(1)))).withColumn(
+        "doc_id", F.col("doc_id") + 1_000_000 * F.col("copy")).drop("copy")
+    found = language.document_languages(many.unionByName(rare)).join(rare.select("doc_id"), "doc_id", "left_semi")
+    assert [r.language for r in found.collect()] == ["es"] * 8
+
+
 def test_documents_without_any_declaration_stay(odd_texts):
     for nothing in (None, " "):
         undeclared = odd_texts.withColumn("lang", F.lit(nothing).cast("string"))
