@@ -188,11 +188,14 @@ def _repeated_in(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index whole anchors together, about ``INDEX_BYTES`` at a time. Rows come sorted by anchor."""
+    """Index whole anchors together, about ``INDEX_BYTES`` at a time. Rows come sorted by anchor, id
+    and start; a repeated row of the corpus brings its regions again, and they count once."""
     held: list[tuple] = []
     size = 0
     for batch in batches:
         for row in zip(*[batch.column(c).to_pylist() for c in ("anchor", "id", "start", "bytes")], strict=True):
+            if held and row[:3] == held[-1][:3]:
+                continue
             if size > INDEX_BYTES and row[0] != held[-1][0]:
                 yield _repeated_in(held)
                 held, size = [], 0

@@ -50,6 +50,15 @@ def test_repeats_match_a_set_of_seen_strings(odd_texts):
     assert repeats.repeat_report(odd_texts.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_as_one_text(spark):
+    # Made-up texts: two equal rows, and a later one that shares the first half and goes on differently.
+    later = SENTENCE + " and then a wholly different ending follows"
+    docs = spark.createDataFrame([(1, SENTENCE + " " + "0123456789" * 3), (1, SENTENCE + " " + "0123456789" * 3), (2, later)],
+                                 "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_removed) for r in repeats.repeat_report(docs).collect())
+    assert got == [(1, 0), (1, 0), (2, len(SENTENCE) + 1)]
+
+
 def test_run_index_gives_match_lengths():
     index = repeats.RunIndex([b"abracadabra", b"cadabrac"])
     text = b"abracadabra\0cadabrac\0"
