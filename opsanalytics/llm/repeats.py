@@ -9,9 +9,12 @@ strings, so the corpus falls into small independent parts:
 2. Regions that share an anchor but differ are where repeats begin and end. They are indexed together:
    a suffix order, its Burrows-Wheeler transform in runs, and match lengths sampled at the run ends.
    Streaming the samples gives every match length, and matches of 100 bytes mark the repeated strings.
+   An anchor with more distinct regions than one index should hold is crowded: its strings are
+   hashed one by one instead, and the first place of each is found by grouped aggregation.
 3. Each text is cut by its marks.
 
-Copies thus cost one row a region, and an index holds each context once. Texts are shuffled once."""
+Copies thus cost one row a region, and an index holds each context once. Texts are shuffled once, and
+those with crowded anchors once more if there are too many to broadcast the list of their regions."""
 
 from __future__ import annotations
 
@@ -24,12 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsanalytics.llm.common import cut, read, slices
+from opsanalytics.llm.common import checked_broadcast, cut, read, slices
 from opsanalytics.session import ship_package
 
 LENGTH, KMER = 100, 40
 FACTOR = 0x9E3779B97F4A7C15 | 1
 INDEX_BYTES = 1 << 20  # of regions that are indexed together
+MAX_BROADCAST_TEXTS = 50_000  # with crowded anchors
 MARKS = "array<struct<start:int,size:int>>"
 
 
@@ -173,6 +177,40 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                         ("bytes", pa.binary())]))
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every 100-byte string of the regions listed beside each text, and where it starts."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            data, offsets = _bytes_of(part.column("text"))
+            listed = [(i, r["anchor"], r["start"], r["size"]) for i, rs in enumerate(part.column("crowded").to_pylist()) for r in rs]
+            text, anchor, start, size = np.array(listed, np.int64).reshape(-1, 4).T
+            inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            start, text = np.repeat(start, size) + inner, np.repeat(text, size)
+            power, inverse = (p[:len(data) + 1] for p in _powers(1 << max(23, int(len(data) + 1).bit_length())))
+            before = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(BYTE_CODES[data] * power[:len(data)], out=before[1:])
+            at = offsets[text] + start
+            string = _mixed((before[at + LENGTH] - before[at]) * inverse[at])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.column("id").to_numpy()[text]), pa.array(np.repeat(anchor, size)), pa.array(string.view(np.int64)),
+                 pa.array(start.astype(np.int32))], ["id", "anchor", "string", "start"])
+
+
+def _crowded_marks(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Repeated strings (id, start, size) of the regions in ``crowded``: all but the first of each.
+
+    No task holds an anchor or a string: equal strings are reduced before they are shuffled, and
+    only their first places return to the texts."""
+    listed = marks.filter(F.size("crowded") > 0).select("id", "crowded")
+    strings = texts.join(checked_broadcast(listed, MAX_BROADCAST_TEXTS), "id").mapInArrow(
+        _strings, "id long, anchor long, string long, start int")
+    first = strings.groupBy("anchor", "string").agg(F.min(F.struct("id", "start")).alias("at")).groupBy(
+        F.col("at.id").alias("id")).agg(F.collect_list("at.start").alias("first"))
+    places = F.flatten(F.transform("crowded", lambda r: F.sequence(r["start"], r["start"] + r["size"] - 1)))
+    return listed.join(first, "id", "left").select("id", F.explode(F.array_except(places, F.coalesce(
+        "first", F.array().cast("array<int>")))).alias("start"), F.lit(1).alias("size"))
+
+
 def _repeated_in(rows: list[tuple]) -> pa.RecordBatch:
     """Runs of repeated strings among regions (anchor, id, start, bytes) in corpus order."""
     marks = RunIndex([r[3] for r in rows]).repeated(LENGTH)
@@ -237,13 +275,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = found.repartition("anchor").withColumn("earliest", F.min(F.struct("id", "start")).over(equal)).withColumn(
         "contested", F.min("content").over(shared) < F.max("content").over(shared))
     first = (F.struct("id", "start") == F.col("earliest")) & ~F.col("known")
+    placed = placed.withColumn("crowded", F.sum(F.when(first, F.col("size") + LENGTH - 1)).over(shared) > INDEX_BYTES)
+    region = F.struct("anchor", "start", "size")
     marks = cut(placed.filter(~first | F.col("contested")).groupBy("id").agg(
         F.collect_list(F.when(~first, F.struct("start", "size"))).alias("whole"),
-        F.collect_list(F.when(first, F.struct("anchor", "start", "size"))).alias("edges")))
+        F.collect_list(F.when(first & ~F.col("crowded"), region)).alias("edges"),
+        F.collect_list(F.when(first & F.col("crowded"), region)).alias("crowded")))
     edges = texts.join(marks.filter(F.size("edges") > 0).select("id", "edges"), "id").mapInArrow(
         _edges, "id long, anchor long, start int, bytes binary")
     partial = edges.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInArrow(
-        _indexed, "id long, start int, size int").groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("partial"))
+        _indexed, "id long, start int, size int")
+    if not marks.filter(F.size("crowded") > 0).isEmpty():
+        partial = partial.unionByName(_crowded_marks(texts, marks))
+    partial = partial.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("partial"))
     all_marks = texts.join(marks.select("id", "whole"), "id", "left").join(partial, "id", "left")
     unnamed = rows.filter("id is null").select("id", "text", F.lit(None).cast(MARKS).alias("whole"),
                                                F.lit(None).cast(MARKS).alias("partial"))

@@ -59,6 +59,22 @@ def test_repeated_rows_count_as_one_text(spark):
     assert got == [(1, 0), (1, 0), (2, len(SENTENCE) + 1)]
 
 
+def test_crowded_anchors_are_not_indexed_in_one_task(spark, monkeypatch):
+    # Made-up texts: one passage that each continues in its own way, and one row that occurs twice.
+    texts = [f"{i * 7919 % 1000} {SENTENCE} {SENTENCE[::-1]} {i * 104729 % 9973} ends here" for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    expected = sorted(map(tuple, repeats.repeat_report(docs).collect()))
+    assert expected[0][2] == expected[1][2] == 0 and all(r[2] >= 2 * len(SENTENCE) for r in expected[2:])
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 2000)
+    listed = []
+    through = repeats._crowded_marks
+    monkeypatch.setattr(repeats, "_crowded_marks", lambda *a: listed.append(a[1]) or through(*a))
+    assert sorted(map(tuple, repeats.repeat_report(docs).collect())) == expected
+    rows = [r for m in listed[0].select("edges").collect() for r in m.edges]
+    sizes = {r.anchor: sum(x.size + repeats.LENGTH - 1 for x in rows if x.anchor == r.anchor) for r in rows}
+    assert max(sizes.values(), default=0) <= 2000
+
+
 def test_run_index_gives_match_lengths():
     index = repeats.RunIndex([b"abracadabra", b"cadabrac"])
     text = b"abracadabra\0cadabrac\0"
