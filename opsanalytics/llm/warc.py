@@ -3,7 +3,8 @@
 Every record is hashed. Records are grouped by ordered ranges of file offsets, a range is hashed from
 its records, and ranges are combined by sixteen up to one root for each file. Two replicas agree if
 their roots do. Where they differ, the audit compares only the branches below differing nodes, level
-by level, until it has located the damaged records. Contents are read once and never shuffled."""
+by level. There it matches records by their hashes, so that intact records which a missing or
+truncated one has shifted are not taken for damaged. Contents are read once and never shuffled."""
 
 from __future__ import annotations
 
@@ -66,7 +67,8 @@ def _differing(left: DataFrame, right: DataFrame, place: str) -> DataFrame:
 
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records at which a replica differs: (file, offset, expected, found), a digest null where that
-    side has no record. Both sides are indexes (file, offset, length, digest).
+    side has no record. Both sides are indexes (file, offset, length, digest). ``offset`` is that in the
+    original, or in the replica for additional records. Intact records may lie anywhere in their file.
 
     Equal replicas, and two empty ones, give no rows. Repeated index rows count as they stand."""
     original, replica = cut(original), cut(replica)
@@ -78,7 +80,25 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     bad = cut(_differing(*trees[-1], "node"))
     for left, right in reversed(trees[:-1]):
         bad = cut(_differing(*[_below(side, bad, "node", FANOUT) for side in (left, right)], "node"))
-    return _differing(*[_below(side, bad, "offset", RANGE_BYTES) for side in (original, replica)], "offset")
+    return _unmatched(*[_below(side, bad, "offset", RANGE_BYTES) for side in (original, replica)])
+
+
+def _unmatched(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """Records without an equal one in the same file of the other side: (file, offset, expected, found).
+
+    Those that follow the same matched record are paired in their order; where some of several
+    neighbours are missing, the last ones count as missing."""
+    rows = original.select("file", "offset", "digest", F.lit(True).alias("ours")).unionByName(
+        replica.select("file", "offset", "digest", F.lit(False).alias("ours")))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("file", "digest", "ours").orderBy("offset")))
+    rows = rows.withColumn("matched", F.count("*").over(Window.partitionBy("file", "digest", "copy")) == 2)
+    before = F.last(F.when(F.col("matched"), F.struct("digest", "copy")), ignorenulls=True)
+    rows = rows.withColumn("after", before.over(Window.partitionBy("file", "ours").orderBy("offset"))).filter(~F.col("matched"))
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("file", "ours", "after").orderBy("offset")))
+    return rows.groupBy("file", "after", "place").agg(
+        F.coalesce(F.min(F.when(F.col("ours"), F.col("offset"))), F.min("offset")).alias("offset"),
+        F.min(F.when(F.col("ours"), F.col("digest"))).alias("expected"),
+        F.min(F.when(~F.col("ours"), F.col("digest"))).alias("found")).select("file", "offset", "expected", "found")
 
 
 def _below(nodes: DataFrame, bad: DataFrame, place: str, width: int) -> DataFrame:

@@ -197,3 +197,15 @@ def test_archive_audit_finds_the_damage(spark):
     found = warc.audit(a, b).collect()
     assert len(found) == 1 and found[0].expected != found[0].found
     assert warc.audit(a, a).count() == 0 and re.fullmatch("[0-9a-f]{64}", found[0].expected)
+
+
+def test_archive_audit_ignores_shifted_records(spark):
+    pages = spark.range(300).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"),
+                                    F.repeat(F.col("id").cast("string"), 400).alias("html"))
+    shorter = pages.withColumn("html", F.when(F.col("page_id") == 20, F.lit("20")).otherwise(F.col("html")))
+    more = spark.createDataFrame([(250, "http://b.example/", "an additional record")], pages.schema)
+    a, b = (warc.archive_index(p, files=1) for p in (pages, shorter.filter("page_id != 120").unionByName(more)))
+    digests = [r.digest for r in a.orderBy("offset").collect()]
+    found = warc.audit(a, b).orderBy("offset").collect()
+    assert [r.expected for r in found] == [digests[20], digests[120], None]
+    assert [r.found is None for r in found] == [False, True, False]
