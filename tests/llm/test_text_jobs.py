@@ -143,6 +143,10 @@ def test_language_and_quality_held_out(spark, sf):
     docs, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
     found = language.document_languages(docs).join(docs.select("doc_id", "lang"), "doc_id")
     assert found.filter("language = lang").count() > 0.98 * docs.count()
+    hidden = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    found = language.document_languages(docs.withColumn("lang", F.when(~hidden, F.col("lang")))).join(
+        docs.filter(hidden).select("doc_id", "lang"), "doc_id")
+    assert found.filter("language = lang").count() > 0.98 * docs.filter(hidden).count() > 0
     scores = quality.quality_scores(docs, labels)
     assert scores.count() == docs.count()
     held = scores.filter("held_out").join(labels, "doc_id")
