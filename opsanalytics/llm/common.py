@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,15 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         yield batch.slice(start)
 
 
+def matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Rows of a list column as a matrix; rows shorter than ``width`` are filled up with zeros."""
+    lengths = pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(lists), width), values.dtype)
+    out[np.arange(width) < lengths[:, None]] = values
+    return out
+
+
 def default_tokenizer_dir() -> str:
     """Folder of tokenizer files named by the environment variable ``TOKENIZER_DIR``."""
     return os.environ["TOKENIZER_DIR"]
