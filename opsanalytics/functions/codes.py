@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Windows status codes of failed logons, by the names of the NTSTATUS definitions.
+# Windows status codes of logons and accounts, by the names of the NTSTATUS definitions.
 NTSTATUS = {
     "0xc000005e": "STATUS_NO_LOGON_SERVERS",
     "0xc0000062": "STATUS_INVALID_ACCOUNT_NAME",
@@ -82,19 +82,8 @@ KERBEROS_ERRORS = {
 }
 
 
-def _of_event(*endings: str) -> list[tuple[str, str]]:
-    """The NTSTATUS codes that an event reports, given by their last three digits."""
-    return [(code, NTSTATUS[code]) for code in (f"0xc0000{e}" for e in endings)]
-
-
-# Sub-status of event 4625, status of events 4771 and 4776, and what an account's timeline may show.
-LOGON_FAILURE_REASONS = _of_event(
-    "05e", "062", "064", "06a", "06d", "06f", "070", "071", "072", "133", "15b", "193", "224", "234")
-KERBEROS_FAILURE_REASONS = list(KERBEROS_ERRORS.items())
-NTLM_FAILURE_REASONS = _of_event(
-    "064", "06a", "06d", "06f", "070", "071", "072", "193", "224", "225", "234", "371")
-ACCOUNT_EVENT_REASONS = KERBEROS_FAILURE_REASONS + _of_event(
-    "06a", "06d", "064", "071", "072", "193", "224", "234", "371")
+# Every status a logon event may carry, whichever event reports it.
+STATUS_REASONS = list((KERBEROS_ERRORS | NTSTATUS).items())
 
 # Cloud sign-in error codes that interrupt rather than fail a sign-in (MFA prompts, consent, device checks).
 SIGNIN_INTERRUPT_CODES = [

@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsanalytics.functions.codes import decode
 from opsanalytics.functions.text import has_word
 from opsanalytics.functions.timecols import floor_to, ts_lit
 from opsanalytics.schemas import FORWARDED_LOG
@@ -20,33 +19,37 @@ from opsanalytics.tables import read_table, table_path
 RECORD_KEY = ["record_id", "machine_name", "log_name"]
 FILE_ORDER = ["_file", "_row"]
 
-# Event ids written by the ERP application servers and what they mean.
-ERP_EVENT_CATALOG = [
-    (2003, "Service could not connect to the database at startup; it keeps retrying"),
-    (2004, "Service connected to the database"),
-    (2007, "Database connection lost after a successful connect"),
-    (2008, "Database connection restored"),
-    (2034, "Configuration error"),
-    (2064, "Database configuration missing"),
-    (2066, "Database configuration or initialisation event"),
-    (3000, "Authentication assembly or authenticator failed to load"),
-    (3001, "Warning while loading an authenticator"),
-    (3002, "Authentication information"),
-    (3003, "User authentication failed (see event details for the reason code)"),
-    (3004, "User authentication succeeded"),
-    (3005, "User logged out or the session ended"),
-    (3007, "Integrated Windows authentication unavailable: no Windows credentials"),
-]
-
 
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add the position of each row in its source file (file name, row index)."""
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
-def describe_events(forwarded_log: DataFrame, catalog: list[tuple[int, str]] = ERP_EVENT_CATALOG) -> DataFrame:
-    """Events with a description from the catalog, else the event id as text."""
-    return forwarded_log.withColumn("description", decode(F.col("id"), catalog, F.col("id").cast("string")))
+def event_catalog(forwarded_log: DataFrame) -> DataFrame:
+    """What each event id is about, (id, description): the provider and task that most of its events name."""
+    task = F.concat(F.lit(", task "), F.when(~F.lower(F.trim("task")).isin("", "none"), F.trim("task")))
+    named = forwarded_log.groupBy("id", F.concat(F.trim("provider"), F.coalesce(task, F.lit(""))).alias("description")).agg(
+        F.count("*").alias("events")).filter("description is not null")
+    return named.groupBy("id").agg(F.max(F.struct("events", "description")).getField("description").alias("description"))
+
+
+def describe_events(forwarded_log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Events with the description that ``catalog`` (id, description) gives their id, else the id as text.
+
+    Ids are unique in the catalog."""
+    return forwarded_log.join(catalog, "id", "left").select(
+        *forwarded_log.columns, F.coalesce("description", F.col("id").cast("string")).alias("description"))
+
+
+DESCRIBE_EVENTS_SQL = """
+WITH named AS (
+  SELECT id, trim(provider) || CASE WHEN lower(trim(task)) NOT IN ('', 'none') THEN ', task ' || trim(task) ELSE '' END AS description,
+         count(*) AS events
+  FROM forwarded_log GROUP BY ALL),
+catalog AS (SELECT id, max({'events': events, 'description': description}).description AS description
+            FROM named WHERE description IS NOT NULL GROUP BY id)
+SELECT f.*, coalesce(description, CAST(id AS VARCHAR)) AS description FROM forwarded_log f LEFT JOIN catalog USING (id)
+"""
 
 
 def search_event_messages(forwarded_log: DataFrame, terms: list[str] = ("service", "stopped")) -> DataFrame:
@@ -134,7 +137,9 @@ GROUP BY 1, 2 HAVING count(*) > 100
 
 
 def describe_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_events(read_table(spark, folder, "forwarded_log"))
+    """Every forwarded event, described by a catalog made from the log itself."""
+    log = read_table(spark, folder, "forwarded_log")
+    return describe_events(log, event_catalog(log))
 
 
 def search_event_messages_job(spark: SparkSession, folder: str, terms: list[str] = ("service", "stopped"),
@@ -160,12 +165,3 @@ def forwarded_event_ingest_job(spark: SparkSession, folder: str, store_path: str
 def abnormal_mail_flow_job(spark: SparkSession, folder: str, as_of=None, hours: float = 1000,
                            threshold: int = 100) -> DataFrame:
     return abnormal_mail_flow(read_table(spark, folder, "mail_flow"), resolve_as_of(spark, as_of), hours, threshold)
-
-
-def _describe_sql() -> str:
-    from opsanalytics.functions.codes import sql_case
-    return (f"SELECT *, {sql_case('id', ERP_EVENT_CATALOG, 'CAST(id AS VARCHAR)')} AS description "
-            "FROM forwarded_log")
-
-
-DESCRIBE_EVENTS_SQL = _describe_sql()

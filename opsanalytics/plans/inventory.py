@@ -21,8 +21,6 @@ WINDOWS_RELEASES = [
     ("10240", "1507"), ("10586", "1511"), ("14393", "1607"), ("15063", "1703"),
     ("16299", "1709"), ("17134", "1803"), ("17763", "1809"),
 ]
-# Localised edition words and their English names.
-OS_WORD_REPLACEMENTS = [("专业版", "Professional (Ch)"), ("Professionnel", "Professional (Fr)")]
 # Methods that are a password, not a second factor.
 SINGLE_FACTOR_METHODS = ["Password", "Previously satisfied"]
 
@@ -59,10 +57,8 @@ def inactive_computers(computers: DataFrame, as_of: dt.datetime, days: int = 180
 
 
 def clean_os_name(c: str) -> F.Column:
-    x = F.regexp_replace(F.col(c), "[®™]", "")
-    for word, english in OS_WORD_REPLACEMENTS:
-        x = F.replace(x, F.lit(word), F.lit(english))
-    return F.trim(x)
+    """The name without trade mark signs and outer blanks."""
+    return F.trim(F.regexp_replace(F.col(c), "[®™]", ""))
 
 
 def os_release(version: str) -> F.Column:
@@ -98,8 +94,7 @@ WITH d AS (SELECT name, os, last_seen FROM (
                     row_number() OVER (PARTITION BY device.displayName
                                        ORDER BY ts DESC, device.operatingSystem DESC NULLS LAST) AS rn
              FROM signin_log WHERE device.displayName IS NOT NULL) WHERE rn = 1)
-SELECT trim(replace(replace(regexp_replace(os, '[®™]', '', 'g'), '专业版', 'Professional (Ch)'),
-                    'Professionnel', 'Professional (Fr)')) AS os,
+SELECT trim(regexp_replace(os, '[®™]', '', 'g')) AS os,
        nullif(regexp_extract(os, '(\d+(\.\d+)*)', 1), '') AS release, count(DISTINCT name) AS devices
 FROM d WHERE last_seen >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND last_seen <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
 GROUP BY 1, 2

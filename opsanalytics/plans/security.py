@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 
 from opsanalytics.functions.accounts import account_key, principal_user
 from opsanalytics.functions.codes import (
-    ACCOUNT_EVENT_REASONS,
-    KERBEROS_FAILURE_REASONS,
-    LOGON_FAILURE_REASONS,
-    NTLM_FAILURE_REASONS,
+    STATUS_REASONS,
     decode,
     normalized_code,
     sql_case,
@@ -63,7 +60,7 @@ def failed_logon_reasons(security_log: DataFrame) -> DataFrame:
     return failed_user_logons(security_log).select(
         "ts", "target_account", "computer", "workstation", "ip_address",
         code.alias("code"),
-        decode(code, LOGON_FAILURE_REASONS, "Unknown").alias("reason"),
+        decode(code, STATUS_REASONS, "Unknown").alias("reason"),
     )
 
 
@@ -79,11 +76,11 @@ def _coded_failures(rows: DataFrame, table: list, summarize: bool) -> DataFrame:
 def kerberos_failures(security_log: DataFrame, summarize: bool = True) -> DataFrame:
     """Kerberos pre-authentication failures (4771) with decoded status: counts per code, or detail newest first."""
     return _coded_failures(security_log.filter(F.col("event_id") == KERBEROS_PREAUTH_FAILED),
-                           KERBEROS_FAILURE_REASONS, summarize)
+                           STATUS_REASONS, summarize)
 
 
 KERBEROS_FAILURE_COUNTS_SQL = f"""
-SELECT code, {sql_case("code", KERBEROS_FAILURE_REASONS, "'Unknown'")} AS reason, count(*) AS failures
+SELECT code, {sql_case("code", STATUS_REASONS, "'Unknown'")} AS reason, count(*) AS failures
 FROM (SELECT lower(trim(status)) AS code FROM security_log WHERE event_id = 4771)
 GROUP BY 1
 """
@@ -94,11 +91,11 @@ def ntlm_failures(security_log: DataFrame, summarize: bool = True) -> DataFrame:
     code = normalized_code("status")
     rows = security_log.filter(
         (F.col("event_id") == NTLM_VALIDATION) & (code.isNull() | ~code.isin("0x0", "0xc0000000")))
-    return _coded_failures(rows, NTLM_FAILURE_REASONS, summarize)
+    return _coded_failures(rows, STATUS_REASONS, summarize)
 
 
 NTLM_FAILURE_COUNTS_SQL = f"""
-SELECT code, {sql_case("code", NTLM_FAILURE_REASONS, "'Unknown'")} AS reason, count(*) AS failures
+SELECT code, {sql_case("code", STATUS_REASONS, "'Unknown'")} AS reason, count(*) AS failures
 FROM (SELECT lower(trim(status)) AS code FROM security_log WHERE event_id = 4776)
 WHERE code IS NULL OR code NOT IN ('0x0', '0xc0000000')
 GROUP BY 1
@@ -112,7 +109,7 @@ def account_timeline(security_log: DataFrame, account: str = "svc-sync") -> Data
     code = F.when(sub.isNotNull() & (sub != "0x0"), sub).otherwise(normalized_code("status"))
     rows = security_log.filter(F.lower("target_account").contains(account.lower()))
     reason = F.coalesce(
-        decode(code, ACCOUNT_EVENT_REASONS),
+        decode(code, STATUS_REASONS),
         F.when(F.col("event_id") == LOGON_OK, F.lit("success")),
         F.lit("unknown"),
     )
@@ -271,7 +268,7 @@ def computer_last_user_job(spark: SparkSession, folder: str, computers: list[str
 
 FAILED_LOGON_REASONS_SQL = f"""
 SELECT ts, target_account, computer, workstation, ip_address, lower(trim(sub_status)) AS code,
-       {sql_case("lower(trim(sub_status))", LOGON_FAILURE_REASONS, "'Unknown'")} AS reason
+       {sql_case("lower(trim(sub_status))", STATUS_REASONS, "'Unknown'")} AS reason
 FROM security_log WHERE event_id = 4625 AND account_type = 'User'
 """
 
@@ -281,7 +278,7 @@ WITH r AS (
                  THEN lower(trim(sub_status)) ELSE lower(trim(status)) END AS code
   FROM security_log WHERE contains(lower(target_account), 'svc-sync'))
 SELECT ts, event_id, target_account, computer, workstation, ip_address, code,
-       coalesce({sql_case("code", ACCOUNT_EVENT_REASONS, "NULL")},
+       coalesce({sql_case("code", STATUS_REASONS, "NULL")},
                 CASE WHEN event_id = 4624 THEN 'success' END, 'unknown') AS reason
 FROM r
 """

@@ -17,12 +17,11 @@ def test_abnormal_mail_flow(spark, sf):
     assert_matches_sql(events.abnormal_mail_flow_job(spark, sf), events.ABNORMAL_MAIL_FLOW_SQL, sf)
 
 
-def test_describe_events(spark, sf):
-    out = events.describe_events_job(spark, sf)
-    got = {r.id: r.description for r in out.select("id", "description").distinct().collect()}
-    for event_id, text in got.items():
-        expected = dict(events.ERP_EVENT_CATALOG).get(event_id, None if event_id is None else str(event_id))
-        assert text == expected
+def test_events_outside_the_catalog_keep_their_id(spark, sf):
+    log = spark.read.parquet(table_path(sf, "forwarded_log"))
+    catalog = spark.createDataFrame([(1000, "made up for the test")], "id int, description string")
+    got = {r.id: r.description for r in events.describe_events(log, catalog).select("id", "description").distinct().collect()}
+    assert got.pop(1000) == "made up for the test" and got == {i: str(i) for i in got}
 
 
 def _expected_store(folder):

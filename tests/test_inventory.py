@@ -35,7 +35,7 @@ def test_os_release_and_names(spark):
                                 ("d3", "Windows 10 Pro", "10.0 (99999)", AS_OF)],
                                "name string, os string, os_version string, last_seen timestamp")
     got = {tuple(r) for r in inventory.os_inventory(df, AS_OF).collect()}
-    assert got == {("Windows 10 Professional (Fr)", "17763:1809", 2), ("Windows 10 Pro", "10.0 (99999)", 1)}
+    assert got == {("Windows 10 Professionnel", "17763:1809", 2), ("Windows 10 Pro", "10.0 (99999)", 1)}
 
 
 def test_file_type_counts(spark):
