@@ -2,8 +2,8 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers; these spans
 always count. Looser patterns propose further spans. Three labelers vote on every span: the strict
-pattern, a gazetteer (name endings, dialling codes, card issuers, public networks) and the words
-before it. Expectation-maximisation over the counts of all vote combinations estimates how reliable
+pattern, a gazetteer (name endings, dialling codes, card issuers, routable networks) and the
+words before it. Expectation-maximisation over the counts of all vote combinations estimates how reliable
 each labeler is, and the resulting probabilities train a logistic classifier of spans, which
 decides on the proposed ones. Spark counts the combinations over the whole corpus; there are at
 most a few hundred, whatever its size, and the model is fitted to those counts. The model is then
