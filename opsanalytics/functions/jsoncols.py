@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AUTH_DETAILS = "array<struct<authenticationMethod:string,succeeded:boolean>>"
@@ -22,10 +22,13 @@ def unwrap_json_text(c: str | Column) -> Column:
 
 
 def is_json_array(text: Column) -> Column:
-    """True when ``text`` is a well-formed JSON array and nothing else: inside an object, text
-    that follows the array makes the whole record corrupt."""
-    record = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v array<string>, _corrupt_record string")
-    return F.coalesce(text.startswith("[") & record["v"].isNotNull() & record["_corrupt_record"].isNull(), F.lit(False))
+    """True when ``text`` is a well-formed JSON array and nothing else.
+
+    Text after the array could pass as another member of an object, or as another element of an array,
+    but not as both."""
+    one_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(text.startswith("[") & one_member & one_element, F.lit(False))
 
 
 def json_array(c: str | Column, schema: str) -> Column:
@@ -34,8 +37,13 @@ def json_array(c: str | Column, schema: str) -> Column:
     return F.when(is_json_array(text), F.from_json(text, schema))
 
 
-def bad_json(c: str | Column) -> Column:
-    """True when the text is present and non-empty but is not a JSON array."""
-    raw = F.trim(_col(c))
-    present = raw.isNotNull() & (raw != "")
-    return present & ~is_json_array(unwrap_json_text(c))
+def with_json_arrays(df: DataFrame, schemas: dict[str, str]) -> DataFrame:
+    """``df`` with JSON text columns replaced by their arrays, and ``bad_<column>`` telling whether a text was
+    there that is not a JSON array.
+
+    Each step is a projection of its own, so that a text is decoded, checked and parsed once."""
+    given = {f"bad_{c}": F.coalesce(F.trim(c) != "", F.lit(False)) for c in schemas}
+    df = df.withColumns({c: unwrap_json_text(c) for c in schemas} | given)
+    df = df.withColumns({f"_ok_{c}": is_json_array(F.col(c)) for c in schemas})
+    return df.withColumns({c: F.when(F.col(f"_ok_{c}"), F.from_json(c, schema)) for c, schema in schemas.items()} | {
+        f"bad_{c}": F.col(f"bad_{c}") & ~F.col(f"_ok_{c}") for c in schemas}).drop(*[f"_ok_{c}" for c in schemas])

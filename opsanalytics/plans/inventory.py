@@ -12,6 +12,7 @@ from opsanalytics.functions.codes import decode
 from opsanalytics.functions.jsoncols import AUTH_DETAILS, json_array
 from opsanalytics.functions.timecols import ts_lit
 from opsanalytics.plans.signins import succeeded
+from opsanalytics.operators.textsearch import join_substring
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.sources.files import list_files
 from opsanalytics.tables import read_table
@@ -187,17 +188,12 @@ DRIVE_TYPES = [(0, "Unknown"), (1, "No root directory"), (2, "Removable disk"),
 
 
 def model_families(models: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Model family per model code: the first catalog line (by line number) holding the code
-    as a word; the family is the text before ``(``.
-
-    The catalog lines are split into words and equi-joined on the code, so no line is
-    compared with every code. ``models``: (model); ``catalog``: (line_no, line).
-    """
-    words = catalog.select("line_no", "line", F.explode(F.array_distinct(
-        F.split(F.upper("line"), r"[^A-Z0-9]+"))).alias("code")).filter(F.col("code") != "")
+    """Model family per model code: the first catalog line (by line number) holding the code anywhere,
+    in any case; the family is the text before ``(``. ``models``: (model); ``catalog``: (line_no, line)."""
     codes = models.select(F.upper(F.trim("model")).alias("code")).distinct()
-    hit = codes.join(words, "code").groupBy("code").agg(F.min(F.struct("line_no", "line")).alias("first"))
-    return hit.select("code", F.trim(F.substring_index(F.col("first.line"), "(", 1)).alias("family"))
+    hit = join_substring(catalog.select("line_no", "line", F.upper("line").alias("_line")), codes, "_line", "code")
+    return hit.groupBy("code").agg(F.min(F.struct("line_no", "line")).alias("first")).select(
+        "code", F.trim(F.substring_index(F.col("first.line"), "(", 1)).alias("family"))
 
 
 def hardware_inventory(systems: DataFrame, memory: DataFrame, disks: DataFrame, adapters: DataFrame,

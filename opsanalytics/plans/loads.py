@@ -14,6 +14,7 @@ from opsanalytics.plans.security import failed_logon_reasons
 from opsanalytics.plans.signins import device_inventory, flatten_signins
 from opsanalytics.session import fresh_dir
 from opsanalytics.sources.files import read_csv_report, read_json_records, write_csv_report, write_json_records
+from opsanalytics.sources.stored import update_with_audit
 from opsanalytics.tables import read_table
 
 SECURITY_LOAD_COLUMNS = ["ts", "event_date", "event_id", "account_key", "target_account", "account", "account_type",
@@ -105,3 +106,20 @@ def read_failed_logon_report(spark: SparkSession, path: str) -> DataFrame:
 
 def report_files(path: str) -> list[str]:
     return sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv"))
+
+
+def mail_fix_audit_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Store the directory by company, correct mail addresses that are padded or in upper case, and return
+    one row for each corrected address."""
+    path = table or fresh_dir(spark, "directory-table")
+    users = read_table(spark, folder, "directory_users")
+    users.hint("rebalance", "company_code").write.mode("overwrite").partitionBy("company_code").parquet(path)
+    plain = F.lower(F.trim("mail"))
+    return update_with_audit(spark, path, users.schema, "company_code", "sam", {"mail": plain}, F.col("mail") != plain,
+                             path + "-audit", "plain-mail")
+
+
+MAIL_FIX_AUDIT_SQL = """
+SELECT company_code, sam AS key, 'mail' AS "column", mail AS old_value, lower(trim(mail, ' ')) AS new_value
+FROM directory_users WHERE mail <> lower(trim(mail, ' '))
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.codes import decode
@@ -43,26 +43,90 @@ def compatibility_mismatch(databases: DataFrame) -> DataFrame:
         ((F.col("master_level") - F.col("compatibility_level")) / 10).cast("int").alias("steps"))
 
 
-def version_parts(c: str) -> F.Column:
-    """Dotted version text as an array of integers (``15.0.4123.1`` to [15, 0, 4123, 1])."""
-    return F.transform(F.split(F.trim(F.col(c)), r"\."), lambda p: p.try_cast("int"))
+def version_key(c: str | Column) -> Column:
+    """A dotted version as numbers that sort as versions do: 15.0.999 before 15.0.4123, and 15.0 equal to 15.
+
+    Null for text that is not a dotted version."""
+    x = F.trim(F.col(c) if isinstance(c, str) else c)
+    parts = F.split(F.regexp_replace(x, r"(\.0+)+$", ""), r"\.")
+    return F.when(x.rlike(r"^[0-9]{1,9}(\.[0-9]{1,9})*$"), F.transform(parts, lambda p: p.cast("int")))
+
+
+def version_support_status(installed: DataFrame, releases: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``installed`` rows (product, version, ...) with their release, its support status and the update to install.
+
+    ``releases``: (product, release, first_version, next_version, latest_patch, support_ends), where a release
+    holds the versions from ``first_version`` up to, not including, ``next_version`` (null: open) and versions
+    below ``latest_patch`` lack an update. Of overlapping releases the one that begins last counts.
+
+    Versions are few, whatever the number of installations: each different one is looked up once."""
+    bounds = releases.select(F.col("product").alias("_of"), "release", "latest_patch", "support_ends", version_key("first_version").alias("_from"),
+                             version_key("next_version").alias("_before"), version_key("latest_patch").alias("_patch"))
+    versions = installed.select("product", "version").distinct().withColumn("_key", version_key("version"))
+    within = (F.lower(F.trim("product")) == F.lower(F.trim("_of"))) & (F.col("_key") >= F.col("_from")) & (
+        F.col("_before").isNull() | (F.col("_key") < F.col("_before")))
+    ended = F.coalesce(F.col("support_ends") < F.lit(as_of.date()), F.lit(False))
+    behind = F.coalesce(F.col("_key") < F.col("_patch"), F.lit(False))
+    found = versions.join(bounds, within, "left").groupBy("product", "version").agg(F.max(F.struct(
+        "_from", "release",
+        F.when(F.col("release").isNull(), "unknown version").when(ended, "unsupported").when(behind, "update missing").otherwise(
+            "supported").alias("support_status"),
+        F.when(behind, F.col("latest_patch")).alias("update_to_install"))).alias("_found"))
+    found = found.select(F.col("product").alias("_product"), F.col("version").alias("_version"), "_found")
+    same = F.col("product").eqNullSafe(F.col("_product")) & F.col("version").eqNullSafe(F.col("_version"))
+    return installed.join(found, same, "left").select(
+        *installed.columns, *[F.col(f"_found.{c}").alias(c) for c in ("release", "support_status", "update_to_install")])
+
+
+# Releases of the operating systems and browsers that sign in, with the days their support ended.
+CLIENT_RELEASES = [
+    ("Windows", "Windows 10", "10", "11", None, "2025-10-14"),
+    ("Windows", "Windows 11", "11", None, None, None),
+    ("Android", "Android 14", "14", "15", None, None),
+    ("iOS", "iOS 17", "17", "18", "17.7", None),
+    ("IE", "Internet Explorer 7", "7", "8", None, "2016-01-12"),
+    ("Safari", "Safari 17", "17", "18", "17.6", None),
+    ("Chrome", "Chrome 131", "131", "132", None, "2025-01-14"),
+    ("Edge", "Edge 131", "131", "132", None, "2025-01-17"),
+]
 
 
-def version_support_status(servers: DataFrame, releases: DataFrame) -> DataFrame:
-    """Product, support status and update to install for each server build, compared
-    numerically. ``servers``: (server, product_version); ``releases``: (major, min_build,
-    max_build, product, support_status, update_to_install) — a caller-supplied table."""
-    parts = version_parts("product_version")
-    srv = servers.select("server", "product_version", F.get(parts, 0).alias("major"),
-                         F.get(parts, 2).alias("build"))
-    joined = srv.join(releases, "major", "left").filter(
-        F.col("min_build").isNull() | F.col("build").between(F.col("min_build"), F.col("max_build")))
-    picked = joined.groupBy("server", "product_version").agg(
-        F.max(F.struct("min_build", "product", "support_status", "update_to_install")).alias("r"))
-    listed = srv.select("server", "product_version").join(picked, ["server", "product_version"], "left")
-    return listed.select("server", "product_version", F.col("r.product").alias("product"),
-                         F.coalesce("r.support_status", F.lit("Unknown build")).alias("support_status"),
-                         F.col("r.update_to_install").alias("update_to_install"))
+def client_versions(signin_log: DataFrame) -> DataFrame:
+    """Operating systems and browsers of sign-ins, split into product and version, with the number of sign-ins."""
+    name = r"^\s*(.*?)\s+([0-9][0-9.]*)\s*$"
+    clients = signin_log.select(F.explode(F.array("device.operatingSystem", "device.browser")).alias("client")).filter(
+        F.trim("client") != "").groupBy("client").agg(F.count("*").alias("sign_ins"))
+    product, version = (F.regexp_extract("client", name, i) for i in (1, 2))
+    return clients.select(F.when(product != "", product).otherwise(F.trim("client")).alias("product"),
+                          F.when(version != "", version).alias("version"), "sign_ins").groupBy("product", "version").agg(
+        F.sum("sign_ins").alias("sign_ins"))
+
+
+def client_support_status_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Support status of every operating system and browser version that signs in."""
+    releases = spark.createDataFrame(CLIENT_RELEASES, "product string, release string, first_version string, "
+                                     "next_version string, latest_patch string, support_ends string")
+    return version_support_status(client_versions(read_table(spark, folder, "signin_log")),
+                                  releases.withColumn("support_ends", F.to_date("support_ends")), resolve_as_of(spark, as_of))
+
+
+def _releases_sql() -> str:
+    return ", ".join("(" + ", ".join("NULL" if v is None else f"'{v}'" for v in r) + ")" for r in CLIENT_RELEASES)
+
+
+CLIENT_SUPPORT_STATUS_SQL = f"""
+WITH c AS (SELECT trim(unnest([device.operatingSystem, device.browser])) AS client FROM signin_log),
+v AS (SELECT CASE WHEN client ~ ' [0-9][0-9.]*$' THEN regexp_replace(client, ' +[0-9.]+$', '') ELSE client END AS product,
+             nullif(regexp_extract(client, ' ([0-9][0-9.]*)$', 1), '') AS version, count(*) AS sign_ins
+      FROM c WHERE client <> '' GROUP BY ALL),
+k AS (SELECT *, list_transform(string_split(regexp_replace(version, '(\\.0+)+$', ''), '.'), lambda x: x::INT) AS key FROM v),
+r AS (SELECT * FROM (VALUES {_releases_sql()}) AS t(of, release, first_version, next_version, latest_patch, support_ends))
+SELECT product, version, sign_ins::BIGINT AS sign_ins, release,
+       CASE WHEN release IS NULL THEN 'unknown version' WHEN support_ends < '2026-04-01' THEN 'unsupported'
+            WHEN key < list_transform(string_split(latest_patch, '.'), lambda x: x::INT) THEN 'update missing' ELSE 'supported' END AS support_status,
+       CASE WHEN key < list_transform(string_split(latest_patch, '.'), lambda x: x::INT) THEN latest_patch END AS update_to_install
+FROM k LEFT JOIN r ON of = product AND key[1] = first_version::INT
+"""
 
 
 def encryption_status(databases: DataFrame, keys: DataFrame) -> DataFrame:
@@ -115,32 +179,34 @@ def disk_free_trend_job(spark: SparkSession, folder: str, as_of=None, days: int
 BACKUP_NAME = r"^(.+)_([^_]+)_(\d{14})(?:\+\d+)?\.(bak|log)$"
 
 
-def backup_restore_chain(listing: DataFrame) -> DataFrame:
-    """Per database: the latest full backup, the log backups taken after it in time order, then
-    a recovery step. Databases without a full backup are flagged rather than restored.
-    ``listing``: (directory, name) with names ``<db>_<tag>_<yyyyMMddHHmmss>[+NN].bak|.log``."""
-    parsed = listing.select(
-        "directory", "name", F.regexp_extract("name", BACKUP_NAME, 1).alias("database"),
-        F.try_to_timestamp(F.regexp_extract("name", BACKUP_NAME, 3), F.lit("yyyyMMddHHmmss")).alias("taken"),
-        F.regexp_extract("name", BACKUP_NAME, 4).alias("kind")).filter(F.col("database") != "")
-    last_full = parsed.groupBy("database").agg(F.max(F.when(F.col("kind") == "bak", F.col("taken"))).alias("last_full"))
-    with_full = parsed.join(last_full, "database")
-    fulls = with_full.filter((F.col("kind") == "bak") & (F.col("taken") == F.col("last_full"))).withColumn(
-        "step", F.lit("restore_full"))
-    logs = with_full.filter((F.col("kind") == "log") & (F.col("taken") > F.col("last_full"))).withColumn(
-        "step", F.lit("restore_log"))
-    chain = fulls.unionByName(logs)
-    order = Window.partitionBy("database").orderBy(F.col("step") != "restore_full", "taken", "name")
-    chain = chain.withColumn("seq", F.row_number().over(order)).select("database", "seq", "step", "directory", "name",
-                                                                       "taken")
-    recover = chain.groupBy("database").agg((F.max("seq") + 1).alias("seq")).select(
-        "database", "seq", F.lit("recover").alias("step"), F.lit(None).cast("string").alias("directory"),
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("timestamp").alias("taken"))
-    missing = with_full.filter(F.col("last_full").isNull()).select("database").distinct().select(
-        "database", F.lit(0).alias("seq"), F.lit("no_full_backup").alias("step"),
-        F.lit(None).cast("string").alias("directory"), F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("timestamp").alias("taken"))
-    return chain.unionByName(recover).unionByName(missing)
+def backup_restore_chain(listing: DataFrame, max_gap_hours: float = 24) -> DataFrame:
+    """Steps that restore each database: its latest full backup, the log backups after it in time order,
+    then a recovery: (database, seq, step, directory, name, taken, gap).
+
+    ``gap`` marks a log backup taken more than ``max_gap_hours`` after the backup before it: one between them
+    is probably missing, and the restore cannot go on past it. A database without a full backup gets a single
+    step that says so. ``listing``: (directory, name) with names ``<db>_<tag>_<yyyyMMddHHmmss>[+NN].bak|.log``;
+    other files are ignored.
+
+    Only what follows the latest full backup is sorted, so old backups cost one aggregation."""
+    name = [F.regexp_extract("name", BACKUP_NAME, i) for i in (1, 3, 4)]
+    files = listing.select("directory", "name", name[0].alias("database"), name[2].alias("kind"), F.try_to_timestamp(
+        name[1], F.lit("yyyyMMddHHmmss")).alias("taken")).filter("database != '' and taken is not null")
+    full = F.when(F.col("kind") == "bak", F.struct("taken", "name"))
+    last_full = files.groupBy("database").agg(F.max(full).alias("full"))
+    used = files.join(last_full, "database").filter(
+        (F.struct("taken", "name") == F.col("full")) | ((F.col("kind") == "log") & (F.col("taken") > F.col("full.taken"))))
+    order = Window.partitionBy("database").orderBy("taken", F.col("kind") == "log", "name")
+    hours = (F.unix_micros("taken") - F.unix_micros(F.lag("taken").over(order))) / 3_600_000_000
+    chain = used.select("database", F.row_number().over(order).alias("seq"),
+                        F.when(F.col("kind") == "bak", "restore_full").otherwise("restore_log").alias("step"),
+                        "directory", "name", "taken", F.coalesce(hours > max_gap_hours, F.lit(False)).alias("gap"))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("directory", "string"), ("name", "string"), ("taken", "timestamp"))]
+    end = chain.groupBy("database").agg((F.max("seq") + 1).alias("seq")).select(
+        "database", "seq", F.lit("recover").alias("step"), *nothing, F.lit(False).alias("gap"))
+    missing = last_full.filter("full is null").select(
+        "database", F.lit(0).alias("seq"), F.lit("no_full_backup").alias("step"), *nothing, F.lit(False).alias("gap"))
+    return chain.unionByName(end).unionByName(missing)
 
 
 def fix_msg_mime_types(files: DataFrame, doc_pages: DataFrame, docs: DataFrame, as_of: dt.datetime,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.codes import SIGNIN_INTERRUPT_CODES
-from opsanalytics.functions.jsoncols import AUTH_DETAILS, NETWORKS, POLICIES, bad_json, json_array
+from opsanalytics.functions.jsoncols import AUTH_DETAILS, NETWORKS, POLICIES, json_array, with_json_arrays
 from opsanalytics.functions.timecols import humanize_age, ts_lit, week_start
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.tables import read_table
@@ -173,18 +173,15 @@ def legacy_auth_protocols(signin_log: DataFrame) -> DataFrame:
 
 def flatten_signins(signin_log: DataFrame) -> DataFrame:
     """Sign-ins with their JSON text columns parsed into typed arrays and a flag for unparsable JSON."""
-    auth = json_array("auth_details", AUTH_DETAILS)
-    pol = json_array("policies", POLICIES)
-    net = json_array("networks", NETWORKS)
-    return signin_log.select(
+    parsed = with_json_arrays(
+        signin_log.select("ts", "upn", "app", "client_app", "auth_details", "policies", "networks"),
+        {"auth_details": AUTH_DETAILS, "policies": POLICIES, "networks": NETWORKS})
+    return parsed.select(
         "ts", "upn", "app", "client_app",
-        F.transform(auth, lambda s: s.getField("authenticationMethod")).alias("methods"),
-        F.transform(auth, lambda s: s.getField("succeeded")).alias("passed"),
-        F.transform(pol, lambda p: p.getField("displayName")).alias("policy_names"),
-        F.transform(pol, lambda p: p.getField("result")).alias("policy_results"),
-        F.get(net, 0).getField("networkNames").alias("network_names"),
-        (bad_json("auth_details") | bad_json("policies") | bad_json("networks")).alias("bad_json"),
-    )
+        F.col("auth_details.authenticationMethod").alias("methods"), F.col("auth_details.succeeded").alias("passed"),
+        F.col("policies.displayName").alias("policy_names"), F.col("policies.result").alias("policy_results"),
+        F.get("networks", 0).getField("networkNames").alias("network_names"),
+        (F.col("bad_auth_details") | F.col("bad_policies") | F.col("bad_networks")).alias("bad_json"))
 
 
 def device_inventory(signin_log: DataFrame, log_type: str = "DeviceInventory") -> DataFrame:

@@ -95,3 +95,36 @@ def ingest_dedup(spark: SparkSession, batch: DataFrame, store_path: str, keys: l
 def replace_table(df: DataFrame, path: str) -> None:
     """Overwrite a table in full. ``path`` must not be read by ``df``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def update_with_audit(spark: SparkSession, path: str, schema: StructType, partition: str, key: str, changes: dict[str, F.Column],
+                      where: F.Column, audit_path: str, run: str) -> DataFrame:
+    """Set columns of a stored table where ``where`` holds, and return the audit of this run: one row for
+    each changed value, (partition, key, column, old_value, new_value).
+
+    Only partitions with a changed value are written again. ``changes`` maps columns, not the partition's, to
+    their new values. Everything is first computed into ``audit_path`` under the name of the run, which must be
+    new for each update; a run that failed half-way is finished by calling it again, with nothing lost or
+    recorded twice. Rows whose value stays the same are neither changed nor recorded."""
+    audit, copy = (os.path.join(audit_path, part, f"run={run}") for part in ("changes", "partitions"))
+    table = spark.read.schema(schema).parquet(path)
+    if not finished(spark, audit):
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("old_value"), new.cast(
+            "string").alias("new_value")) for c, new in changes.items()])).alias("value")
+        rows = table.filter(where).select(partition, F.col(key).alias("key"), values).select(partition, "key", "value.*")
+        rows.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).write.mode("overwrite").parquet(audit)
+    changed = spark.read.parquet(audit)
+    if not finished(spark, copy):
+        touched = [r[0] for r in changed.select(partition).distinct().collect()]  # partitions, as few as the table has
+        here = F.col(partition).isin([v for v in touched if v is not None]) | (F.col(partition).isNull() & F.lit(None in touched))
+        table.filter(here).withColumns({c: F.when(where, new).otherwise(F.col(c)) for c, new in changes.items()}).write.mode(
+            "overwrite").parquet(copy)
+    spark.read.schema(schema).parquet(copy).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition).parquet(path)
+    return changed
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """True if a write to the folder has completed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)

@@ -73,3 +73,28 @@ def test_failed_logons_per_hour_on_loaded_table_reads_only_its_dates(spark, sf,
     raw = security.failed_logons_per_hour(read_table(spark, sf, "security_log"), as_of)
     assert rows_of_df(report) == rows_of_df(raw)
     assert report.count() > 0
+
+
+def test_mail_fix_rewrites_only_touched_partitions(spark, sf, tmp_path):
+    import glob
+    import os
+
+    from opsanalytics.sources.stored import update_with_audit
+    table = str(tmp_path / "users")
+    assert_matches_sql(loads.mail_fix_audit_job(spark, sf, table), loads.MAIL_FIX_AUDIT_SQL, sf)
+    schema = read_table(spark, sf, "directory_users").schema
+    stored = spark.read.schema(schema).parquet(table)
+    assert stored.count() == read_table(spark, sf, "directory_users").count()
+    assert stored.filter("mail != lower(trim(mail))").count() == 0
+    one = stored.filter("company_code = '100'").first().sam
+    before = {p: set(os.listdir(p)) for p in glob.glob(f"{table}/company_code=*")}
+
+    def rename():
+        return update_with_audit(spark, table, schema, "company_code", "sam", {"title": F.lit("Lead"), "office": F.col("office")},
+                                 F.col("sam") == one, str(tmp_path / "audit"), "rename").collect()
+
+    first = rename()
+    assert [(r.company_code, r.key, r.column, r.new_value) for r in first] == [("100", one, "title", "Lead")]
+    changed = [os.path.basename(p) for p in before if set(os.listdir(p)) != before[p]]
+    assert changed == ["company_code=100"] and rename() == first  # a repeated run records nothing twice
+    assert [r.title for r in spark.read.schema(schema).parquet(table).filter(F.col("sam") == one).collect()] == ["Lead"]

@@ -68,3 +68,13 @@ def test_legacy_details_activesync_is_legacy(spark):
 
 def test_legacy_auth_details_sql(spark, sf):
     assert_matches_sql(signins.legacy_auth_details_job(spark, sf), signins.LEGACY_AUTH_DETAILS_SQL, sf)
+
+
+def test_only_whole_json_arrays_are_accepted(spark):
+    from opsanalytics.functions.jsoncols import with_json_arrays
+    good = ['[]', ' [{"a":"x"}] ', '"[{\\"a\\":\\"x\\"}]"', '[{"a":null,"b":[1,{}]}]']
+    bad = ['[{"a":"x"}],"w":[2]', '[1],[2]', '[1]]', '[1],5],[', '[{"a":"x"}', '{"a":"x"}', 'text', '"text"', '[1]},{"x":[2]']
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad, "", "  ", None]], "t string")
+    got = with_json_arrays(rows, {"t": "array<struct<a:string>>"}).collect()
+    assert [r.bad_t for r in got] == [False] * len(good) + [True] * len(bad) + [False] * 3
+    assert [r.t is not None for r in got] == [True] * len(good) + [False] * (len(bad) + 3)

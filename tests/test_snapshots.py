@@ -127,25 +127,32 @@ def test_compatibility_and_encryption(spark):
     assert enc["app"] == (True, "Encrypted") and enc["master"][0] is False
 
 
-def test_version_status_numeric(spark):
-    srv = spark.createDataFrame([("a", "15.0.4123.1"), ("b", "15.0.999.1"), ("c", "9.0.1.1")],
-                                "server string, product_version string")
-    rel = spark.createDataFrame([(15, 2000, 4999, "SQL Server 2019", "Supported", None),
-                                 (15, 0, 1999, "SQL Server 2019 RTM", "Unsupported patch level", "CU")],
-                                "major int, min_build int, max_build int, product string, support_status string, "
-                                "update_to_install string")
-    got = {r.server: r.support_status for r in servers.version_support_status(srv, rel).collect()}
-    assert got == {"a": "Supported", "b": "Unsupported patch level", "c": "Unknown build"}
+def test_version_status_by_release_and_patch(spark):
+    # Made-up releases.
+    releases = spark.createDataFrame(
+        [("db", "2019", "15", "16", "15.0.4123", None), ("db", "2019 R2", "15.0.4200", "16", None, None),
+         ("db", "2012", "11", "12", "11.0.7001", "2022-07-12"), ("os", "2019", "15", None, None, None)],
+        "product string, release string, first_version string, next_version string, latest_patch string, support_ends string")
+    versions = ["15.0.999.1", "15.0.4123.0", "15.0.4200", "11.0.100", "16.0", "15", "n/a", None, "15.0.999.1"]
+    installed = spark.createDataFrame([(i, "DB ", v) for i, v in enumerate(versions)], "host int, product string, version string")
+    got = servers.version_support_status(installed, releases.withColumn("support_ends", releases.support_ends.cast("date")), AS_OF)
+    assert got.columns == ["host", "product", "version", "release", "support_status", "update_to_install"]
+    behind, unknown = ("2019", "update missing", "15.0.4123"), (None, "unknown version", None)
+    assert {r.host: tuple(r)[3:] for r in got.collect()} == {
+        0: behind, 1: ("2019", "supported", None), 2: ("2019 R2", "supported", None), 3: ("2012", "unsupported", "11.0.7001"),
+        4: unknown, 5: behind, 6: unknown, 7: unknown, 8: behind}
 
 
 def test_restore_chain(spark):
     names = ["db_log_20240101000000.log", "db_full_20240102000000.bak", "db_log_20240103000000.log",
-             "db_full_20240104000000.bak", "db_log_20240105000000+01.log", "other_log_20240101000000.log"]
+             "db_full_20240104000000.bak", "db_log_20240105000000+01.log", "db_log_20240106000001.log",
+             "other_log_20240101000000.log", "notes.txt", "db_full_20249904000000.bak", None]
     listing = spark.createDataFrame([("/b", n) for n in names], "directory string, name string")
-    rows = sorted((r.database, r.seq, r.step, r.name) for r in servers.backup_restore_chain(listing).collect())
-    assert rows == [("db", 1, "restore_full", "db_full_20240104000000.bak"),
-                    ("db", 2, "restore_log", "db_log_20240105000000+01.log"), ("db", 3, "recover", None),
-                    ("other", 0, "no_full_backup", None)]
+    rows = sorted((r.database, r.seq, r.step, r.name, r.gap) for r in servers.backup_restore_chain(listing).collect())
+    assert rows == [("db", 1, "restore_full", "db_full_20240104000000.bak", False),
+                    ("db", 2, "restore_log", "db_log_20240105000000+01.log", False),
+                    ("db", 3, "restore_log", "db_log_20240106000001.log", True), ("db", 4, "recover", None, False),
+                    ("other", 0, "no_full_backup", None, False)]
 
 
 def test_mime_fix_and_mask(spark):
@@ -318,3 +325,7 @@ def test_reports_over_devices_and_host_events(spark, sf):
     assert stale.filter("directory_groups > 0").count() > 0 and stale.filter("last_sync > '2026-01-01'").count() == 0
     plan = directory.group_sync_plan_job(spark, sf)
     assert {r.action for r in plan.select("action").distinct().collect()} == {"add", "remove"}
+
+
+def test_client_support_status(spark, sf):
+    assert_matches_sql(servers.client_support_status_job(spark, sf), servers.CLIENT_SUPPORT_STATUS_SQL, sf)
