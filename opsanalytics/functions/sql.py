@@ -21,11 +21,18 @@ FUNCTIONS = {
 
 
 def register(spark: SparkSession) -> None:
-    """Create the temporary SQL functions and the ``date_list(start, stop)`` table function."""
+    """Create the temporary SQL functions and two table functions: ``date_list(start, stop)``, both days
+    included, and ``hour_list(start, stop)``, the hours that the time from ``start`` up to ``stop`` touches.
+
+    Called for each row, as in ``FROM sessions, LATERAL hour_list(login_time, logout_time)``, they add no join:
+    Spark plans them as a step that generates rows."""
     for name, (params, returns, body) in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION date_list(start DATE, stop DATE) RETURNS TABLE (day DATE) "
               "RETURN SELECT explode(sequence(start, stop)) AS day")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION hour_list(start TIMESTAMP, stop TIMESTAMP) RETURNS TABLE (hour TIMESTAMP) "
+              "RETURN SELECT explode(sequence(date_trunc('HOUR', start), date_trunc('HOUR', stop - INTERVAL 1 MICROSECOND), "
+              "INTERVAL 1 HOUR)) AS hour")
 
 
 def failed_logons_per_hour_sql(spark: SparkSession, security_log: DataFrame, as_of: str, days: int = 3) -> DataFrame:

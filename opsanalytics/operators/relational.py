@@ -56,20 +56,22 @@ def two_sided_difference(left: DataFrame, right: DataFrame, key: str) -> DataFra
 
 def lookup_with_fallback(wanted: DataFrame, directory: DataFrame, keys: list[tuple[str, str]],
                          payload: list[str]) -> DataFrame:
-    """Match each wanted row on the first key pair that finds a directory row
-    (case-insensitive), keeping rows that match nothing. ``keys``: [(wanted column,
-    directory column), ...] in order of preference; ``payload``: directory columns to bring."""
-    out = wanted
-    picks = []
-    for i, (wcol, dcol) in enumerate(keys):
-        side = directory.groupBy(F.lower(F.trim(dcol)).alias(f"_k{i}")).agg(
-            F.min(F.struct(*[F.col(p) for p in payload])).alias(f"_m{i}"))
-        out = out.withColumn(f"_k{i}", F.lower(F.trim(wcol))).join(side, f"_k{i}", "left").drop(f"_k{i}")
-        picks.append(F.col(f"_m{i}"))
-    chosen = F.coalesce(*picks)
-    matched_on = F.coalesce(*[F.when(F.col(f"_m{i}").isNotNull(), F.lit(k[0])) for i, k in enumerate(keys)])
-    return out.select(*wanted.columns, *[chosen.getField(p).alias(p) for p in payload],
-                      matched_on.alias("matched_on"))
+    """``wanted`` rows with ``payload`` columns of the directory row that the first key finding any leads to.
+
+    ``keys``: [(wanted column, directory column), ...] in order of preference. They are compared trimmed and
+    without regard to case; null and blank texts match nothing. Adds ``matched_on``, the directory column that
+    found rows (null if none did), and ``matches``, their number; only a single match brings its payload.
+    A later key never adds to what an earlier one found. Rows that match nothing stay."""
+    out, found = wanted, []
+    for i, (mine, theirs) in enumerate(keys):
+        key = F.lower(F.trim(F.col(theirs)))
+        side = directory.filter(key != "").groupBy(key.alias(f"_k{i}")).agg(
+            F.struct(F.lit(theirs).alias("on"), F.count("*").alias("matches"), F.min(F.struct(*payload)).alias("row")).alias(f"_m{i}"))
+        out = out.withColumn(f"_w{i}", F.lower(F.trim(F.col(mine)))).join(side, F.col(f"_w{i}") == F.col(f"_k{i}"), "left")
+        found.append(F.col(f"_m{i}"))
+    best = F.coalesce(*found)
+    return out.select(*wanted.columns, best["on"].alias("matched_on"), F.coalesce(best["matches"], F.lit(0)).cast("long").alias("matches"),
+                      *[F.when(best["matches"] == 1, best["row"][p]).alias(p) for p in payload])
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -6,10 +6,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.codes import REPORT_OUTCOME, SESSION_STATUS, decode
+from opsanalytics.functions.sql import register
 from opsanalytics.functions.timecols import (
     boundaries_between,
     round_to_month,
@@ -517,3 +518,46 @@ def maintenance_runtime_stats(commands: DataFrame, day: dt.date | None = None) -
 def top_expensive_queries_job(spark: SparkSession, folder: str, metric: str = "total_run_seconds",
                               k: int = 30) -> DataFrame:
     return top_expensive_reports(read_table(spark, folder, "report_runs"), metric, k)
+
+
+def session_concurrency(login_history: DataFrame, until: dt.datetime) -> DataFrame:
+    """Sessions, users and the peak of simultaneous sessions for each client and hour before ``until``.
+
+    Equal rows count once. A session lasts from its login up to its logout; without a known length it is left
+    out. Within an hour sessions are counted as steps up and down at each moment, so no session is compared
+    with another, and a client's hours are worked on apart from each other."""
+    spark = login_history.sparkSession
+    register(spark)
+    sessions = login_history.distinct().filter("logout_time > login_time").select(
+        F.trim("client").alias("client"), "user_id", "login_time", "logout_time",
+        F.least("logout_time", ts_lit(until)).alias("counted_until")).filter("counted_until > login_time")
+    hourly = spark.sql("SELECT client, user_id, hour, greatest(login_time, hour) AS opened, logout_time AS closed "
+                       "FROM {sessions}, LATERAL hour_list(login_time, counted_until)", sessions=sessions)
+    users = hourly.groupBy("client", "hour", "user_id").agg(F.count("*").alias("n")).groupBy("client", "hour").agg(
+        F.sum("n").alias("sessions"), F.count("user_id").alias("users"))
+    steps = F.explode(F.array(F.struct(F.col("opened").alias("moment"), F.lit(1).alias("step")),
+                              F.struct(F.col("closed").alias("moment"), F.lit(-1).alias("step"))))
+    moments = hourly.select("client", "hour", steps.alias("s")).filter("s.moment < hour + INTERVAL 1 HOUR").groupBy(
+        "client", "hour", "s.moment").agg(F.sum("s.step").alias("step"))
+    so_far = F.sum("step").over(Window.partitionBy("client", "hour").orderBy("moment"))
+    peaks = moments.select(F.col("client").alias("_client"), F.col("hour").alias("_hour"), so_far.alias("open")).groupBy(
+        "_client", "_hour").agg(F.max("open").alias("peak"))
+    same = F.col("client").eqNullSafe(F.col("_client")) & (F.col("hour") == F.col("_hour"))
+    return users.join(peaks, same).select("client", "hour", "sessions", "users", "peak")
+
+
+SESSION_CONCURRENCY_SQL = """
+WITH s AS (SELECT row_number() OVER () AS id, trim(client, ' ') AS client, user_id, login_time, logout_time
+           FROM (SELECT DISTINCT * FROM login_history) WHERE logout_time > login_time),
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', login_time), logout_time - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour FROM s),
+k AS (SELECT *, greatest(login_time, hour) AS opened FROM h WHERE hour < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+p AS (SELECT a.client, a.hour, a.id, count(*) AS n FROM k a JOIN k b ON a.client = b.client AND a.hour = b.hour
+        AND b.opened <= a.opened AND b.logout_time > a.opened GROUP BY ALL)
+SELECT client, hour, count(*) AS sessions, count(DISTINCT user_id) AS users, max(n) AS peak
+FROM k JOIN p USING (client, hour, id) GROUP BY client, hour
+"""
+
+
+def session_concurrency_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Hourly sessions, users and peaks of each client, to size licences."""
+    return session_concurrency(read_table(spark, folder, "login_history"), resolve_as_of(spark, as_of))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsanalytics.functions.timecols import ts_lit
+from opsanalytics.operators.relational import lookup_with_fallback
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.tables import read_table
 
@@ -185,3 +186,36 @@ def room_activity(rooms: DataFrame, calendar: DataFrame, as_of: dt.datetime, day
                              & (F.col("start") <= now + F.expr(f"INTERVAL {days} DAYS")))
     latest = window.groupBy(F.lower("room").alias("k")).agg(F.max("start").alias("latest_meeting"))
     return rooms.withColumn("k", F.lower("room")).join(latest, "k", "left").drop("k")
+
+
+def account_owners(accounts: DataFrame, users: DataFrame) -> DataFrame:
+    """Owner of each external account (service, account): the user with that mail or, if there is none, with
+    that principal name: (service, account, matched_by, owners, sam, status)."""
+    found = lookup_with_fallback(accounts.distinct(), users, [("account", "mail"), ("account", "upn")], ["sam", "enabled"])
+    status = F.when(F.col("matches") == 0, "missing").when(F.col("matches") > 1, "ambiguous").when(
+        F.col("enabled"), "enabled").otherwise("disabled")
+    return found.select("service", "account", F.col("matched_on").alias("matched_by"), F.col("matches").alias("owners"),
+                        "sam", status.alias("status"))
+
+
+def external_account_owners_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Who owns the accounts seen in cloud sign-ins and as mail recipients, to find those nobody active owns."""
+    cloud, mail = (read_table(spark, folder, t).select(F.lit(s).alias("service"), F.col(c).alias("account")).distinct()
+                   for t, s, c in (("signin_log", "cloud", "upn"), ("mail_flow", "mail", "recipient")))
+    return account_owners(cloud.unionByName(mail).filter("account is not null"), read_table(spark, folder, "directory_users"))
+
+
+EXTERNAL_ACCOUNT_OWNERS_SQL = """
+WITH a AS (SELECT DISTINCT 'cloud' AS service, upn AS account FROM signin_log WHERE upn IS NOT NULL
+           UNION ALL SELECT DISTINCT 'mail', recipient FROM mail_flow WHERE recipient IS NOT NULL),
+u AS (SELECT sam, enabled, nullif(lower(trim(mail, ' ')), '') AS mail, nullif(lower(trim(upn, ' ')), '') AS upn FROM directory_users),
+m AS (SELECT service, account, list({'sam': u.sam, 'enabled': u.enabled}) FILTER (u.sam IS NOT NULL) AS found
+      FROM a LEFT JOIN u ON u.mail = lower(trim(account, ' ')) GROUP BY ALL),
+p AS (SELECT service, account, list({'sam': u.sam, 'enabled': u.enabled}) FILTER (u.sam IS NOT NULL) AS found
+      FROM a LEFT JOIN u ON u.upn = lower(trim(account, ' ')) GROUP BY ALL),
+b AS (SELECT service, account, CASE WHEN m.found IS NOT NULL THEN 'mail' WHEN p.found IS NOT NULL THEN 'upn' END AS matched_by,
+             coalesce(m.found, p.found) AS found FROM m JOIN p USING (service, account))
+SELECT service, account, matched_by, coalesce(len(found), 0) AS owners, CASE WHEN len(found) = 1 THEN found[1].sam END AS sam,
+       CASE WHEN found IS NULL THEN 'missing' WHEN len(found) > 1 THEN 'ambiguous' WHEN found[1].enabled THEN 'enabled' ELSE 'disabled' END AS status
+FROM b
+"""

@@ -282,3 +282,44 @@ SELECT ts, event_id, target_account, computer, workstation, ip_address, code,
                 CASE WHEN event_id = 4624 THEN 'success' END, 'unknown') AS reason
 FROM r
 """
+
+
+def lockout_sources(security_log: DataFrame, hours: int = 24) -> DataFrame:
+    """Failed logons of each locked account in the ``hours`` up to the lockout, how many addresses they came from
+    and the address of most of them: (account_key, locked_at, failures, addresses, top_address).
+
+    Equal rows count once. Lockouts and failures meet by account and day, so that the days of an account that
+    fails all the time are compared apart from each other."""
+    events = security_log.filter(F.col("event_id").isin(4740, 4625)).distinct().select(
+        "event_id", "ts", account_key("target_account").alias("account_key"),
+        F.regexp_replace(F.trim("ip_address"), "(?i)^::ffff:", "").alias("address"))
+    locked = events.filter("event_id = 4740").select("account_key", F.col("ts").alias("locked_at")).distinct()
+    window = F.expr(f"INTERVAL {hours} HOURS")
+    days = F.explode(F.sequence(F.to_date(F.col("locked_at") - window), F.to_date("locked_at"))).alias("day")
+    failed = events.filter("event_id = 4625").select(
+        F.col("account_key").alias("_key"), F.to_date("ts").alias("_day"), "ts", F.when(~F.col("address").isin("", "-"), F.col("address")).alias("address"))
+    near = locked.select("*", days).join(failed, (F.col("account_key") == F.col("_key")) & (F.col("day") == F.col("_day")) & (
+        F.col("ts") <= F.col("locked_at")) & (F.col("ts") >= F.col("locked_at") - window))
+    by_address = near.groupBy("account_key", "locked_at", "address").agg(F.count("*").alias("failures"))
+    most = F.min(F.when(F.col("address").isNotNull(), F.struct((-F.col("failures")).alias("n"), "address"))).getField("address")
+    found = by_address.groupBy("account_key", "locked_at").agg(
+        F.sum("failures").alias("failures"), F.count("address").alias("addresses"), most.alias("top_address"))
+    return locked.join(found, ["account_key", "locked_at"], "left").na.fill(0, ["failures", "addresses"])
+
+
+LOCKOUT_SOURCES_SQL = r"""
+WITH e AS (SELECT DISTINCT * FROM security_log WHERE event_id IN (4740, 4625)),
+k AS (SELECT event_id, ts, regexp_replace(regexp_replace(regexp_replace(lower(trim(target_account)), '^[^\\]*\\', ''), '@.*$', ''), '\$$', '') AS account_key,
+             nullif(nullif(regexp_replace(trim(ip_address, ' '), '^::ffff:', '', 'i'), ''), '-') AS address FROM e),
+l AS (SELECT DISTINCT account_key, ts AS locked_at FROM k WHERE event_id = 4740),
+f AS (SELECT l.account_key, locked_at, address, count(*) AS n FROM l JOIN k ON k.event_id = 4625 AND k.account_key = l.account_key
+        AND ts BETWEEN locked_at - INTERVAL 24 HOUR AND locked_at GROUP BY ALL)
+SELECT account_key, locked_at, coalesce(sum(n), 0)::BIGINT AS failures, count(address) AS addresses,
+       (list(address ORDER BY n DESC, address) FILTER (address IS NOT NULL))[1] AS top_address
+FROM l LEFT JOIN f USING (account_key, locked_at) GROUP BY ALL
+"""
+
+
+def lockout_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the failed logons before each account lockout came from."""
+    return lockout_sources(read_table(spark, folder, "security_log"))

@@ -303,3 +303,38 @@ def extract_attachments(messages: DataFrame, start: dt.datetime, end: dt.datetim
     renamed = F.when(is_first, F.col("file_name")).otherwise(
         F.concat(stem, F.lit(" ("), F.col("message_id"), F.lit("-"), F.col("pos").cast("string"), F.lit(")"), ext))
     return rows.select("message_id", renamed.alias("file_name"), "content", F.length("content").alias("bytes"))
+
+
+def disk_full_forecast(perf_counters: DataFrame) -> DataFrame:
+    """Straight-line trend of each disk's free megabytes, and the days left until it is full.
+
+    A day counts with its smallest value, so a disk is one row a day before the line is fitted by least
+    squares. Disks seen on a single day have no line and are left out. ``days_left`` is null for a disk
+    that is not filling up, and 0 where the line has reached zero."""
+    free = perf_counters.filter(
+        (F.col("object_name") == "LogicalDisk") & (F.col("counter_name") == "Free Megabytes") & (F.col("instance_name") != "_Total")
+        & ~F.lower("instance_name").contains("harddiskvolume") & (F.abs("value") < float("inf")))  # NaN is above infinity
+    daily = free.groupBy("computer", "instance_name", F.to_date("ts").alias("day")).agg(F.min("value").alias("mb"))
+    number = F.datediff("day", F.lit("2000-01-01").cast("date")).cast("double")
+    lines = daily.groupBy("computer", "instance_name").agg(
+        F.max("day").alias("last_day"), F.regr_slope("mb", number).alias("mb_per_day"), F.avg("mb").alias("_mb"),
+        F.avg(number).alias("_day"), F.max(number).alias("_last"), F.count("*").alias("_days")).filter("_days > 1")
+    lines = lines.withColumn("line_mb", F.col("_mb") + F.col("mb_per_day") * (F.col("_last") - F.col("_day")))
+    left = F.when(F.col("mb_per_day") < -0.001, F.greatest(F.lit(0.0), -F.col("line_mb") / F.col("mb_per_day")))
+    return lines.select("computer", "instance_name", "last_day", "mb_per_day", "line_mb", left.alias("days_left"))
+
+
+DISK_FULL_FORECAST_SQL = """
+WITH d AS (SELECT computer, instance_name, CAST(timezone('UTC', ts) AS DATE) AS day, min(value) AS mb FROM perf_counters
+           WHERE object_name = 'LogicalDisk' AND counter_name = 'Free Megabytes' AND instance_name <> '_Total'
+             AND NOT contains(lower(instance_name), 'harddiskvolume') AND isfinite(value) GROUP BY ALL),
+l AS (SELECT computer, instance_name, max(day) AS last_day, regr_slope(mb, day - DATE '2000-01-01') AS mb_per_day,
+             regr_intercept(mb, day - DATE '2000-01-01') + regr_slope(mb, day - DATE '2000-01-01') * (max(day) - DATE '2000-01-01') AS line_mb
+      FROM d GROUP BY ALL HAVING count(*) > 1)
+SELECT *, CASE WHEN mb_per_day >= -0.001 THEN NULL WHEN line_mb <= 0 THEN 0 ELSE -line_mb / mb_per_day END AS days_left FROM l
+"""
+
+
+def disk_full_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until each logical disk is full."""
+    return disk_full_forecast(read_table(spark, folder, "perf_counters"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 REPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -44,11 +44,29 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType | str)
     return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
-def read_json_pages(spark: SparkSession, path: str, record_schema: StructType) -> DataFrame:
-    """Records of saved paged API responses, each page a JSON document holding ``value[]``."""
-    from pyspark.sql.types import ArrayType, StructField
-    page = StructType([StructField("value", ArrayType(record_schema), True)])
-    return spark.read.schema(page).option("multiLine", True).json(path).select(F.inline("value"))
+NEXT_PAGE = "@odata.nextLink"
+
+
+def read_json_pages(spark: SparkSession, path: str, record_schema: StructType, page_name: str = r"([^/]+)$") -> DataFrame:
+    """Records of a saved paged API response. Each page is a JSON document with its records in ``value`` and, but
+    for the last page, the name of the next one in ``@odata.nextLink``.
+
+    The pages are read in parallel rather than one after the other: the links are only used to check that
+    every linked page is there and that they form a single chain, else ``ValueError`` is raised.
+    ``page_name`` takes a page's name from its path."""
+    page = StructType([StructField("value", ArrayType(record_schema)), StructField(NEXT_PAGE, StringType())])
+    pages = spark.read.schema(page).option("multiLine", True).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option(
+        "recursiveFileLookup", True).json(path)
+    links = pages.select(F.regexp_extract("_metadata.file_path", page_name, 1).alias("page"), F.col(f"`{NEXT_PAGE}`").alias("next"))
+    linked = links.select(F.regexp_extract("next", page_name, 1).alias("page"), F.lit(1).alias("linked")).filter("page != ''")
+    ends = links.select("page", F.lit(1).alias("saved")).join(linked, "page", "full_outer").agg(
+        F.min(F.when(F.col("saved").isNull(), F.col("page"))).alias("missing"), F.count(F.when(F.col("linked").isNull(), 1)).alias("firsts"),
+        F.count("*").alias("pages")).first()
+    if ends.missing is not None:
+        raise ValueError(f"page {ends.missing} is linked but was not saved")
+    if ends.pages and ends.firsts != 1:
+        raise ValueError(f"the pages form {ends.firsts} chains instead of one")
+    return pages.select(F.inline("value"))
 
 
 def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: StructType | None = None) -> DataFrame:

@@ -298,12 +298,13 @@ def test_relational_helpers(spark):
     right = spark.createDataFrame([("b",), ("c",)], "k string")
     assert {(r.k, r.side) for r in relational.two_sided_difference(left, right, "k").collect()} == {
         ("a", "left_only"), ("c", "right_only")}
-    wanted = spark.createDataFrame([("x@a", "x"), ("nomail", "Y"), ("z@a", "q")], "mail string, upn string")
-    directory_df = spark.createDataFrame([("X@A", "u1", "sam1"), ("m", "y", "sam2")], "mail string, upn string, "
-                                                                                       "sam string")
-    got = {r.upn: (r.sam, r.matched_on) for r in relational.lookup_with_fallback(
-        wanted, directory_df, [("mail", "mail"), ("upn", "upn")], ["sam"]).collect()}
-    assert got == {"x": ("sam1", "mail"), "Y": ("sam2", "upn"), "q": (None, None)}
+    wanted = spark.createDataFrame([("x@a", "x"), ("nomail", "Y"), ("z@a", "q"), (" ", None), ("two", "y")], "mail string, upn string")
+    users = spark.createDataFrame([("X@A", "u1", "sam1"), ("m", "y ", "sam2"), ("two", "a", "sam3"), ("Two", "b", "sam4"),
+                                   ("x", "x", "sam5"), ("", None, "sam6")], "mail string, upn string, sam string")
+    got = {r.mail: tuple(r)[2:] for r in relational.lookup_with_fallback(
+        wanted, users, [("mail", "mail"), ("upn", "upn")], ["sam"]).collect()}
+    assert got == {"x@a": ("mail", 1, "sam1"), "nomail": ("upn", 1, "sam2"), "z@a": (None, 0, None), " ": (None, 0, None),
+                   "two": ("mail", 2, None)}
 
 
 def test_time_spine(spark):

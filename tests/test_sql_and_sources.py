@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsanalytics.functions import sql as sqlf
@@ -40,12 +41,21 @@ def test_directory_time_and_key_values(spark):
 
 def test_json_pages(spark, tmp_path):
     # made-up paged API responses for the test
-    for i, page in enumerate([[{"id": "r1", "capacity": 4}], [{"id": "r2", "capacity": None}, {"id": "r3"}]]):
-        (tmp_path / f"page{i}.json").write_text(json.dumps({"@odata.nextLink": "x", "value": page}, indent=2))
+    def save(i, page, **following):
+        (tmp_path / f"page{i}.json").write_text(json.dumps({"value": page} | following, indent=2))
+
+    save(0, [{"id": "r1", "capacity": 4}], **{files.NEXT_PAGE: "https://api.example/pages/page1.json"})
+    save(1, [{"id": "r2", "capacity": None}, {"id": "r3"}])
     from pyspark.sql.types import IntegerType, StringType, StructField, StructType
     schema = StructType([StructField("id", StringType()), StructField("capacity", IntegerType())])
     got = {(r.id, r.capacity) for r in files.read_json_pages(spark, str(tmp_path), schema).collect()}
     assert got == {("r1", 4), ("r2", None), ("r3", None)}
+    save(2, [])
+    with pytest.raises(ValueError, match="2 chains"):
+        files.read_json_pages(spark, str(tmp_path), schema)
+    save(2, [], **{files.NEXT_PAGE: "page3.json"})
+    with pytest.raises(ValueError, match="page3.json is linked"):
+        files.read_json_pages(spark, str(tmp_path), schema)
 
 
 def test_rotated_logs_and_listing(spark, tmp_path):
