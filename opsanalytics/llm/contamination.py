@@ -139,9 +139,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                     window: int = WINDOW) -> DataFrame:
     """``docs`` with the words of benchmark windows cut out of ``text_col``; other texts unchanged.
 
-    What stands between the remaining words stays. Ids must be unique; rows with a null id stay
-    unchanged. Texts are joined to their hits by id."""
-    hit = find_contamination(docs, benchmark, id_col, text_col, window).filter(F.size("hits") > 0)
+    What stands between the remaining words stays. Repeated rows stay as many as they are, but rows that share
+    an id must share their text; rows with a null id stay unchanged. Texts are joined to their hits by id."""
+    hit = find_contamination(docs, benchmark, id_col, text_col, window).filter(F.size("hits") > 0).dropDuplicates(["id"])
     hit = checked_broadcast(hit.select(F.col("id").alias("_hit_id"), F.col("hits").alias("_hits")),
                             MAX_BROADCAST_WINDOWS)
     gaps = F.split(F.col(text_col), r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", -1)

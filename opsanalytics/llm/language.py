@@ -36,6 +36,14 @@ SUFFIX_TRUST = 0.8
 MAX_BROADCAST_HOSTS = 200_000
 
 
+def primary_language(tag: Column) -> Column:
+    """Language of a declared tag without region or script: ``en`` for ``en-GB``; null for anything else.
+
+    So there are never more languages than two or three letters can name, whatever the texts declare."""
+    first = F.regexp_extract(F.lower(F.trim(tag)), "^([a-z]{2,3})(?:[-_][a-z0-9]+)*$", 1)
+    return F.when(~first.isin("", UNKNOWN), first)
+
+
 def _byte_classes() -> np.ndarray:
     """ASCII letters in lower case, bytes of other characters as they are, all else a space."""
     table = np.full(256, 32, np.uint32)
@@ -72,9 +80,8 @@ def train(docs: DataFrame, text_col: str, declared_col: str, id_col: str) -> tup
 
     Uses at most about ``SAMPLE`` texts of each language, chosen by a hash of their id."""
     ship_package(docs.sparkSession)
-    told = docs.select(F.col(text_col).alias("text"), F.lower(F.trim(F.col(declared_col))).alias("declared"),
-                       F.xxhash64(F.col(id_col)).alias("pick")).filter(
-                           ~F.coalesce("declared", F.lit("")).isin("", UNKNOWN))
+    told = docs.select(F.col(text_col).alias("text"), primary_language(F.col(declared_col)).alias("declared"),
+                       F.xxhash64(F.col(id_col)).alias("pick")).filter("declared is not null")
     sizes = cut(told.groupBy("declared").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS))
     sample = told.join(F.broadcast(sizes), "declared").filter(
         F.pmod("pick", F.lit(1 << 40)) < F.lit(float(SAMPLE << 40)) / F.col("texts"))
@@ -124,9 +131,11 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
 
     ``language`` is ``und`` for texts without a letter (null, empty, numbers only) and for those that
     are more likely gibberish, or in some other language, than in a known one.
-    ``from_text`` is the probability of the language by its letters alone. A null or unknown
+    A text that no known language fits has the language it declares if too few texts declare that one
+    for it to be known; ``en-GB`` counts as ``en``. Of equally likely languages the first by name counts.
+    ``from_text`` is the probability of the language by its letters alone. A null or malformed
     declaration, and a null host, say nothing. Without any declared language nothing can be judged:
-    all is ``und``, with a null confidence."""
+    all is ``und``, with a null confidence. An empty table gives an empty result."""
     known, model = train(docs, text_col, declared_col, id_col)
     if not known:
         return docs.withColumn("_language", F.struct(F.lit(UNKNOWN).alias("language"), *[
@@ -134,7 +143,8 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
     names, columns = F.lit([*known, UNKNOWN]), docs.columns
     host = F.lower(host) if host is not None else F.lit(None).cast("string")
     rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), F.coalesce(
-        docs[text_col], F.lit("")).alias("text"), F.lower(F.trim(docs[declared_col])).alias("declared"), host.alias("host")).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
+        docs[text_col], F.lit("")).alias("text"), primary_language(docs[declared_col]).alias("declared"), host.alias("host")).withColumn(
+            "lettered", F.col("text").rlike(r"\p{L}"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +198,9 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", de
         name, F.col("ending"), SUFFIX_TRUST)), F.coalesce("prior", prior), lambda x, p: x + F.log(p))
     found = found.withColumn("ending", ending).withColumn("p", _normalised(fused)).withColumn("alone", _normalised(F.col("logs")))
     at = F.array_position("p", F.array_max("p")).cast("int")
-    verdict = F.struct(F.when(F.col("lettered"), F.element_at(names, at)).otherwise(UNKNOWN).alias("language"),
+    best, rare = F.element_at(names, at), ~F.array_contains(F.lit(known), F.col("declared"))
+    best = F.when((best == UNKNOWN) & rare, F.col("declared")).otherwise(best)
+    verdict = F.struct(F.when(F.col("lettered"), best).otherwise(UNKNOWN).alias("language"),
                        F.when(F.col("lettered"), F.array_max("p")).otherwise(0.0).alias("confidence"),
                        F.when(F.col("lettered"), F.element_at("alone", at)).otherwise(0.0).alias("from_text"))
     return found.select(*[F.col("row")[c].alias(c) for c in columns], verdict.alias("_language"))
@@ -200,7 +212,8 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no known language; all else as it was.
+    """``docs`` without those in no known language; all else as it was. Documents that declare a language too
+    rare to be known stay.
 
     If no language is declared anywhere, nothing was judged and all documents stay."""
     judged = identify(docs, host=F.col("source"))

@@ -5,7 +5,8 @@ always count. Looser patterns propose further spans. Three labelers vote on ever
 pattern, a gazetteer (name endings, dialling codes, card issuers, routable networks) and the
 words before it. Expectation-maximisation over the counts of all vote combinations estimates how reliable
 each labeler is, and the resulting probabilities train a logistic classifier of spans, which
-decides on the proposed ones. Spark counts the combinations over the whole corpus; there are at
+decides on the proposed ones that both other labelers vote for: digits that merely look like a number
+to call, such as dates and order numbers, stay. Spark counts the combinations over the whole corpus; there are at
 most a few hundred, whatever its size, and the model is fitted to those counts. The model is then
 an ordinary column expression: texts are scanned twice and never shuffled."""
 
@@ -47,7 +48,7 @@ CUES = {
 }
 OTHER_CUES = r"(?:version|isbn|order|invoice|ticket|serial|page|article|part no|bestellung|commande|pedido)"
 CONTEXT = 40  # characters before a span in which cues count
-# Probability from which a proposed span is accepted: it takes more than one labeler.
+# Probability from which a proposed span is accepted.
 ACCEPT = 0.7
 SPAN = "struct<kind:int,start:int,end:int,value:string,strict:boolean>"
 VOTES = ["pattern", "gazetteer", "context"]
@@ -182,8 +183,11 @@ def fit(docs: DataFrame, text_col: str = "text") -> list[float]:
 def personal_spans(text: Column, weights: list[float]) -> Column:
     """Spans of personal data in ``text``, by kind and start: strict ones and accepted proposals."""
     text = F.coalesce(text, F.lit(""))
-    return F.sort_array(F.filter(find_spans(text), lambda s: s["strict"] | (
-        _probability(weights, _features(s, text)) >= ACCEPT)))
+
+    def accepted(span: Column) -> Column:
+        return let(_features(span, text), lambda f: (f["gazetteer"] > 0) & (f["context"] > 0) & (_probability(weights, f) >= ACCEPT))
+
+    return F.sort_array(F.filter(find_spans(text), lambda s: s["strict"] | accepted(s)))
 
 
 def _listed(spans: Column) -> Column:
@@ -195,7 +199,8 @@ def _listed(spans: Column) -> Column:
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: strict spans counted by kind, a digest of them, and all spans as text.
 
-    Null and empty texts have none; each input row gives one row."""
+    Null and empty texts have none; each input row gives one row, repeated rows too, and an empty table none.
+    Texts are read whole, however long; other columns are ignored."""
     found = docs.select("doc_id", personal_spans(F.col("text"), fit(docs)).alias("found")).withColumn(
         "base", F.filter("found", lambda s: s["strict"]))
     counts = [F.size(_of_kind(F.col("base"), i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]

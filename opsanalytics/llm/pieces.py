@@ -226,7 +226,8 @@ def _model_on_executors(spark: SparkSession, path: str) -> str:
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, token_ids, n_tokens, decoded) of every row.
 
-    ``decoded`` is the text got back from the ids, equal to the input for all valid texts. Null
+    ``decoded`` is the text got back from the ids, equal to the input but for the white-space marker ``▁``
+    itself, which comes back as a space. Null
     and empty texts have no ids and decode to an empty text. Repeated rows stay."""
     name = _model_on_executors(docs.sparkSession, model_file)
 
