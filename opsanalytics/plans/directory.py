@@ -426,6 +426,22 @@ def external_account_plan(leavers: DataFrame, accounts: DataFrame) -> DataFrame:
                       F.when(F.col("matches") == 1, F.col("account_id")).alias("account_id"))
 
 
+def external_account_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail accounts, as the mail flow shows them, of directory users that are disabled."""
+    leavers = read_table(spark, folder, "directory_users").filter("not enabled").select("sam", "mail").filter(~is_blank("mail"))
+    accounts = read_table(spark, folder, "mail_flow").filter(~is_blank("recipient")).select(F.col("recipient").alias("account_id")).distinct()
+    return external_account_plan(leavers, accounts.select("account_id", F.col("account_id").alias("email"), F.lit(True).alias("active")))
+
+
+EXTERNAL_ACCOUNT_PLAN_SQL = """
+WITH a AS (SELECT DISTINCT recipient AS account_id FROM mail_flow WHERE trim(recipient, ' ') <> ''),
+m AS (SELECT sam, mail, count(account_id) AS matches, min(account_id) AS account_id
+      FROM directory_users LEFT JOIN a ON lower(trim(account_id, ' ')) = lower(trim(mail, ' ')) WHERE NOT enabled AND trim(mail, ' ') <> '' GROUP BY ALL)
+SELECT sam, mail, matches, CASE matches WHEN 1 THEN 'deactivate' WHEN 0 THEN 'report_none' ELSE 'report_many' END AS action,
+       CASE WHEN matches = 1 THEN account_id END AS account_id FROM m
+"""
+
+
 def attribute_sync_plan(source_users: DataFrame, directory_users: DataFrame) -> DataFrame:
     """Copy the non-empty e-mail of active ERP users to the directory account with the same
     id where it differs. ``source_users``: (user_id, email, status)."""

@@ -14,7 +14,6 @@ from opsanalytics.functions.timecols import ts_lit
 from opsanalytics.plans.signins import succeeded
 from opsanalytics.operators.textsearch import join_substring
 from opsanalytics.session import as_of as resolve_as_of
-from opsanalytics.sources.files import list_files
 from opsanalytics.tables import read_table
 
 # Windows 10 build numbers and the release each belongs to.
@@ -166,9 +165,26 @@ def os_inventory_job(spark: SparkSession, folder: str, as_of=None, days: int = 3
     return os_inventory(signin_devices(read_table(spark, folder, "signin_log")), resolve_as_of(spark, as_of), days)
 
 
+def database_files(file_samples: DataFrame) -> DataFrame:
+    """Every database file once, as (directory, extension): the server and folder it lies in."""
+    path = r"^(.*)[\\/]([^\\/]*?)(?:\.([^.\\/]+))?$"
+    return file_samples.select("server", "physical_name").distinct().select(
+        F.concat_ws(" ", "server", F.regexp_extract("physical_name", path, 1)).alias("directory"),
+        F.lower(F.regexp_extract("physical_name", path, 3)).alias("extension"))
+
+
 def file_type_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """File counts by extension for every directory under ``folder`` (a table folder here)."""
-    return file_type_counts(list_files(spark, folder))
+    """How many database files of each type every folder of a server holds."""
+    return file_type_counts(database_files(read_table(spark, folder, "file_samples")))
+
+
+FILE_TYPE_COUNTS_SQL = r"""
+WITH f AS (SELECT DISTINCT server, physical_name FROM file_samples),
+e AS (SELECT server || ' ' || regexp_extract(physical_name, '^(.*)[\\/]', 1) AS directory,
+             coalesce(nullif(lower(regexp_extract(physical_name, '\.([^.\\/]+)$', 1)), ''), '(none)') AS extension, count(*) AS files FROM f GROUP BY ALL)
+SELECT directory, sum(files)::BIGINT AS files, string_agg(extension || ': ' || files, ', ' ORDER BY files DESC, extension) AS extensions
+FROM e GROUP BY directory
+"""
 
 
 def mfa_user_details_job(spark: SparkSession, folder: str) -> DataFrame:

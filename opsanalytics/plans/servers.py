@@ -338,3 +338,24 @@ SELECT *, CASE WHEN mb_per_day >= -0.001 THEN NULL WHEN line_mb <= 0 THEN 0 ELSE
 def disk_full_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Days until each logical disk is full."""
     return disk_full_forecast(read_table(spark, folder, "perf_counters"))
+
+
+def volumes_from_counters(file_samples: DataFrame, perf_counters: DataFrame) -> DataFrame:
+    """The volume that holds each database file, with the free and total bytes its newest counters tell; the total is
+    null for volumes without a counter of the free share."""
+    disks = perf_counters.filter((F.col("object_name") == "LogicalDisk") & F.col("counter_name").isin("Free Megabytes", "% Free Space"))
+    newest = disks.filter("value is not null").groupBy(
+        F.substring_index("computer", ".", 1).alias("server"), F.lower("instance_name").alias("volume")).agg(
+        *[F.max_by("value", F.when(F.col("counter_name") == c, F.col("ts"))).alias(n) for c, n in (("Free Megabytes", "mb"), ("% Free Space", "percent"))])
+    files = file_samples.select("server", "database_id", "file_id", F.substring_index("physical_name", "\\", 1).alias("mount_point")).distinct()
+    same = (files["server"] == newest["server"]) & (F.lower("mount_point") == F.col("volume"))
+    return files.join(newest, same).select(
+        files["server"], "database_id", "file_id", "mount_point", F.col("volume").alias("name"), (F.col("mb") * MB).alias("available_bytes"),
+        F.when(F.col("percent") > 0, F.col("mb") * MB * 100 / F.col("percent")).alias("total_bytes"))
+
+
+def volume_free_space_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Free and total space of the volumes that hold database files, least free first."""
+    files = read_table(spark, folder, "file_samples")
+    return volume_free_space(files.select("server", "database_id", "file_id").distinct(),
+                             volumes_from_counters(files, read_table(spark, folder, "perf_counters")))

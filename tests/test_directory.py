@@ -191,3 +191,7 @@ def test_members_same_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(graph, "REACH_BROADCAST_ROWS", 0)
     shuffled = {tuple(r) for r in directory.transitive_members(links, ["A", "D"]).collect()}
     assert broadcast == shuffled == {("a", "u3", 1), ("a", "u1", 2), ("a", "u2", 3), ("d", "u4", 1)}
+
+
+def test_external_account_plan(spark, sf):
+    assert_matches_sql(directory.external_account_plan_job(spark, sf), directory.EXTERNAL_ACCOUNT_PLAN_SQL, sf)

@@ -46,8 +46,7 @@ def test_file_type_counts(spark):
 
 
 def test_file_type_counts_job(spark, sf):
-    rows = inventory.file_type_counts_job(spark, sf).collect()
-    assert rows and "parquet" in rows[0].extensions
+    assert_matches_sql(inventory.file_type_counts_job(spark, sf), inventory.FILE_TYPE_COUNTS_SQL, sf)
 
 
 def test_mfa(spark, sf):
