@@ -59,6 +59,7 @@ def ingest_dedup(spark: SparkSession, batch: DataFrame, store_path: str, keys: l
     of a load follows the load's size, not the store's.
     """
     work_dir(spark, "ingest")
+    batch = batch.persist()  # read once for its rejects, its partitions and its rows
     ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
     if quarantine_path is not None:
         rejects = batch.filter(~ok).drop(*order).distinct()
@@ -89,6 +90,7 @@ def ingest_dedup(spark: SparkSession, batch: DataFrame, store_path: str, keys: l
     if partition is not None:
         writer = writer.partitionBy(partition[0])
     writer.parquet(store_path)
+    batch.unpersist()
     return new_rows
 
 
