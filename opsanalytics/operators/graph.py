@@ -34,9 +34,24 @@ def _edges_by_parent(edges: DataFrame) -> DataFrame:
     """Distinct (parent, child) edges, hash-partitioned by parent and checkpointed once.
 
     A checkpoint keeps its partitioning, so every round's join of the frontier on
-    ``node == parent`` shuffles only the frontier, never the edges again.
+    ``node == parent`` shuffles only the frontier, never the edges again. An adaptive plan
+    settles its partitioning only while it runs, too late for the checkpoint to know it.
     """
-    return _cut(edges.select("parent", "child").distinct().repartition("parent"))
+    conf = edges.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _cut(edges.select("parent", "child").distinct().repartition("parent"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _gathered(visited: DataFrame, rounds: int) -> DataFrame:
+    """``visited``, every ``GATHER_ROUNDS`` rounds stored anew as one table: in deep graphs a union of all
+    frontiers would have ever more parts to plan and to read."""
+    if rounds % GATHER_ROUNDS:
+        return visited
+    return _cut(visited.coalesce(int(visited.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _drop_acyclic_ends(edges: DataFrame, passes: int = 2) -> DataFrame:
@@ -59,6 +74,7 @@ def _drop_acyclic_ends(edges: DataFrame, passes: int = 2) -> DataFrame:
 # Reached (root, container, depth) rows up to which the set is broadcast to the member join:
 # a few MB, counted exactly by the walk's own checkpoint jobs.
 REACH_BROADCAST_ROWS = 100_000
+GATHER_ROUNDS = 10
 
 
 def _walk(container_edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
@@ -67,8 +83,7 @@ def _walk(container_edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]
     work_dir(spark, "graph")
     edges = _edges_by_parent(container_edges)
     frontier, total = _cut_counted(roots.select("root", F.col("root").alias("node")).distinct())
-    visited = frontier
-    levels = [frontier.withColumn("depth", F.lit(0))]
+    visited = frontier.withColumn("depth", F.lit(0))
     depth = 0
     while True:
         depth += 1
@@ -77,14 +92,10 @@ def _walk(container_edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]
         if added == 0:
             break
         total += added
-        levels.append(nxt.withColumn("depth", F.lit(depth)))
         # visited is a union of checkpointed frontiers, so its lineage stays one level deep
-        visited = visited.unionByName(nxt)
+        visited = _gathered(visited.unionByName(nxt.withColumn("depth", F.lit(depth))), depth)
         frontier = nxt
-    out = levels[0]
-    for df in levels[1:]:
-        out = out.unionByName(df)
-    return out, total
+    return visited, total
 
 
 def reachable_containers(container_edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -144,7 +155,7 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
         nxt, added = _cut_counted(step.distinct().join(visited, ["start", "node"], "left_anti"))
         if added == 0:
             break
-        visited = visited.unionByName(nxt)
+        visited = _gathered(visited.unionByName(nxt), depth)
         frontier = nxt
     out = found[0]
     for df in found[1:]:

@@ -195,3 +195,19 @@ def test_members_same_without_broadcast(spark, monkeypatch):
 
 def test_external_account_plan(spark, sf):
     assert_matches_sql(directory.external_account_plan_job(spark, sf), directory.EXTERNAL_ACCOUNT_PLAN_SQL, sf)
+
+
+def test_members_at_the_end_of_a_long_chain_of_groups(spark):
+    depth = 150
+    edges = [(f"g{i}", f"g{i + 1}", "group") for i in range(depth)] + [(f"g{depth}", "u", "user"), (f"g{depth}", "g0", "group")]
+    links = spark.createDataFrame(edges, "parent string, child string, child_type string")
+    found = graph.reachable_members(links, spark.createDataFrame([("g0",)], "root string"), "user").collect()
+    assert [tuple(r) for r in found] == [("g0", "u", depth + 1)]
+
+
+def test_a_round_shuffles_only_the_frontier(spark, sf):
+    links = read_table(spark, sf, "group_links").selectExpr("group_id AS parent", "member_id AS child")
+    edges = graph._edges_by_parent(links)
+    frontier = spark.range(10).selectExpr("CAST(id AS string) AS node").hint("merge")
+    plan = frontier.join(edges, frontier["node"] == edges["parent"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
