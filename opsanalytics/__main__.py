@@ -101,6 +101,7 @@ REPORTS = {
     "account_mentions": hostevents.account_mentions_job,
     "event_field_catalog": hostevents.event_field_catalog_job,
     "lockout_sources": security.lockout_sources_job,
+    "failed_logon_trend": security.failed_logon_trend_job,
     "client_support_status": servers.client_support_status_job,
     "volume_free_space": servers.volume_free_space_job,
     "disk_full_forecast": servers.disk_full_forecast_job,

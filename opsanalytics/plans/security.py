@@ -15,6 +15,7 @@ from opsanalytics.functions.codes import (
     normalized_code,
     sql_case,
 )
+from opsanalytics.functions.sql import failed_logons_per_hour_sql
 from opsanalytics.functions.timecols import ts_lit, within_lookback
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.session import state_root
@@ -323,3 +324,11 @@ FROM l LEFT JOIN f USING (account_key, locked_at) GROUP BY ALL
 def lockout_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where the failed logons before each account lockout came from."""
     return lockout_sources(read_table(spark, folder, "security_log"))
+
+
+def failed_logon_trend_job(spark: SparkSession, folder: str, as_of=None, days: int = 90) -> DataFrame:
+    """Hourly failed logons of a quarter, written in SQL with the library's SQL functions."""
+    return failed_logons_per_hour_sql(spark, read_table(spark, folder, "security_log"), str(resolve_as_of(spark, as_of)), days)
+
+
+FAILED_LOGON_TREND_SQL = FAILED_LOGONS_PER_HOUR_SQL.replace("INTERVAL 3 DAY", "INTERVAL 90 DAY")

@@ -8,7 +8,7 @@ from tests.oracle import assert_matches_sql
     (erp.session_concurrency_job, erp.SESSION_CONCURRENCY_SQL), (monitoring.wait_series_hourly_job, monitoring.WAIT_SERIES_HOURLY_SQL),
     (identity.external_account_owners_job, identity.EXTERNAL_ACCOUNT_OWNERS_SQL),
     (hostevents.event_field_catalog_job, hostevents.EVENT_FIELD_CATALOG_SQL), (monitoring.collection_lag_job, monitoring.COLLECTION_LAG_SQL),
-    (security.lockout_sources_job, security.LOCKOUT_SOURCES_SQL), (servers.disk_full_forecast_job, servers.DISK_FULL_FORECAST_SQL)])
+    (security.lockout_sources_job, security.LOCKOUT_SOURCES_SQL), (security.failed_logon_trend_job, security.FAILED_LOGON_TREND_SQL), (servers.disk_full_forecast_job, servers.DISK_FULL_FORECAST_SQL)])
 def test_reports_match_sql(spark, sf, odd, job, sql):
     for folder in (sf, odd):
         assert_matches_sql(job(spark, folder), sql, folder)
