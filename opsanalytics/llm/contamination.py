@@ -3,14 +3,15 @@
 The normalised word windows of the benchmark form a hash set that is broadcast after its size
 has been checked. Every window of every document is hashed where the document lies and probed
 against the set; the words of each hit are then compared, so equal hashes alone never count.
-Only DataFrame functions are used, and no text is shuffled."""
+A benchmark too large for that meets the hashes of the documents in a shuffle, which carries no words.
+Only DataFrame functions are used."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsanalytics.llm.common import checked_broadcast, drop_ids, let, read
+from opsanalytics.llm.common import checked_broadcast, cut, drop_ids, let, read
 
 # Words are digits, ASCII letters and every character beyond ASCII; all else becomes a space.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -74,8 +75,30 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
         "gram", F.size("gram").alias("size"), hashes.alias("hash"), "items")
 
 
+def _place(at: Column, n_words: Column, sizes: list[int]) -> Column:
+    """(start, size) of the window whose hash is number ``at`` among those of a document with ``n_words`` words."""
+    before, places = F.lit(0), [F.lit(None).cast("struct<start:int,size:int>")]
+    for size in sizes:
+        upto = before + F.greatest(n_words - (size - 1), F.lit(0))
+        places.insert(-1, F.when(at <= upto, F.struct((at - before).alias("start"), F.lit(size).alias("size"))))
+        before = upto
+    return F.coalesce(*places)
+
+
+def _known_spots(texts: DataFrame, grams: DataFrame, sizes: list[int], max_broadcast: int) -> DataFrame:
+    """``texts`` with ``spots``: the (at, hash) of its windows whose hash the benchmark has.
+
+    Only hashes are shuffled, and the few spots found come back to the texts."""
+    key = F.xxhash64("text")  # texts that share it by chance get spots that the comparison of words refuses
+    probes = texts.select(key.alias("key"), F.posexplode(_window_hashes(words(F.col("text")), sizes)).alias("at", "hash"))
+    seen = cut(probes.join(grams.select("hash"), "hash", "left_semi").distinct())
+    found = seen.groupBy("key").agg(F.collect_list(F.struct((F.col("at") + 1).alias("at"), "hash")).alias("spots"))
+    found = F.broadcast(found) if seen.count() <= max_broadcast else found
+    return texts.join(found, key == found["key"], "left").drop("key")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       window: int = WINDOW) -> DataFrame:
+                       window: int = WINDOW, max_broadcast: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
     """What each document shares with the benchmark, one row per input row.
 
     Returns (id, n_words, hits, items): ``hits`` are the distinct (start, size) of the document's
@@ -83,22 +106,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ids of the items concerned, as sorted text. Null and empty texts have no words and no hits;
     repeated rows are judged one by one; other columns are ignored. An empty benchmark hits nothing.
     """
-    grams = benchmark_windows(benchmark, window=window)
+    grams = cut(benchmark_windows(benchmark, window=window))
     sizes = sorted(r[0] for r in grams.select("size").distinct().collect())  # at most ``window`` numbers
-    grams = checked_broadcast(grams, MAX_BROADCAST_WINDOWS)
-    tokens = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                         words(F.col(text_col)).alias("tokens")).withColumn("n_words", F.size("tokens"))
-    # The first element stands for the document itself, so that one without hits stays.
-    hashed = tokens.withColumn("hashes", F.concat(F.array(F.xxhash64("row")), _window_hashes(F.col("tokens"), sizes)))
-    probes = hashed.select("id", "row", "n_words", "tokens", F.posexplode_outer("hashes").alias("at", "hash"))
-    before = F.lit(0)  # windows of smaller sizes that precede those of the gram's size
-    for i, s in enumerate(sizes):
-        earlier = sum((F.greatest(F.col("n_words") - (e - 1), F.lit(0)) for e in sizes[:i]), F.lit(0))
-        before = F.when(F.col("size") == s, earlier).otherwise(before)
-    found = probes.join(grams, "hash", "left").withColumn("start", F.col("at") - before)
-    same = F.col("size").isNotNull() & (F.col("at") > 0) & (F.col("start") > 0) & (
-        F.slice("tokens", F.greatest("start", F.lit(1)), F.coalesce("size", F.lit(1))) == F.col("gram"))
-    hit = found.select("id", "row", "n_words", "at", "start", "size", "items",
+    small = grams.count() <= max_broadcast
+    texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    if not small:
+        texts = _known_spots(texts, grams, sizes, max_broadcast)
+    tokens = texts.withColumn("tokens", words(F.col("text"))).withColumn("n_words", F.size("tokens"))
+    # Spot 0 stands for the document itself, so that one without hits stays.
+    itself, place = F.xxhash64("row"), _place(F.col("at"), F.col("n_words"), sizes)
+    run = F.slice("tokens", F.greatest(place["start"], F.lit(1)), F.coalesce(place["size"], F.lit(0)))
+    if small:
+        hashed = tokens.withColumn("hashes", F.concat(F.array(itself), _window_hashes(F.col("tokens"), sizes)))
+        probes = hashed.select("id", "row", "n_words", "tokens", F.posexplode("hashes").alias("at", "hash"))
+        found = probes.join(F.broadcast(grams.drop("size")), "hash", "left").withColumn("run", run)
+    else:
+        spots = F.concat(F.array(F.struct(F.lit(0).alias("at"), itself.alias("hash"))), F.coalesce("spots", F.array()))
+        probes = tokens.select("id", "row", "n_words", "tokens", F.inline(spots))
+        found = probes.withColumn("run", run).drop("tokens").join(grams.drop("size"), "hash", "left")
+    same = F.col("gram").isNotNull() & (F.col("at") > 0) & (F.col("run") == F.col("gram"))
+    hit = found.select("id", "row", "n_words", "at", place["start"].alias("start"), place["size"].alias("size"), "items",
                        F.coalesce(same, F.lit(False)).alias("same")).filter(F.col("same") | (F.col("at") == 0))
     return hit.groupBy("id", "row").agg(
         F.max("n_words").alias("n_words"),

@@ -41,6 +41,16 @@ def test_contamination_matches_a_scan_of_all_windows(spark, sf, odd):
         assert {r.doc_id: tuple(r)[1:6] for r in got} == expected and any(e[4] for e in expected.values())
 
 
+def test_contamination_by_a_large_benchmark(spark, sf, odd):
+    for folder in (sf, odd):
+        docs, benchmark = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
+        docs = docs.unionByName(docs.limit(3))
+        small, shuffled = (Counter(map(str, contamination.find_contamination(docs, benchmark, max_broadcast=n).collect()))
+                           for n in (10**6, 0))
+        assert small == shuffled and any("start" in row for row in small)
+    assert contamination.find_contamination(docs, benchmark.limit(0), max_broadcast=-1).filter("size(hits) = 0").count() == docs.count()
+
+
 def luhn(digits):
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
 
