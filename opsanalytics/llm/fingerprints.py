@@ -196,7 +196,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = components(near_links(groups.select("fingerprint"), max_distance))
     linked = groups.join(members, groups["fingerprint"] == members["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    named = linked.groupBy("root").agg(F.min("least").alias("component"))
+    # Cut, so that the join has a shuffle of its own on each side and a large component can be split.
+    named = cut(linked.groupBy("root").agg(F.min("least").alias("component")))
     classes = linked.join(named, "root").select("fingerprint", "component")
     return prints.join(classes, "fingerprint").select("id", "fingerprint", "component")
 
