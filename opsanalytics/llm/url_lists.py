@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsanalytics.llm.common import checked_broadcast
+from opsanalytics.llm.common import checked_broadcast, cut
 
 MAX_BROADCAST_INTERVALS = 500_000
 URL = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)(?::\d*)?([^?#]*)"
@@ -42,20 +42,31 @@ def url_patterns(url: Column) -> Column:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url",
-                   time_col: str = "fetched_at") -> DataFrame:
+                   time_col: str = "fetched_at", max_broadcast: int = MAX_BROADCAST_INTERVALS) -> DataFrame:
     """(id, fetched_at, verdict, pattern, since) of every capture; the last three are null if no
     entry was active.
 
     Null or malformed addresses and null times match nothing. Repeated rows are judged one by one;
-    other columns are ignored. Only addresses are shuffled, never contents."""
-    intervals = checked_broadcast(validity_intervals(entries), MAX_BROADCAST_INTERVALS)
+    other columns are ignored. No captures give no rows, and an empty list gives no verdicts. Only addresses
+    are shuffled, never contents. Entries for whole top-level domains are few but cover most captures, so
+    they are looked up apart, and a longer list is joined without a key that every address has."""
+    intervals = cut(validity_intervals(entries))
     keys = captures.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                            F.col(time_col).alias("fetched_at"), url_patterns(F.col(url_col)).alias("keys"))
-    probes = keys.select("row", "id", "fetched_at", F.explode_outer("keys").alias("key"))
     active = (F.col("key") == F.col("pattern")) & (F.col("fetched_at") >= F.col("since")) & (
         F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
     match = F.when(F.col("pattern").isNotNull(), F.struct(F.length("pattern").alias("size"), "pattern", "verdict", "since"))
-    return probes.join(intervals, active, "left").groupBy("row", "id", "fetched_at").agg(F.max(match).alias("m")).select(
+
+    def top_level(name: Column) -> Column:
+        return ~name.rlike("[./]")
+
+    top, below = (checked_broadcast(intervals.filter(c), max_broadcast)
+                  for c in (top_level(F.col("pattern")), ~top_level(F.col("pattern"))))
+    widest = keys.withColumn("key", F.get(F.filter("keys", top_level), F.lit(0))).join(top, active, "left").select(
+        "row", "id", "fetched_at", "keys", match.alias("widest"))
+    probes = widest.select("row", "id", "fetched_at", "widest", F.explode_outer(F.filter("keys", lambda k: ~top_level(k))).alias("key"))
+    return probes.join(below, active, "left").groupBy("row", "id", "fetched_at").agg(
+        F.coalesce(F.max(match), F.max("widest")).alias("m")).select(
         F.col("id").alias(id_col), "fetched_at", "m.verdict", "m.pattern", "m.since")
 
 

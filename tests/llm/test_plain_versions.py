@@ -126,8 +126,9 @@ def test_url_lists_match_a_plain_search(spark):
     frame = spark.createDataFrame([*captures, captures[0]], "page_id long, url string, day string, pattern string").withColumn(
         "fetched_at", F.col("day").cast("timestamp"))
     lists = spark.createDataFrame(entries, "pattern string, listed_on string, verdict string")
-    got = Counter((r.page_id, r.verdict) for r in url_lists.judge_captures(frame, lists).collect())
-    assert got == Counter((i, judged(url, day)) for i, url, day, _ in [*captures, captures[0]])
+    for most in (1000, 0):  # intervals that may be broadcast
+        got = Counter((r.page_id, r.verdict) for r in url_lists.judge_captures(frame, lists, max_broadcast=most).collect())
+        assert got == Counter((i, judged(url, day)) for i, url, day, _ in [*captures, captures[0]])
     assert url_lists.judge_captures(frame.limit(0), lists).count() == 0
     assert url_lists.judge_captures(frame, lists.limit(0)).filter("verdict is not null").count() == 0
 
