@@ -90,7 +90,7 @@ def _known_spots(texts: DataFrame, grams: DataFrame, sizes: list[int], max_broad
 
     Only hashes are shuffled, and the few spots found come back to the texts."""
     key = F.xxhash64("text")  # texts that share it by chance get spots that the comparison of words refuses
-    probes = texts.select(key.alias("key"), F.posexplode(_window_hashes(words(F.col("text")), sizes)).alias("at", "hash"))
+    probes = texts.select(key.alias("key"), F.posexplode_outer(_window_hashes(words(F.col("text")), sizes)).alias("at", "hash"))
     seen = cut(probes.join(grams.select("hash"), "hash", "left_semi").distinct())
     found = seen.groupBy("key").agg(F.collect_list(F.struct((F.col("at") + 1).alias("at"), "hash")).alias("spots"))
     found = F.broadcast(found) if seen.count() <= max_broadcast else found
@@ -118,11 +118,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     run = F.slice("tokens", F.greatest(place["start"], F.lit(1)), F.coalesce(place["size"], F.lit(0)))
     if small:
         hashed = tokens.withColumn("hashes", F.concat(F.array(itself), _window_hashes(F.col("tokens"), sizes)))
-        probes = hashed.select("id", "row", "n_words", "tokens", F.posexplode("hashes").alias("at", "hash"))
-        found = probes.join(F.broadcast(grams.drop("size")), "hash", "left").withColumn("run", run)
+        probes = hashed.select("id", "row", "n_words", "tokens", F.posexplode_outer("hashes").alias("at", "hash"))
+        found = probes.join(F.broadcast(grams.drop("size")), "hash", "left").filter(
+            F.col("gram").isNotNull() | (F.col("at") == 0)).withColumn("run", run)
     else:
         spots = F.concat(F.array(F.struct(F.lit(0).alias("at"), itself.alias("hash"))), F.coalesce("spots", F.array()))
-        probes = tokens.select("id", "row", "n_words", "tokens", F.inline(spots))
+        probes = tokens.select("id", "row", "n_words", "tokens", F.inline_outer(spots))
         found = probes.withColumn("run", run).drop("tokens").join(grams.drop("size"), "hash", "left")
     same = F.col("gram").isNotNull() & (F.col("at") > 0) & (F.col("run") == F.col("gram"))
     hit = found.select("id", "row", "n_words", "at", place["start"].alias("start"), place["size"].alias("size"), "items",
