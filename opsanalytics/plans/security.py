@@ -17,6 +17,7 @@ from opsanalytics.functions.codes import (
 )
 from opsanalytics.functions.sql import failed_logons_per_hour_sql
 from opsanalytics.functions.timecols import ts_lit, within_lookback
+from opsanalytics.operators.trailing import counts_before
 from opsanalytics.session import as_of as resolve_as_of
 from opsanalytics.session import state_root
 from opsanalytics.tables import read_table
@@ -289,23 +290,17 @@ def lockout_sources(security_log: DataFrame, hours: int = 24) -> DataFrame:
     """Failed logons of each locked account in the ``hours`` up to the lockout, how many addresses they came from
     and the address of most of them: (account_key, locked_at, failures, addresses, top_address).
 
-    Equal rows count once. Lockouts and failures meet by account and day, so that the days of an account that
-    fails all the time are compared apart from each other."""
+    Equal rows count once. An account's failures are read once a day in order of time, however many lockouts they
+    count for, and the days of an account that fails all the time are read apart from each other."""
     events = security_log.filter(F.col("event_id").isin(4740, 4625)).distinct().select(
         "event_id", "ts", account_key("target_account").alias("account_key"),
         F.regexp_replace(F.trim("ip_address"), "(?i)^::ffff:", "").alias("address"))
-    locked = events.filter("event_id = 4740").select("account_key", F.col("ts").alias("locked_at")).distinct()
-    window = F.expr(f"INTERVAL {hours} HOURS")
-    days = F.explode(F.sequence(F.to_date(F.col("locked_at") - window), F.to_date("locked_at"))).alias("day")
+    locked = events.filter("event_id = 4740").select("account_key", F.col("ts").alias("at")).distinct()
     failed = events.filter("event_id = 4625").select(
-        F.col("account_key").alias("_key"), F.to_date("ts").alias("_day"), "ts", F.when(~F.col("address").isin("", "-"), F.col("address")).alias("address"))
-    near = locked.select("*", days).join(failed, (F.col("account_key") == F.col("_key")) & (F.col("day") == F.col("_day")) & (
-        F.col("ts") <= F.col("locked_at")) & (F.col("ts") >= F.col("locked_at") - window))
-    by_address = near.groupBy("account_key", "locked_at", "address").agg(F.count("*").alias("failures"))
-    most = F.min(F.when(F.col("address").isNotNull(), F.struct((-F.col("failures")).alias("n"), "address"))).getField("address")
-    found = by_address.groupBy("account_key", "locked_at").agg(
-        F.sum("failures").alias("failures"), F.count("address").alias("addresses"), most.alias("top_address"))
-    return locked.join(found, ["account_key", "locked_at"], "left").na.fill(0, ["failures", "addresses"])
+        "account_key", F.col("ts").alias("at"), F.when(~F.col("address").isin("", "-"), F.col("address")).alias("source"))
+    return counts_before(locked, failed, "account_key", hours).select(
+        "account_key", F.col("at").alias("locked_at"), F.col("events").alias("failures"),
+        F.col("sources").alias("addresses"), F.col("top_source").alias("top_address"))
 
 
 LOCKOUT_SOURCES_SQL = r"""

@@ -1,3 +1,6 @@
+import datetime as dt
+from collections import Counter
+
 import pytest
 
 from opsanalytics.plans import erp, hostevents, identity, monitoring, security, servers
@@ -27,3 +30,22 @@ def test_a_field_given_twice_counts_once(spark):
     data = '<EventData><Data Name="a"></Data><Data Name="a">1</Data><Data Name="a">2</Data></EventData>'
     events = spark.createDataFrame([("s", 1, data, 1), ("s", 1, data, 1), ("s", 1, data, 2)], "source string, event_id int, event_data string, no int")
     assert [tuple(r) for r in hostevents.event_field_catalog(events).collect()] == [("s", 1, "a", 2, 2, 2)]
+
+
+def test_an_account_that_fails_and_locks_all_the_time(spark):
+    # Times and addresses are made up for the test. Every lockout has hundreds of failures before it.
+    start, minute = dt.datetime(2026, 1, 5), dt.timedelta(minutes=1)
+    sources = ["10.0.0.9", "::FFFF:10.0.0.10", "10.0.0.10", "-", None, " 10.0.0.8 ", "é"]
+    failed = [(4625, start + 5 * n * minute, "CORP\\Svc" if n % 2 else "svc", sources[n * n * n % 11 % 7]) for n in range(900)]
+    locked = [(4740, start + 35 * n * minute, "svc", None) for n in range(-2, 170)]
+    odd = [(4740, start, None, None), (4625, start, None, "10.0.0.9"), (4740, None, "svc", None), (4625, None, "svc", "10.0.0.9")]
+    log = spark.createDataFrame(failed + locked + odd + failed[:9], "event_id int, ts timestamp, target_account string, ip_address string")
+    expected = {(None, start, 0, 0, None), ("svc", None, 0, 0, None)}
+    for _, at, _, _ in locked:
+        before = [source for _, ts, _, source in failed if at - 24 * 60 * minute <= ts <= at]
+        known = Counter(s.strip().replace("::FFFF:", "") for s in before if s not in (None, "-"))
+        expected.add(("svc", at, len(before), len(known), min(known, key=lambda s: (-known[s], s), default=None)))
+    got = security.lockout_sources(log)
+    assert {tuple(r) for r in got.collect()} == expected and got.count() == len(expected)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan  # it would make each pair of a lockout and a failure
