@@ -7,16 +7,19 @@ The driver only reads the size of the new frontier, counted by the checkpoint jo
 itself; the number of rounds is the nesting depth, not the data size. Only the
 frontier is checkpointed (reliably, to ``spark.checkpoint.dir``), so a lost executor
 never forces a replay of earlier rounds.
+
+The search for cycles first contracts the graph to find the edges that lie on cycles, in
+a number of turns that grows with the logarithm of its size, and then walks only those.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from opsanalytics.session import work_dir
+from opsanalytics.session import fresh_dir, work_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -54,21 +57,93 @@ def _gathered(visited: DataFrame, rounds: int) -> DataFrame:
     return _cut(visited.coalesce(int(visited.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def _drop_acyclic_ends(edges: DataFrame, passes: int = 2) -> DataFrame:
-    """``edges`` less those touching a node without an incoming or without an outgoing edge.
+def _stored(df: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """``df`` stored as files, and the number of its rows for which ``where`` holds.
+
+    Unlike a checkpoint, which keeps the size estimated for its plan, files have their true size.
+    Estimates multiply with each join, so over many turns of joins they would grow without bound.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "graph")
+    rows = Observation(f"graph-rows-{uuid.uuid4().hex}")
+    df.observe(rows, F.count_if(F.expr(where)).alias("n")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), rows.get["n"]
+
+
+# Edges that taking out one node may add beyond those it removes, so the edges stay within a
+# small multiple of the input.
+SPARE_EDGES = 3
+
+
+def _mark_removable(edges: DataFrame, turn: int) -> DataFrame:
+    """``edges`` less those touching a dead end (a node without an incoming or without an outgoing
+    edge), with ``gone``: which end of the edge, 'parent' or 'child', can be taken out of the graph.
 
-    Such a node lies on no cycle, and neither does an edge touching it, so dropping them
-    changes no cycle. Each pass peels one more layer off the ends of open paths; in a
-    membership tree one pass already drops every leaf group, most groups of a directory.
-    The passes are plain semi-joins, planned into the one job that checkpoints the edges.
+    A node can be taken out when joining its parents to its children adds few edges. Of two such
+    neighbours only the one with the smaller hash goes, so no edge loses both ends at once.
     """
-    for _ in range(passes):
-        has_out = edges.select(F.col("parent").alias("n")).distinct()
-        has_in = edges.select(F.col("child").alias("n")).distinct()
-        inner = has_out.join(has_in, "n", "left_semi")
-        edges = edges.join(inner.withColumnRenamed("n", "parent"), "parent", "left_semi").join(
-            inner.withColumnRenamed("n", "child"), "child", "left_semi")
-    return edges
+    def end(node: str, into: int) -> Column:
+        return F.struct(F.col(node).alias("node"), F.lit(into).alias("into"), F.lit(1 - into).alias("out"))
+
+    ends = edges.select(F.inline(F.array(end("parent", 0), end("child", 1))))
+    into, out = F.col("into"), F.col("out")
+    nodes = ends.groupBy("node").agg(F.sum("into").alias("into"), F.sum("out").alias("out")).filter(
+        (into > 0) & (out > 0)).select("node", F.when(
+            into * out <= into + out + SPARE_EDGES, F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("rank"))
+    inner = edges.join(nodes.toDF("parent", "parent_rank"), "parent").join(nodes.toDF("child", "child_rank"), "child")
+    stays = inner.filter(F.col("parent_rank").isNotNull() & F.col("child_rank").isNotNull()).select(
+        F.when(F.col("parent_rank") > F.col("child_rank"), F.col("parent")).otherwise(F.col("child")).alias("node"),
+        F.lit(True).alias("stays")).distinct()
+    marked = inner.join(stays.toDF("parent", "parent_stays"), "parent", "left").join(
+        stays.toDF("child", "child_stays"), "child", "left")
+    return marked.select("parent", "child", F.when(
+        F.col("parent_rank").isNotNull() & F.col("parent_stays").isNull(), "parent").when(
+        F.col("child_rank").isNotNull() & F.col("child_stays").isNull(), "child").alias("gone"))
+
+
+def _cyclic_parts(edges: DataFrame) -> DataFrame:
+    """(node, part) for the nodes on cycles of two or more nodes; nodes on a common cycle share a part.
+
+    The graph is contracted: each turn drops dead ends and takes out many nodes at once, joining
+    their parents to their children, which keeps who reaches whom among the nodes left. A third
+    or more of a sparse graph goes each turn, so the number of turns grows with the logarithm of
+    the graph's size, not with its nesting depth. The turns are then undone, last first: a node
+    belongs to a part when one of its parents and one of its children do.
+
+    Where cycles leave a core too dense to contract, the core counts as one part, so a part may
+    then also hold nodes on no cycle; nodes on a common cycle share a part all the same.
+    """
+    left, n = _stored(edges.filter(F.col("parent") != F.col("child")).distinct())
+    turns: list[DataFrame] = []
+    while n:
+        marked, unmarked = _stored(_mark_removable(left, len(turns)), "gone IS NULL")
+        if unmarked == n:
+            break
+        turns.append(marked)
+        around = marked.filter(F.col("gone") == "child").select(F.col("child").alias("node"), "parent").join(
+            marked.filter(F.col("gone") == "parent").select(F.col("parent").alias("node"), "child"), "node")
+        left, n = _stored(marked.filter(F.col("gone").isNull()).select("parent", "child").unionByName(
+            around.filter(F.col("parent") != F.col("child")).select("parent", "child")).distinct())
+    core = left.select(F.explode(F.array("parent", "child")).alias("node"), F.lit("").alias("part")).distinct()
+    parts, _ = _stored(core)
+    for marked in reversed(turns):
+        is_child = F.col("gone") == "child"
+        beside = marked.filter(F.col("gone").isNotNull()).select(
+            F.when(is_child, F.col("child")).otherwise(F.col("parent")).alias("taken"),
+            F.when(is_child, F.col("parent")).otherwise(F.col("child")).alias("node"), is_child.alias("into"))
+        joined = beside.join(parts, "node", "left").groupBy("taken", F.coalesce("part", "node").alias("part")).agg(
+            F.bool_or("into").alias("into"), F.bool_or(~F.col("into")).alias("out")).filter("into AND out")
+        parts, _ = _stored(parts.unionByName(joined.select(
+            F.explode(F.array("taken", "part")).alias("node"), "part")).distinct())
+    return parts
+
+
+def _edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """``edges`` less those on no cycle: kept are edges inside a cyclic part, and self-loops."""
+    parts = _cyclic_parts(edges)
+    inside = edges.join(parts.toDF("parent", "part"), "parent").join(
+        parts.toDF("child", "part"), ["child", "part"]).select("parent", "child")
+    return inside.unionByName(edges.filter(F.col("parent") == F.col("child")))
 
 
 # Reached (root, container, depth) rows up to which the set is broadcast to the member join:
@@ -134,12 +209,13 @@ def reachable_members(edges: DataFrame, roots: DataFrame, member_type: str, cont
 def shortest_cycles(edges: DataFrame) -> DataFrame:
     """Nodes that reach themselves through one or more edges, with the shortest cycle length.
 
-    ``edges``: (parent, child). Edges that can lie on no cycle are dropped first; a start
-    node stops being expanded once its cycle is found.
+    ``edges``: (parent, child). Edges on no cycle are dropped first, so the search follows
+    cycles only: it takes as many rounds as the longest of the shortest cycles has edges,
+    however deep the other nodes nest. A start node stops being expanded once its cycle is found.
     """
     spark = edges.sparkSession
     work_dir(spark, "graph")
-    edges = _edges_by_parent(_drop_acyclic_ends(edges.select("parent", "child")))
+    edges = _edges_by_parent(_edges_on_cycles(_stored(edges.select("parent", "child").distinct())[0]))
     frontier = _cut(edges.select(F.col("parent").alias("start"), F.col("child").alias("node")))
     visited = frontier
     found = []

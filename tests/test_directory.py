@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from collections import defaultdict, deque
 
 from pyspark.sql import functions as F
@@ -78,6 +79,53 @@ def test_cycles_with_tails_and_self_loops(spark):
     assert {tuple(r) for r in directory.nested_group_cycles(links).collect()} == expected
 
 
+def _shortest_cycles(pairs):
+    out = defaultdict(set)
+    for a, b in pairs:
+        out[a].add(b)
+    found = set()
+    for start in list(out):
+        front, seen, depth = {start}, set(), 0
+        while front and start not in seen:
+            front = {c for n in front for c in out.get(n, ())} - seen
+            seen |= front
+            depth += 1
+        if start in seen:
+            found.add((start, depth))
+    return found
+
+
+def test_cycles_in_sparse_and_dense_graphs(spark):
+    # Random graphs side by side: forests with few cycles, graphs that are mostly one cyclic part, and
+    # dense ones that cannot be contracted; a long ring, a group with many children, and repeated edges.
+    rng = random.Random(7)
+    pairs = [(f"ring{i}", f"ring{(i + 1) % 12}") for i in range(12)] + [("hub", f"leaf{i}") for i in range(40)]
+    pairs += [("leaf3", "hub"), ("top", "hub"), ("leaf5", "ring0"), ("", "hub"), ("leaf7", "")]
+    for k, (nodes, links) in enumerate([(30, 25), (30, 33), (40, 60), (40, 100), (25, 150), (12, 80)]):
+        pairs += [(f"{k}-{rng.randrange(nodes)}", f"{k}-{rng.randrange(nodes)}") for _ in range(links)]
+    pairs += [("0-1", "5-1"), ("5-2", "3-1"), ("3-2", "top")]
+    edges = spark.createDataFrame(pairs, "parent string, child string")
+    got = [tuple(r) for r in graph.shortest_cycles(edges).collect()]
+    assert len(got) == len(set(got)) and set(got) == _shortest_cycles(pairs)
+
+
+def test_cycle_search_takes_few_more_jobs_in_deeper_nesting(spark):
+    def jobs(depth):
+        # A chain of nested groups from one cycle down to another, so neither end can be dropped.
+        pairs = [("top", "g0"), ("g0", "top"), (f"g{depth}", "end"), ("end", f"g{depth}")]
+        pairs += [(f"g{i}", f"g{i + 1}") for i in range(depth)]
+        name = f"cycles-{depth}"
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            got = graph.shortest_cycles(spark.createDataFrame(pairs, "parent string, child string")).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {tuple(r) for r in got} == {("top", 2), ("g0", 2), (f"g{depth}", 2), ("end", 2)}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs(120) < 2 * jobs(30)
+
+
 def test_cycle_and_diamond_small(spark):
     links = spark.createDataFrame(
         [("A", "B", "group"), ("B", "A", "group"), ("B", "u1", "user"), ("A", "C", "group"), ("C", "u1", "user"),
