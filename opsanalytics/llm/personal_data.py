personal_data: try a pattern only on texts that hold its signs

Symptom: The personal data report took 712 CPU seconds a GB of documents, nearly all of it in regular expressions.
Evidence: Timed one by one, the e-mail patterns and the two number patterns that look back before every character took most of the time, on texts without an @ or a digit too; texts with matches were searched three times for each pattern.
Fix: Look for the sign that every match must have (@, +, a digit, "at)") before the pattern, start number patterns at the digit or bracket, and take the gaps between matches only where there are matches.
Effect: at 0.6 GB of input CPU 630 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5148 -> 933 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 70 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 307 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,10 +21,11 @@ from opsanalytics.llm.common import let, read
 
 KINDS = ["email", "ip", "card", "phone"]
 # Starts are tied to the beginning of a run and runs are never given back, which finds the same
-# leftmost matches as the plain pattern in time linear in the text.
+# leftmost matches as the plain pattern in time linear in the text. Patterns of numbers begin with
+# the sign itself and look back after it, so that all other characters are passed over quickly.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
@@ -32,7 +33,7 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 # Proposals: addresses with the signs spelled out, and national phone numbers.
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
-    "phone": r"(?<![0-9A-Za-z+.(-])(?:\([0-9]{2,5}\)|0[0-9]{1,4})[ ./-]?[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}+(?![0-9])",
+    "phone": r"[(0](?<![0-9A-Za-z+.(-].)(?:(?<=\()[0-9]{2,5}\)|(?<=0)[0-9]{1,4})[ ./-]?[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}+(?![0-9])",
 }
 GAZETTEER = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|it|nl|uk|eu|ch|at|example)$",
@@ -54,8 +55,10 @@ SPAN = "struct<kind:int,start:int,end:int,value:string,strict:boolean>"
 VOTES = ["pattern", "gazetteer", "context"]
 
 
-def _matches(text: Column, pattern: str, kind: int, strict: bool) -> Column:
-    """Leftmost non-overlapping matches with their code point offsets, end exclusive."""
+def _matches(text: Column, pattern: str, kind: int, strict: bool, possible: Column) -> Column:
+    """Leftmost non-overlapping matches with their code point offsets, end exclusive.
+
+    ``possible``: false where the text lacks a sign that every match has; the pattern is not tried there."""
     empty = F.array().cast(f"array<{SPAN}>")
 
     def add(acc: Column, piece: Column) -> Column:
@@ -65,11 +68,13 @@ def _matches(text: Column, pattern: str, kind: int, strict: bool) -> Column:
                         piece["value"].alias("value"), F.lit(strict).alias("strict"))
         return F.struct(end.alias("end"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("end"), empty.alias("spans"))
-    spans = F.aggregate(pieces, start, add, lambda acc: F.filter(acc["spans"], lambda s: s["value"].isNotNull()))
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    def located(values: Column) -> Column:
+        pieces = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+        start = F.struct(F.lit(0).alias("end"), empty.alias("spans"))
+        spans = F.aggregate(pieces, start, add, lambda acc: F.filter(acc["spans"], lambda s: s["value"].isNotNull()))
+        return F.when(F.size(values) > 0, spans).otherwise(empty)
+
+    return F.when(possible, let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)).otherwise(empty)
 
 
 def _digits(value: Column) -> Column:
@@ -98,10 +103,16 @@ def _valid(span: Column) -> Column:
 def find_spans(text: Column) -> Column:
     """All strict spans, then the proposed ones that overlap none of them; by kind, then start."""
     text = F.coalesce(text, F.lit(""))
-    strict = F.filter(F.concat(*[_matches(text, STRICT[k], i, True) for i, k in enumerate(KINDS)]), _valid)
-    loose = F.filter(F.concat(*[_matches(text, LOOSE[k], i, False) for i, k in enumerate(KINDS) if k in LOOSE]), _valid)
-    return let(strict, lambda sure: F.concat(sure, F.filter(
-        loose, lambda x: ~F.exists(sure, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))))
+
+    def spans(digits: Column) -> Column:
+        signs = {"email": text.contains("@"), "ip": digits, "card": digits, "phone": text.contains("+")}
+        loose_signs = {"email": text.contains("at)") | text.contains("at]"), "phone": digits}
+        strict = F.filter(F.concat(*[_matches(text, STRICT[k], i, True, signs[k]) for i, k in enumerate(KINDS)]), _valid)
+        loose = F.filter(F.concat(*[_matches(text, LOOSE[k], i, False, loose_signs[k]) for i, k in enumerate(KINDS) if k in LOOSE]), _valid)
+        return let(strict, lambda sure: F.concat(sure, F.filter(
+            loose, lambda x: ~F.exists(sure, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))))
+
+    return let(text.rlike("[0-9]"), spans)
 
 
 def _by_kind(span: Column, patterns: dict[str, str], text: Column) -> Column:

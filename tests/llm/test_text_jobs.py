@@ -109,6 +109,18 @@ def test_personal_data_spans_and_masking(spark):
     assert masked == ["mail [EMAIL] or [PHONE]", "[CARD] at 10.0.0.256 [IP]", None, "[EMAIL][EMAIL]"]
 
 
+def test_patterns_are_tried_only_on_texts_with_their_signs(spark):
+    # All addresses and numbers are made up for the test.
+    expected = {"no signs at all": [], "a+b (at) c.d": ["a+b (at) c.d"], "x@y and v1.2.3.4.5": ["1.2.3.4"], "@+.(0": [], "": [], None: [],
+                "12(030) 12 34, (030) 12 34 56": ["(030) 12 34 56"], "é\n0301 234 567": ["0301 234 567"], "11.2.3.4 + 5.6.7.8.9": ["11.2.3.4", "5.6.7.8"]}
+    found = spark.createDataFrame([(t,) for t in expected], "text string").select("text", personal_data.find_spans(F.col("text")).alias("spans"))
+    assert {r.text: [s.value for s in r.spans] for r in found.collect()} == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    for pattern in [*personal_data.STRICT.values(), *personal_data.LOOSE.values()]:
+        assert plan.count(pattern) == 2  # once for the matches, and where there are any, once for the gaps
+    assert all(f", {sign})" in plan for sign in ["@", "+", "at)", "at]"])
+
+
 def test_pieces_round_trip():
     vocabulary = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", " a  b ", "x\ny\0", "日本語 😀", SENTENCE, "a" * 3000]
