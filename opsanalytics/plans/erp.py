session_concurrency: shuffle sessions by day instead of by hour

Symptom: The report wrote 54 MB of shuffle and read 65 MB for 0.01 GB of logins.
Evidence: Each session was listed hour by hour before it was shuffled for the users, and its hours were shuffled twice more, by moment and by hour, for the peaks; a join of both halves shuffled again.
Fix: Shuffle one row a session and day, and list its hours afterwards. Take the peaks from logins and logouts alone, added to the sessions open when the hour began, and bring both halves together in one aggregate without a join.
Effect: at 1 GB of input CPU 220 -> 179 s, shuffle 0.52 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 143 -> 134 MB; at 6 GB of input CPU 542 -> 418 s, shuffle 3.05 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 238 -> 179 s, shuffle 0.49 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 134 MB.

@@ -524,26 +524,39 @@ def session_concurrency(login_history: DataFrame, until: dt.datetime) -> DataFra
     """Sessions, users and the peak of simultaneous sessions for each client and hour before ``until``.
 
     Equal rows count once. A session lasts from its login up to its logout; without a known length it is left
-    out. Within an hour sessions are counted as steps up and down at each moment, so no session is compared
-    with another, and a client's hours are worked on apart from each other."""
+    out. Sessions are shuffled as one row a day and listed by hour afterwards; a user counts again in the hours
+    that no earlier session of the day has reached. The peak is the number of sessions open when the hour began
+    plus the highest running sum of logins and logouts in it, so no session is compared with another."""
     spark = login_history.sparkSession
     register(spark)
     sessions = login_history.distinct().filter("logout_time > login_time").select(
         F.trim("client").alias("client"), "user_id", "login_time", "logout_time",
         F.least("logout_time", ts_lit(until)).alias("counted_until")).filter("counted_until > login_time")
-    hourly = spark.sql("SELECT client, user_id, hour, greatest(login_time, hour) AS opened, logout_time AS closed "
-                       "FROM {sessions}, LATERAL hour_list(login_time, counted_until)", sessions=sessions)
-    users = hourly.groupBy("client", "hour", "user_id").agg(F.count("*").alias("n")).groupBy("client", "hour").agg(
-        F.sum("n").alias("sessions"), F.count("user_id").alias("users"))
-    steps = F.explode(F.array(F.struct(F.col("opened").alias("moment"), F.lit(1).alias("step")),
-                              F.struct(F.col("closed").alias("moment"), F.lit(-1).alias("step"))))
-    moments = hourly.select("client", "hour", steps.alias("s")).filter("s.moment < hour + INTERVAL 1 HOUR").groupBy(
-        "client", "hour", "s.moment").agg(F.sum("s.step").alias("step"))
+
+    by_day = spark.sql(
+        """
+        SELECT client, user_id, day, greatest(date_trunc('HOUR', login_time), day) AS first_hour,
+               least(date_trunc('HOUR', counted_until - INTERVAL 1 MICROSECOND), day + INTERVAL 23 HOURS) AS last_hour
+        FROM {sessions}, LATERAL date_list(DATE(login_time), DATE(counted_until - INTERVAL 1 MICROSECOND))
+        """, sessions=sessions)
+    earlier = Window.partitionBy("client", "user_id", "day").orderBy("first_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hourly = spark.sql(
+        """
+        SELECT client, hour, 1 AS session, user_id IS NOT NULL AND (reached IS NULL OR hour > reached) AS another_user
+        FROM {by_day}, LATERAL hour_list(first_hour, last_hour + INTERVAL 1 HOUR)
+        """, by_day=by_day.withColumn("reached", F.max("last_hour").over(earlier)))
+
+    # A session that ends with the full hour is not open in the next one.
+    steps = F.explode(F.array(F.struct(F.col("login_time").alias("moment"), F.lit(1).alias("step")),
+                              F.struct(F.col("logout_time").alias("moment"), F.lit(-1).alias("step"))))
+    moments = sessions.select("client", steps.alias("s")).select("client", "s.*", F.date_trunc("hour", "s.moment").alias("hour")).filter(
+        "step > 0 OR moment > hour")
     so_far = F.sum("step").over(Window.partitionBy("client", "hour").orderBy("moment"))
-    peaks = moments.select(F.col("client").alias("_client"), F.col("hour").alias("_hour"), so_far.alias("open")).groupBy(
-        "_client", "_hour").agg(F.max("open").alias("peak"))
-    same = F.col("client").eqNullSafe(F.col("_client")) & (F.col("hour") == F.col("_hour"))
-    return users.join(peaks, same).select("client", "hour", "sessions", "users", "peak")
+    begun = F.count_if(F.col("step") > 0)
+    return hourly.unionByName(moments.select("client", "hour", "step", so_far.alias("more")), allowMissingColumns=True).groupBy(
+        "client", "hour").agg(
+            F.count("session").alias("sessions"), F.count_if("another_user").alias("users"),
+            (F.count("session") - begun + F.greatest(F.max("more"), F.lit(0))).alias("peak")).filter("sessions > 0")
 
 
 SESSION_CONCURRENCY_SQL = """

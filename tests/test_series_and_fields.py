@@ -17,6 +17,28 @@ def test_reports_match_sql(spark, sf, odd, job, sql):
         assert_matches_sql(job(spark, folder), sql, folder)
 
 
+def test_sessions_across_hours_and_days(spark):
+    # Clients and users are made up for the test.
+    day = dt.datetime(2026, 3, 30)
+    def at(hours, minutes=0):
+        return day + dt.timedelta(hours=hours, minutes=minutes)
+    rows = [(at(22, 30), at(25, 10), "a", "X "), (at(22, 30), at(25, 10), "a", "X "), (at(22, 30), at(25, 10), "a", "X"),
+            (at(23), at(24), "b", "X"), (at(24), at(24, 30), "b", "X"), (at(24, 30), at(24, 40), "b", "X"), (at(25, 20), at(25, 30), None, "X"),
+            (at(22), at(25), "c", None), (at(23, 5), at(23, 10), "c", None), (at(24, 15), at(24, 20), "c", None),
+            (at(1), None, "d", "X"), (at(2), at(2), "d", "X"), (at(47, 30), at(50), "e", "X"), (at(48), at(49), "e", "X")]
+    schema = "login_time timestamp, logout_time timestamp, user_id string, client string"
+    logins = spark.createDataFrame(rows, schema)
+    report = erp.session_concurrency(logins, at(48))
+    got = {(r.client, r.hour): (r.sessions, r.users, r.peak) for r in report.collect()}
+    assert got == {("X", at(22)): (2, 1, 2), ("X", at(23)): (3, 2, 3), ("X", at(24)): (4, 2, 3), ("X", at(25)): (3, 1, 2), ("X", at(47)): (1, 1, 1),
+                   (None, at(22)): (1, 1, 1), (None, at(23)): (2, 1, 2), (None, at(24)): (2, 1, 2)}
+    half = {r.hour: (r.sessions, r.users, r.peak) for r in erp.session_concurrency(logins, at(24, 20)).filter("client = 'X'").collect()}
+    assert half == {at(22): (2, 1, 2), at(23): (3, 2, 3), at(24): (3, 2, 3)}
+    assert erp.session_concurrency(logins.limit(0), at(48)).count() == 0
+    plan = erp.session_concurrency(logins, at(48))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 5 and "Join" not in plan  # equal rows (planned twice, run once), days, moments, hours
+
+
 def test_event_fields_of_unusual_xml(spark):
     texts = {'<x:EventData xmlns:x="u"><x:Data Name="a">1 &amp; 2 </x:Data><x:Data/><x:Data>\n </x:Data></x:EventData>':
              [("a", "1 & 2 "), ("#2", ""), ("#3", "\n ")],
